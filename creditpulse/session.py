@@ -82,3 +82,31 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_output_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under :func:`output_dir` for one run."""
     return output_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on any Hadoop-compatible storage."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath))
+
+
+def next_numbered_dir(spark: SparkSession, root: str, prefix: str = "run_") -> tuple[int, str]:
+    """The next free ``<prefix>NNNN`` folder under ``root``; earlier ones are kept."""
+    taken = [name[len(prefix):] for name in list_dir(spark, root) if name.startswith(prefix)]
+    numbers = [int(t) for t in taken if t.isdigit()]
+    n = max(numbers, default=0) + 1
+    return n, os.path.join(root, f"{prefix}{n:04d}")
