@@ -27,7 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditpulse.operators import sampling
+from creditpulse.operators.ordered import rank_within
 
 FEATURES, LABEL, WEIGHT = "features", "label", "weight"
 
@@ -82,7 +82,7 @@ class BalancedForestParams:
     max_depth: int = 15
     feature_subset: str = "all"
     min_leaf: int = 4
-    num_bags: int = 10
+    num_bags: int = 5
     impurity: str = "gini"
     seed: int = 42
 
@@ -140,24 +140,74 @@ class BalancedForestModel:
         return cls(bags, params)
 
 
-def fit_balanced_forest(train: DataFrame, params: BalancedForestParams | None = None,
-                        key: str = "SK_ID_CURR") -> BalancedForestModel:
-    """Grow ``num_bags`` forests, each on a fresh balanced undersample."""
-    params = params or BalancedForestParams()
-    bags = []
+def draw_balanced_bags(df: DataFrame, num_bags: int, seed: int, key: str = "SK_ID_CURR",
+                       group: str | None = None) -> DataFrame:
+    """Balanced undersamples for ``num_bags`` bags in one distributed pass.
+
+    Every row is replicated once per bag (column ``_bag``); within each
+    (group, bag, label) rows are ranked by a seeded hash of (bag, key), and a
+    bag keeps all minority rows of its group plus the first as many majority
+    rows. ``group`` (for example a held-out fold) gives each group its own
+    quota.
+    """
+    groups = [group] if group else []
+    counts = df.groupBy(*groups, LABEL).agg(F.count(F.lit(1)).alias("n")).collect()
+    by_group: dict = {}
+    for r in counts:
+        by_group.setdefault(r[group] if group else 0, {})[r[LABEL]] = r["n"]
+    minority, quota = {}, {}
+    for g, c in by_group.items():
+        m = min(c, key=lambda lab: (c[lab], -lab))
+        minority[g] = float(m)
+        quota[g] = min([c[m]] + [n for lab, n in c.items() if lab != m]) if len(c) > 1 else c[m]
+    gkey = F.col(group) if group else F.lit(0)
+    minority_of = F.create_map(*[x for g, v in minority.items() for x in (F.lit(g), F.lit(v))])[gkey]
+    quota_of = F.create_map(*[x for g, v in quota.items() for x in (F.lit(g), F.lit(v))])[gkey]
+    exploded = (df.withColumn("_bag", F.explode(F.sequence(F.lit(0), F.lit(num_bags - 1))))
+                .withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col("_bag"), F.col(key))))
+    ranked = rank_within(exploded, groups + ["_bag", LABEL], ["_h", key], name="_rank")
+    keep = (F.col(LABEL) == minority_of) | (F.col("_rank") < quota_of)
+    return ranked.where(keep).drop("_h", "_rank")
+
+
+# Rows per partition of a bag sample handed to the forest learner.
+ROWS_PER_PARTITION = 500_000
+
+
+def fit_bags(bags: DataFrame, params: BalancedForestParams, where: F.Column | None = None,
+             bag_rows: int | None = None) -> BalancedForestModel:
+    """Grow one MLlib forest per bag of a :func:`draw_balanced_bags` table.
+
+    ``bag_rows`` (rows per bag, when known) sizes the partitions of each
+    sample, so small bags do not pay for many near-empty tasks per tree
+    level while large ones keep their parallelism.
+    """
     per_bag = [params.num_trees // params.num_bags + (1 if i < params.num_trees % params.num_bags else 0)
                for i in range(params.num_bags)]
+    fitted = []
     for i, trees in enumerate(per_bag):
         if trees == 0:
             continue
-        sample = sampling.undersample(train, key, LABEL, seed=params.seed + 7919 * (i + 1))
+        sample = bags.where(F.col("_bag") == i)
+        if where is not None:
+            sample = sample.where(where)
+        if bag_rows is not None:
+            sample = sample.coalesce(max(1, -(-bag_rows // ROWS_PER_PARTITION)))
         rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=trees,
                                     maxDepth=params.max_depth, impurity=params.impurity,
                                     featureSubsetStrategy=params.feature_subset,
                                     minInstancesPerNode=params.min_leaf, bootstrap=True,
                                     seed=params.seed + i)
-        bags.append(rf.fit(sample))
-    return BalancedForestModel(bags, params)
+        fitted.append(rf.fit(sample))
+    return BalancedForestModel(fitted, params)
+
+
+def fit_balanced_forest(train: DataFrame, params: BalancedForestParams | None = None,
+                        key: str = "SK_ID_CURR") -> BalancedForestModel:
+    """Grow ``num_bags`` forests, each on its own balanced undersample."""
+    params = params or BalancedForestParams()
+    bags = draw_balanced_bags(train, params.num_bags, params.seed, key).checkpoint(eager=True)
+    return fit_bags(bags, params, bag_rows=bags.count() // max(1, params.num_bags))
 
 
 # --------------------------------------------------------------------------- uniform prediction

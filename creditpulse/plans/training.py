@@ -178,19 +178,28 @@ def _fold_score(trained_predict, holdout: DataFrame, scorer: str) -> float:
 
 
 def random_search(train: DataFrame, candidates: list[dict], k: int = 5, scorer: str = "business_cost",
-                  seed: int = 42, parallelism: int = 8, num_bags: int = 5) -> DataFrame:
+                  seed: int = 42, parallelism: int = 16, num_bags: int = 1) -> DataFrame:
     """Score every candidate by stratified k-fold cross-validation.
 
-    Fold fits run concurrently as separate Spark jobs (``parallelism``
-    threads), which keeps the cluster busy when each fit is small.
+    The balanced bag samples of every fold are drawn once, in one
+    distributed pass, and shared by all candidates. Candidates are compared
+    with ``num_bags`` bags per fold fit (one by default: the trees of a fold
+    fit bootstrap from one balanced sample), which keeps the number of
+    learner runs at ``n_iter * k``; the fold fits then run
+    concurrently as separate Spark jobs (``parallelism`` threads), which keeps
+    the cluster busy when each fit is small.
     """
     spark = train.sparkSession
     folds = sampling.kfold_assign(train, KEY, "label", k, True, seed).checkpoint(eager=True)
+    others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold"))
+    fold_train = folds.withColumn("_out", F.explode(others))
+    bags = models.draw_balanced_bags(fold_train, num_bags, seed, KEY, group="_out").checkpoint(eager=True)
+    bag_rows = bags.count() // max(1, num_bags * k)
 
     def evaluate(job):
         trial, fold = job
         params = BalancedForestParams(num_bags=num_bags, seed=seed + trial, **candidates[trial])
-        model = models.fit_balanced_forest(folds.where(F.col("fold") != fold), params)
+        model = models.fit_bags(bags, params, F.col("_out") == fold, bag_rows)
         return trial, fold, _fold_score(model.predict, folds.where(F.col("fold") == fold), scorer)
 
     jobs = [(t, f) for t in range(len(candidates)) for f in range(k)]
