@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditpulse.functions.columns import col
-from creditpulse.functions.stats import chi_square_p_udf, kolmogorov_p_udf, normal_two_sided_p_udf
+from creditpulse.functions.stats import (chi_square_p_udf, kolmogorov_p_udf, normal_two_sided_p_udf,
+                                        quantile_ks_udf)
 from creditpulse.operators.ordered import running_totals
 
 REFERENCE, CURRENT = 0, 1
@@ -306,3 +307,60 @@ def histograms(long: DataFrame, bins: int = 10) -> DataFrame:
             .select("feature", F.col("bin").cast("int"), lower.alias("lower"), upper.alias("upper"),
                     F.coalesce("n_ref", F.lit(0)).cast("long").alias("n_ref"),
                     F.coalesce("n_cur", F.lit(0)).cast("long").alias("n_cur")))
+
+
+# --------------------------------------------------------------------------- sketch-based report
+
+def _grid(points: int) -> list[float]:
+    return [(k + 0.5) / points for k in range(points)]
+
+
+def approx_drift_report(long: DataFrame, th: DriftThresholds = DEFAULT_THRESHOLDS, points: int = 20_000,
+                        accuracy: int = 200_000, low_cardinality: int = 20) -> DataFrame:
+    """Drift report from mergeable summaries instead of sorted value counts.
+
+    One aggregation per feature builds HyperLogLog distinct counts, the
+    reference deviation and Greenwald-Khanna quantile sketches of both
+    sides. Features with few distinct values (and all categories) are
+    reported exactly from their value counts, which are small; the others
+    get Wasserstein (mean gap between the two quantile functions on a
+    ``points`` grid) or KS (largest CDF gap over the sketched quantiles), with
+    an error of about ``1 / points`` plus the sketch's rank error.
+    """
+    value = F.coalesce(F.col("txt"), F.col("num").cast("string"))
+    grid = _grid(points)
+    ref_num = F.when(F.col("side") == REFERENCE, F.col("num"))
+    cur_num = F.when(F.col("side") == CURRENT, F.col("num"))
+    sketches = (long.groupBy("feature", "kind")
+                .agg(F.count_if(F.col("side") == REFERENCE).alias("n_ref"),
+                     F.count_if(F.col("side") == CURRENT).alias("n_cur"),
+                     F.approx_count_distinct(value, 0.01).alias("distinct_approx"),
+                     F.stddev_pop(ref_num).alias("std"),
+                     F.percentile_approx(ref_num, grid, accuracy).alias("q_ref"),
+                     F.percentile_approx(cur_num, grid, accuracy).alias("q_cur"))
+                .checkpoint(eager=True))
+    is_low = (F.col("kind") == CATEGORICAL) | (F.col("distinct_approx") <= low_cardinality)
+    low = [r["feature"] for r in sketches.where(is_low).select("feature").collect()]
+
+    parts = []
+    if low:
+        exact = drift_report(long.where(F.col("feature").isin(low)), th)
+        parts.append(exact.select("feature", "kind", "test", "score", "threshold", "drifted"))
+
+    high = sketches.where(~is_low)
+    test = F.when(F.col("n_ref") > th.large_sample, F.lit("wasserstein")).otherwise(F.lit("ks"))
+    gaps = F.zip_with("q_ref", "q_cur", lambda a, b: F.abs(a - b))
+    w = F.aggregate(gaps, F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(points))
+    w_score = w / F.greatest(F.coalesce(F.col("std"), F.lit(0.0)), F.lit(0.001))
+    n, m = F.col("n_ref").cast("double"), F.col("n_cur").cast("double")
+    d = quantile_ks_udf(F.col("q_ref"), F.col("q_cur"))
+    ks_score = kolmogorov_p_udf(d * F.sqrt(n * m / (n + m)))
+    scored = high.withColumn("test", test).withColumn(
+        "score", F.when(F.col("test") == "wasserstein", w_score).otherwise(ks_score))
+    threshold = threshold_of(F.col("test"), th)
+    parts.append(scored.select("feature", "kind", "test", "score", threshold.alias("threshold"),
+                               drifted(F.col("test"), F.col("score"), threshold).alias("drifted")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

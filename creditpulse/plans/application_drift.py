@@ -82,3 +82,8 @@ def column_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dataset_drift_summary(spark: SparkSession, tables_dir: str, share: float = 0.5) -> DataFrame:
     """Whether the unlabelled applications drift as a whole."""
     return drift.dataset_drift(column_drift_report(spark, tables_dir), share)
+
+
+def approx_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The column report from compact summaries (sketches), one aggregation pass."""
+    return drift.approx_drift_report(application_values(spark, tables_dir, REPORT_COLUMNS))
