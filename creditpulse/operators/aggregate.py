@@ -95,12 +95,15 @@ def distinct_values(df: DataFrame, columns: list[str], max_levels: int = 10_000)
     if not columns:
         return {}
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), col(c).cast("string").alias("v")) for c in columns])
-    levels = (df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct())
-    counts = {r["c"]: r["n"] for r in levels.groupBy("c").count().withColumnRenamed("count", "n").collect()}
-    too_many = {c: n for c, n in counts.items() if n > max_levels}
-    if too_many:
-        raise ValueError(f"too many categories to encode: {too_many} (max_levels={max_levels})")
+    levels = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
+    # One bounded job: at most one row past the limit ever reaches the driver.
+    cap = max_levels * len(columns)
+    rows = levels.limit(cap + 1).collect()
     out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in levels.collect():
+    for r in rows:
         out[r["c"]].append(r["v"])
+    too_many = {c: len(v) for c, v in out.items() if len(v) > max_levels}
+    if too_many or len(rows) > cap:
+        raise ValueError(f"too many categories to encode: {too_many or 'over ' + str(cap)} "
+                         f"(max_levels={max_levels})")
     return {c: sorted(v) for c, v in out.items()}

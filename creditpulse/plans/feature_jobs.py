@@ -17,6 +17,7 @@ from creditpulse.operators.encode import OneHotVocabulary, code_column, dummy_ex
 from creditpulse.operators.features import FeatureFrame, to_long
 from creditpulse.operators.preprocess import fit_means, fit_modes, fit_scaler, scale_expression
 from creditpulse.plans import credit_features as cf
+from creditpulse.plans import model_data
 from creditpulse.session import output_dir
 from creditpulse.sources.tables import read_table
 
@@ -222,15 +223,20 @@ def write_wide(frame: FeatureFrame, path: str) -> None:
 
 
 def credit_feature_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full wide feature table, written, and returned in long form."""
-    frame = cf.credit_feature_table(spark, tables_dir)
+    """The full wide feature table, written, and returned in long form.
+
+    The table comes from a reliable checkpoint (shared with the preprocessing
+    and model jobs of the same session), so the write and the long output
+    share one computation of the roll-ups.
+    """
+    frame = model_data.feature_table(spark, tables_dir)
     write_wide(frame, output_dir(spark, "credit_feature_build"))
     return _long_with_target(frame)
 
 
 def capped_feature_build(spark: SparkSession, tables_dir: str, row_cap: int = DEBUG_ROW_CAP) -> DataFrame:
     """The feature build over only the first ``row_cap`` rows of every source table."""
-    frame = cf.credit_feature_table(spark, tables_dir, limit=row_cap)
+    frame = model_data.feature_table(spark, tables_dir, limit=row_cap)
     write_wide(frame, output_dir(spark, "capped_feature_build"))
     return _long_with_target(frame)
 
