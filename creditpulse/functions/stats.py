@@ -14,6 +14,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
 def normal_two_sided_p(z: float) -> float:
@@ -112,17 +113,17 @@ def _vectorise(fn, *series: pd.Series) -> pd.Series:
     return out.replace({np.nan: None}).astype("float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def normal_two_sided_p_udf(z: pd.Series) -> pd.Series:
     return _vectorise(normal_two_sided_p, z)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def kolmogorov_p_udf(z: pd.Series) -> pd.Series:
     return _vectorise(kolmogorov_p, z)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def chi_square_p_udf(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     return _vectorise(chi_square_p, statistic, dof)
 
@@ -136,7 +137,7 @@ def quantile_ks(q_ref, q_cur) -> float:
     return float(np.max(np.abs(fa - fb)))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def quantile_ks_udf(q_ref: pd.Series, q_cur: pd.Series) -> pd.Series:
     out = [quantile_ks(a, b) if a is not None and b is not None and len(a) and len(b) else float("nan")
            for a, b in zip(q_ref, q_cur)]
