@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpulse.functions.columns import col
-from creditpulse.operators import clean, profile
+from creditpulse.operators import clean, impute, profile
 from creditpulse.operators.aggregate import distinct_values
 from creditpulse.operators.encode import OneHotVocabulary, code_column, dummy_expressions, first_appearance_codes
 from creditpulse.operators.features import FeatureFrame, to_long
@@ -152,6 +152,20 @@ def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_long(scaled, [KEY], [(c, c) for c in SCALE_COLUMNS])
 
 
+# Application columns filled by the iterative imputer: incomplete ones and
+# complete predictors.
+ITERATIVE_COLUMNS = ["AMT_ANNUITY", "AMT_GOODS_PRICE", "OWN_CAR_AGE", "CNT_FAM_MEMBERS", "EXT_SOURCE_1",
+                     "EXT_SOURCE_2", "EXT_SOURCE_3", "AMT_INCOME_TOTAL", "AMT_CREDIT", "DAYS_BIRTH",
+                     "DAYS_REGISTRATION", "REGION_POPULATION_RELATIVE"]
+
+
+def impute_iterative(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataFrame:
+    """Nulls of numeric application columns filled by round-robin ridge regressions."""
+    train = read_table(spark, tables_dir, "application_train")
+    filled = impute.iterative_impute(train, KEY, ITERATIVE_COLUMNS, rounds)
+    return to_long(filled, [KEY], [(c, c) for c in ITERATIVE_COLUMNS])
+
+
 # --------------------------------------------------------------------------- profiles
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
