@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpulse.functions.columns import col
-from creditpulse.operators import clean, impute, profile
+from creditpulse.operators import clean, impute, knn, profile
 from creditpulse.operators.aggregate import distinct_values
 from creditpulse.operators.encode import OneHotVocabulary, code_column, dummy_expressions, first_appearance_codes
 from creditpulse.operators.features import FeatureFrame, to_long
@@ -166,6 +166,16 @@ def impute_iterative(spark: SparkSession, tables_dir: str, rounds: int = 10) ->
     return to_long(filled, [KEY], [(c, c) for c in ITERATIVE_COLUMNS])
 
 
+# External scores filled from their nearest neighbours.
+KNN_COLUMNS = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]
+
+
+def impute_knn(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Missing external scores filled from the k most similar labelled applications."""
+    train = read_table(spark, tables_dir, "application_train").select(KEY, *KNN_COLUMNS)
+    return knn.knn_impute(train, KEY, KNN_COLUMNS, k)
+
+
 # --------------------------------------------------------------------------- profiles
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
