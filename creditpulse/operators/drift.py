@@ -112,8 +112,8 @@ def cumulative_shares(counts: DataFrame, totals: DataFrame) -> DataFrame:
     t = totals.select("feature", F.col("n_ref").alias("tot_ref"), F.col("n_cur").alias("tot_cur"))
     return (scanned.join(t, "feature")
             .select("feature", "num",
-                    (F.col("cum_n_ref") / F.col("tot_ref")).alias("F_ref"),
-                    (F.col("cum_n_cur") / F.col("tot_cur")).alias("F_cur"),
+                    F.try_divide(F.col("cum_n_ref"), F.col("tot_ref")).alias("F_ref"),
+                    F.try_divide(F.col("cum_n_cur"), F.col("tot_cur")).alias("F_cur"),
                     F.coalesce(F.col("next_num") - F.col("num"), F.lit(0.0)).alias("gap")))
 
 
@@ -147,7 +147,7 @@ def kolmogorov_smirnov(counts: DataFrame, totals: DataFrame, cdf: DataFrame | No
     cdf = cdf if cdf is not None else cumulative_shares(counts, totals)
     d = cdf.groupBy("feature").agg(F.max(F.abs(F.col("F_ref") - F.col("F_cur"))).alias("statistic"))
     n, m = F.col("n_ref").cast("double"), F.col("n_cur").cast("double")
-    z = F.col("statistic") * F.sqrt(n * m / (n + m))
+    z = F.when((n > 0) & (m > 0), F.col("statistic") * F.sqrt(n * m / (n + m)))
     return (d.join(totals.select("feature", "n_ref", "n_cur"), "feature")
             .select("feature", "statistic", kolmogorov_p_udf(z).alias("score")))
 
@@ -155,8 +155,8 @@ def kolmogorov_smirnov(counts: DataFrame, totals: DataFrame, cdf: DataFrame | No
 def jensen_shannon(counts: DataFrame, totals: DataFrame) -> DataFrame:
     """Jensen-Shannon distance of the value shares (natural logarithm)."""
     t = totals.select("feature", F.col("n_ref").alias("tot_ref"), F.col("n_cur").alias("tot_cur"))
-    p = F.col("n_ref") / F.col("tot_ref")
-    q = F.col("n_cur") / F.col("tot_cur")
+    p = F.try_divide(F.col("n_ref"), F.col("tot_ref"))
+    q = F.try_divide(F.col("n_cur"), F.col("tot_cur"))
     m = (p + q) / 2
     term = (F.when(p > 0, p * F.log(p / m)).otherwise(0.0)
             + F.when(q > 0, q * F.log(q / m)).otherwise(0.0))
@@ -168,7 +168,7 @@ def jensen_shannon(counts: DataFrame, totals: DataFrame) -> DataFrame:
 def chi_square(counts: DataFrame, totals: DataFrame) -> DataFrame:
     """Goodness of fit of current counts to rescaled reference counts."""
     t = totals.select("feature", F.col("n_ref").alias("tot_ref"), F.col("n_cur").alias("tot_cur"), "distinct")
-    expected = F.col("n_ref") * F.col("tot_cur") / F.col("tot_ref")
+    expected = F.try_divide(F.col("n_ref") * F.col("tot_cur"), F.col("tot_ref"))
     observed = F.col("n_cur").cast("double")
     term = (F.when(expected > 0, (observed - expected) ** 2 / expected)
             .when(observed > 0, F.lit(float("inf"))).otherwise(0.0))
@@ -185,10 +185,10 @@ def z_test(counts: DataFrame, totals: DataFrame) -> DataFrame:
         F.min_by(F.struct("n_ref", "n_cur"), F.struct("num", "txt")).alias("v"))
     t = totals.select("feature", F.col("n_ref").alias("tot_ref"), F.col("n_cur").alias("tot_cur"))
     n, m = F.col("tot_ref").cast("double"), F.col("tot_cur").cast("double")
-    p1 = F.col("v.n_ref") / n
-    p2 = F.col("v.n_cur") / m
+    p1 = F.try_divide(F.col("v.n_ref"), n)
+    p2 = F.try_divide(F.col("v.n_cur"), m)
     pooled = (F.col("v.n_ref") + F.col("v.n_cur")) / (n + m)
-    stat = F.when((pooled <= 0) | (pooled >= 1), F.lit(0.0)).otherwise(
+    stat = F.when((pooled <= 0) | (pooled >= 1), F.lit(0.0)).when((n > 0) & (m > 0),
         F.abs(p1 - p2) / F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m)))
     scored = smallest.join(t, "feature").select("feature", stat.alias("statistic"), pooled.alias("_P"))
     score = F.when((F.col("_P") <= 0) | (F.col("_P") >= 1), F.lit(1.0)).otherwise(

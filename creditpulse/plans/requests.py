@@ -2,9 +2,9 @@
 
 A payload is a flat JSON object (or the same object as single-quoted dict
 text). It is parsed once with ``from_json`` into ``map<string,string>``, which
-keeps every value as the text that was sent (numbers as written, lists and
-objects as JSON text), and each served field is then read from the map with
-built-in expressions: no Python runs per request.
+keeps strings, lists and objects as text; numbers are re-read from the payload
+text so they keep the digits that were sent. Each served field is then read
+with built-in expressions: no Python runs per request.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditpulse.session import output_dir
 from creditpulse.sources.tables import POSITION, read_table
 
 PAYLOAD_ERROR = "payload"
@@ -102,12 +103,10 @@ def parse_request_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Per distinct request: ``valid`` and the failing fields; invalid ones are quarantined."""
-    from creditpulse.session import output_dir
-
     fields = [f for f, _ in served_fields(spark, tables_dir)]
     requests = distinct_requests(read_table(spark, tables_dir, "scoring_requests"))
     checked = with_validation(requests, fields).select("request_id", "sent_at", "channel", "payload",
-                                                       "valid", "errors")
+                                                       "valid", "errors").checkpoint(eager=True)
     path = quarantine_path or output_dir(spark, "validate_requests", "quarantine")
     checked.where(~F.col("valid")).write.mode("overwrite").parquet(path)
     return checked.select("request_id", "valid", "errors")
