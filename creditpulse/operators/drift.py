@@ -316,7 +316,7 @@ def _grid(points: int) -> list[float]:
 
 
 def approx_drift_report(long: DataFrame, th: DriftThresholds = DEFAULT_THRESHOLDS, points: int = 20_000,
-                        accuracy: int = 200_000, low_cardinality: int = 20) -> DataFrame:
+                        accuracy: int = 40_000, low_cardinality: int = 20) -> DataFrame:
     """Drift report from mergeable summaries instead of sorted value counts.
 
     One aggregation per feature builds HyperLogLog distinct counts, the

@@ -24,6 +24,7 @@ from creditpulse.operators import metrics, models, sampling
 from creditpulse.operators.models import BalancedForestModel, BalancedForestParams
 from creditpulse.operators.preprocess import FeatureStandardizer
 from creditpulse.plans import model_data as md
+from creditpulse.sources.files import write_csv_report
 from creditpulse.session import list_dir, next_numbered_dir, output_dir, path_exists
 
 KEY, TARGET = md.KEY, md.TARGET
@@ -261,8 +262,8 @@ def model_training_run(spark: SparkSession, tables_dir: str, n_iter: int = 50, k
     trained = TrainedModel("balanced_forest", model, standardizer, data.fields)
     result = holdout_metrics(trained.predict(test))
     result.write.mode("overwrite").parquet(f"{run_dir}/metrics")
-    importance_table(spark, trained).orderBy(F.desc("importance"), "feature").coalesce(1).write.mode(
-        "overwrite").option("sep", ";").option("header", True).csv(f"{run_dir}/feature_importances")
+    write_csv_report(importance_table(spark, trained).orderBy(F.desc("importance"), "feature"),
+                     f"{run_dir}/feature_importances")
     register(spark, tables_dir, trained)
     return result
 
@@ -283,8 +284,7 @@ def importance_table(spark: SparkSession, trained: TrainedModel) -> DataFrame:
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importance of every served feature in the registered model."""
     table = importance_table(spark, trained_model(spark, tables_dir))
-    table.orderBy(F.desc("importance"), "feature").coalesce(1).write.mode("overwrite").option(
-        "sep", ";").option("header", True).csv(output_dir(spark, "feature_importance", "csv"))
+    write_csv_report(table.orderBy(F.desc("importance"), "feature"), output_dir(spark, "feature_importance", "csv"))
     return table
 
 
