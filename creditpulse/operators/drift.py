@@ -30,6 +30,7 @@ from creditpulse.functions.columns import col
 from creditpulse.functions.stats import (chi_square_p_udf, kolmogorov_p_udf, normal_two_sided_p_udf,
                                         quantile_ks_udf)
 from creditpulse.operators.ordered import running_totals
+from creditpulse.session import materialize
 
 REFERENCE, CURRENT = 0, 1
 NUMERIC, CATEGORICAL = "numeric", "categorical"
@@ -241,7 +242,7 @@ def run_test(name: str, counts: DataFrame, totals: DataFrame, cdf: DataFrame | N
 
 def single_test(long: DataFrame, name: str, th: DriftThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One test over every feature of a long value table, with its verdict."""
-    counts = value_counts(long).checkpoint(eager=True)
+    counts = materialize(value_counts(long))
     totals = feature_totals(counts)
     scored = run_test(name, counts, totals)
     threshold = F.lit(th.of(name))
@@ -256,8 +257,8 @@ def drift_report(long: DataFrame, th: DriftThresholds = DEFAULT_THRESHOLDS) -> D
     The counts are checkpointed once; each test reads them and only the
     features assigned to it keep its score.
     """
-    counts = value_counts(long).checkpoint(eager=True)
-    totals = feature_totals(counts).withColumn("test", choose_test(th)).checkpoint(eager=True)
+    counts = materialize(value_counts(long))
+    totals = materialize(feature_totals(counts).withColumn("test", choose_test(th)))
     chosen = {r["test"] for r in totals.select("test").distinct().collect()}
     cdf = None
     if chosen & {"wasserstein", "ks"}:
@@ -331,14 +332,13 @@ def approx_drift_report(long: DataFrame, th: DriftThresholds = DEFAULT_THRESHOLD
     grid = _grid(points)
     ref_num = F.when(F.col("side") == REFERENCE, F.col("num"))
     cur_num = F.when(F.col("side") == CURRENT, F.col("num"))
-    sketches = (long.groupBy("feature", "kind")
+    sketches = materialize(long.groupBy("feature", "kind")
                 .agg(F.count_if(F.col("side") == REFERENCE).alias("n_ref"),
                      F.count_if(F.col("side") == CURRENT).alias("n_cur"),
                      F.approx_count_distinct(value, 0.01).alias("distinct_approx"),
                      F.stddev_pop(ref_num).alias("std"),
                      F.percentile_approx(ref_num, grid, accuracy).alias("q_ref"),
-                     F.percentile_approx(cur_num, grid, accuracy).alias("q_cur"))
-                .checkpoint(eager=True))
+                     F.percentile_approx(cur_num, grid, accuracy).alias("q_cur")))
     is_low = (F.col("kind") == CATEGORICAL) | (F.col("distinct_approx") <= low_cardinality)
     low = [r["feature"] for r in sketches.where(is_low).select("feature").collect()]
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditpulse.functions.columns import col
-from creditpulse.session import checkpoint_dir
+from creditpulse.session import checkpoint_dir, materialize
 
 
 def _normal_equations(df: DataFrame, target: str, predictors: list[str], mask: str,
@@ -52,7 +52,7 @@ def iterative_impute(df: DataFrame, key: str, columns: list[str], rounds: int =
     work = df.select(col(key).alias(key),
                      *[col(c).isNotNull().alias(masks[c]) for c in columns],
                      *[F.coalesce(col(c).cast("double"), F.lit(means[c])).alias(c) for c in columns])
-    work = work.checkpoint(eager=True)
+    work = materialize(work)
     counts = work.agg(*[F.count_if(~F.col(masks[c])).alias(f"n{i}") for i, c in enumerate(columns)]).first()
     incomplete = sorted([c for i, c in enumerate(columns) if counts[f"n{i}"] > 0],
                         key=lambda c: counts[f"n{columns.index(c)}"])
@@ -73,7 +73,7 @@ def iterative_impute(df: DataFrame, key: str, columns: list[str], rounds: int =
             delta = work.where(~F.col(masks[target])).agg(F.max(F.abs(updated - F.col(target)))).first()[0]
             change = max(change, (delta or 0.0) / stds[target])
             work = work.withColumn(target, updated)
-        work = work.checkpoint(eager=True)
+        work = materialize(work)
         if change < tol:
             break
     return work.select(key, *columns)

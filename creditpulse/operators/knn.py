@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditpulse.functions.columns import col
-from creditpulse.session import checkpoint_dir
+from creditpulse.session import checkpoint_dir, materialize
 
 
 def _subsets(items: list[int]) -> list[tuple[int, ...]]:
@@ -84,9 +84,9 @@ def knn_fill(df: DataFrame, key: str, columns: list[str], target: str, k: int =
     index = entries[0]
     for e in entries[1:]:
         index = index.unionByName(e)
-    index = index.checkpoint(eager=True)
+    index = materialize(index)
 
-    pending = base.where(F.col("y").isNull() & (F.col("mask") > 0)).drop("y").checkpoint(eager=True)
+    pending = materialize(base.where(F.col("y").isNull() & (F.col("mask") > 0)).drop("y"))
     done = []
     radius = width[1]
     limit = span * math.sqrt(m) * 2
@@ -120,9 +120,9 @@ def knn_fill(df: DataFrame, key: str, columns: list[str], target: str, k: int =
         ranked = cand.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("k"))).withColumn(
             "_r", F.row_number().over(Window.partitionBy("k").orderBy("dist", "dk")))
         chosen = ranked.where((F.col("_r") <= k) & ((F.col("_n") >= k) | F.lit(final)))
-        filled = chosen.groupBy("k").agg(F.avg("dy").alias("value")).checkpoint(eager=True)
+        filled = materialize(chosen.groupBy("k").agg(F.avg("dy").alias("value")))
         done.append(filled)
-        pending = pending.join(filled.select("k"), "k", "left_anti").checkpoint(eager=True)
+        pending = materialize(pending.join(filled.select("k"), "k", "left_anti"))
         if final or pending.isEmpty():
             break
         radius *= 2

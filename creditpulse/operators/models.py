@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpulse.operators.ordered import rank_within
+from creditpulse.session import materialize
 
 FEATURES, LABEL, WEIGHT = "features", "label", "weight"
 
@@ -206,7 +207,7 @@ def fit_balanced_forest(train: DataFrame, params: BalancedForestParams | None =
                         key: str = "SK_ID_CURR") -> BalancedForestModel:
     """Grow ``num_bags`` forests, each on its own balanced undersample."""
     params = params or BalancedForestParams()
-    bags = draw_balanced_bags(train, params.num_bags, params.seed, key).checkpoint(eager=True)
+    bags = materialize(draw_balanced_bags(train, params.num_bags, params.seed, key))
     return fit_bags(bags, params, bag_rows=bags.count() // max(1, params.num_bags))
 
 

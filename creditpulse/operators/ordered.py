@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditpulse.functions.columns import col
-from creditpulse.session import checkpoint_dir
+from creditpulse.session import checkpoint_dir, materialize
 
 _SEQ = "_seq"
 _SLICE = "_slice"
@@ -45,10 +45,9 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str],
     checkpoint_dir(spark)
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [col(c) for c in group_cols + order_cols]
-    tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn(_SEQ, F.monotonically_increasing_id())
-              .checkpoint(eager=True)
-              .withColumn(_SLICE, F.shiftright(F.col(_SEQ), 33)))
+    tagged = materialize(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                         .withColumn(_SEQ, F.monotonically_increasing_id()))
+    tagged = tagged.withColumn(_SLICE, F.shiftright(F.col(_SEQ), 33))
 
     local_w = Window.partitionBy(*[col(c) for c in group_cols], F.col(_SLICE)).orderBy(_SEQ)
     upto = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -20,7 +20,7 @@ from creditpulse.operators.features import FeatureFrame, to_long
 from creditpulse.operators.preprocess import FeatureStandardizer
 from creditpulse.plans import credit_features as cf
 from creditpulse.plans.requests import served_fields
-from creditpulse.session import checkpoint_dir
+from creditpulse.session import checkpoint_dir, materialize
 from creditpulse.sources.tables import read_table
 
 KEY, TARGET = cf.KEY, cf.LABEL
@@ -36,7 +36,7 @@ def feature_table(spark: SparkSession, tables_dir: str, limit: int | None = None
     key = (spark.sparkContext.applicationId, tables_dir, limit)
     if key not in _FEATURE_CACHE:
         frame = cf.credit_feature_table(spark, tables_dir, limit)
-        frame.df = frame.df.checkpoint(eager=True)
+        frame.df = materialize(frame.df)
         _FEATURE_CACHE[key] = frame
     return _FEATURE_CACHE[key]
 
@@ -96,7 +96,7 @@ def model_data(spark: SparkSession, tables_dir: str, seed: int = HOLDOUT_SEED,
     frame = feature_table(spark, tables_dir)
     fields = fields or [f for f, _ in served_fields(spark, tables_dir)]
     rows, columns = served_matrix(frame, holdout_split(spark, tables_dir, seed), fields)
-    return ModelData(rows.checkpoint(eager=True), fields, columns)
+    return ModelData(materialize(rows), fields, columns)
 
 
 def prepared(spark: SparkSession, tables_dir: str, seed: int = HOLDOUT_SEED):
@@ -104,5 +104,5 @@ def prepared(spark: SparkSession, tables_dir: str, seed: int = HOLDOUT_SEED):
     data = model_data(spark, tables_dir, seed)
     is_train = F.col("split") == "train"
     standardizer = data.standardizer(is_train & F.col("_present"))
-    vectors = data.vectors(standardizer).checkpoint(eager=True)
+    vectors = materialize(data.vectors(standardizer))
     return data, standardizer, vectors.where(is_train), vectors.where(~is_train)

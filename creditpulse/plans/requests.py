@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditpulse.session import output_dir
+from creditpulse.session import materialize, output_dir
 from creditpulse.sources.tables import POSITION, read_table
 
 PAYLOAD_ERROR = "payload"
@@ -105,8 +105,8 @@ def validate_requests(spark: SparkSession, tables_dir: str, quarantine_path: str
     """Per distinct request: ``valid`` and the failing fields; invalid ones are quarantined."""
     fields = [f for f, _ in served_fields(spark, tables_dir)]
     requests = distinct_requests(read_table(spark, tables_dir, "scoring_requests"))
-    checked = with_validation(requests, fields).select("request_id", "sent_at", "channel", "payload",
-                                                       "valid", "errors").checkpoint(eager=True)
+    checked = materialize(with_validation(requests, fields).select("request_id", "sent_at", "channel", "payload",
+                                                                   "valid", "errors"))
     path = quarantine_path or output_dir(spark, "validate_requests", "quarantine")
     checked.where(~F.col("valid")).write.mode("overwrite").parquet(path)
     return checked.select("request_id", "valid", "errors")

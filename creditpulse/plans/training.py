@@ -25,7 +25,7 @@ from creditpulse.operators.models import BalancedForestModel, BalancedForestPara
 from creditpulse.operators.preprocess import FeatureStandardizer
 from creditpulse.plans import model_data as md
 from creditpulse.sources.files import write_csv_report
-from creditpulse.session import list_dir, next_numbered_dir, output_dir, path_exists
+from creditpulse.session import list_dir, materialize, next_numbered_dir, output_dir, path_exists
 
 KEY, TARGET = md.KEY, md.TARGET
 FN_COST, FP_COST = 10.0, 1.0
@@ -191,10 +191,10 @@ def random_search(train: DataFrame, candidates: list[dict], k: int = 5, scorer:
     the cluster busy when each fit is small.
     """
     spark = train.sparkSession
-    folds = sampling.kfold_assign(train, KEY, "label", k, True, seed).checkpoint(eager=True)
+    folds = materialize(sampling.kfold_assign(train, KEY, "label", k, True, seed))
     others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold"))
     fold_train = folds.withColumn("_out", F.explode(others))
-    bags = models.draw_balanced_bags(fold_train, num_bags, seed, KEY, group="_out").checkpoint(eager=True)
+    bags = materialize(models.draw_balanced_bags(fold_train, num_bags, seed, KEY, group="_out"))
     bag_rows = bags.count() // max(1, num_bags * k)
 
     def evaluate(job):
@@ -221,7 +221,7 @@ def random_search_cv(spark: SparkSession, tables_dir: str, n_iter: int = 50, k:
     """Trial table of a random search of the balanced forest; the best is refitted and saved."""
     _, standardizer, train, _ = md.prepared(spark, tables_dir)
     candidates = draw_candidates(BALANCED_FOREST_SPACE, n_iter, seed)
-    table = random_search(train, candidates, k, scorer, seed).checkpoint(eager=True)
+    table = materialize(random_search(train, candidates, k, scorer, seed))
     best = json.loads(table.where("best").first()["params"])
     model = models.fit_balanced_forest(train, BalancedForestParams(seed=seed, **best))
     TrainedModel("balanced_forest", model, standardizer, md.model_data(spark, tables_dir).fields).save(
@@ -233,7 +233,7 @@ def random_search_cv(spark: SparkSession, tables_dir: str, n_iter: int = 50, k:
 
 def holdout_metrics(preds: DataFrame) -> DataFrame:
     """``(metric, value)`` rows of a holdout with label, prediction and probability."""
-    p = preds.select(F.col(TARGET).alias("label"), "prediction", "probability").checkpoint(eager=True)
+    p = materialize(preds.select(F.col(TARGET).alias("label"), "prediction", "probability"))
     cm = metrics.confusion_matrix(p).first()
     report = {r["label"]: r for r in metrics.classification_report(p).collect()}
     cost = metrics.business_cost(p, FN_COST, FP_COST).first()["cost"]
@@ -255,7 +255,7 @@ def model_training_run(spark: SparkSession, tables_dir: str, n_iter: int = 50, k
     data, standardizer, train, test = md.prepared(spark, tables_dir)
     run_dir = output_dir(spark, "model_training_run", _tables_key(tables_dir))
     candidates = draw_candidates(BALANCED_FOREST_SPACE, n_iter, seed)
-    trials = random_search(train, candidates, k, "business_cost", seed).checkpoint(eager=True)
+    trials = materialize(random_search(train, candidates, k, "business_cost", seed))
     trials.write.mode("overwrite").parquet(f"{run_dir}/trials")
     best = json.loads(trials.where("best").first()["params"])
     model = models.fit_balanced_forest(train, BalancedForestParams(seed=seed, **best))
@@ -306,10 +306,10 @@ def select_features_median(spark: SparkSession, tables_dir: str, seed: int = 42)
     fields = frame.names
     labelled = md.holdout_split(spark, tables_dir, seed).select(KEY, TARGET)
     rows, columns = md.served_matrix(frame, labelled, fields)
-    rows = rows.where(F.col("_present")).withColumn("split", F.lit("train")).checkpoint(eager=True)
+    rows = materialize(rows.where(F.col("_present")).withColumn("split", F.lit("train")))
     data = md.ModelData(rows, fields, columns)
     standardizer = data.standardizer()
-    vectors = data.vectors(standardizer).checkpoint(eager=True)
+    vectors = materialize(data.vectors(standardizer))
     model = models.fit_balanced_forest(vectors, BalancedForestParams(seed=seed))
     importances = model.feature_importances()
     ordered = sorted(importances)

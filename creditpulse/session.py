@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.creditpulse.outputDir"
 
@@ -67,6 +68,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage with a reliable checkpoint, computing it once.
+
+    An eager checkpoint runs the plan for its count and then again to write
+    the checkpoint files; persisting first lets the write read the cached
+    partitions. The cache is released once the checkpoint is written.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for a job's side outputs (tables, models, reports).
 
