@@ -45,9 +45,11 @@ def first_appearance_codes(df: DataFrame, columns: list[str], order: Column,
                                order.alias("o")) for c in columns])
     firsts = (df.select(F.inline(pairs)).where(F.col("v").isNotNull())
               .groupBy("c", "v").agg(F.min("o").alias("o")))
-    rows = firsts.collect()
-    if len(rows) > max_levels * len(columns):
-        raise ValueError("too many categories to factorize")
+    # One bounded job: at most one row past the limit ever reaches the driver.
+    cap = max_levels * len(columns)
+    rows = firsts.limit(cap + 1).collect()
+    if len(rows) > cap:
+        raise ValueError(f"too many categories to encode (max_levels={max_levels})")
     codes: dict[str, dict[str, int]] = {c: {} for c in columns}
     for c in columns:
         ranked = sorted((r for r in rows if r["c"] == c), key=lambda r: r["o"])
@@ -113,9 +115,10 @@ class OneHotVocabulary:
             out.extend((f"{column}_{v}", F.when(value == F.lit(v), 1).otherwise(0)) for v in levels)
         return out
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
         rows = [(c, json.dumps(levels)) for c, levels in self.vocab.items()]
-        spark.createDataFrame(rows, "column STRING, levels STRING").coalesce(1).write.mode("overwrite").json(path)
+        spark.createDataFrame(rows, "column STRING, levels STRING").coalesce(1).write.mode(
+            "overwrite" if overwrite else "errorifexists").json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> OneHotVocabulary:

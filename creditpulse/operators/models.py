@@ -127,11 +127,13 @@ class BalancedForestModel:
         s = float(acc.sum())
         return [float(v / s) if s > 0 else 0.0 for v in acc]
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
         for i, bag in enumerate(self.bags):
-            bag.write().overwrite().save(f"{path}/bag_{i:03d}")
+            writer = bag.write()
+            (writer.overwrite() if overwrite else writer).save(f"{path}/bag_{i:03d}")
         meta = [(len(self.bags), self.params.to_json())]
-        spark.createDataFrame(meta, "bags INT, params STRING").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+        spark.createDataFrame(meta, "bags INT, params STRING").coalesce(1).write.mode(
+            "overwrite" if overwrite else "errorifexists").json(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BalancedForestModel:

@@ -116,11 +116,11 @@ class FeatureStandardizer:
         x = clean_infinity(c, self.lower, self.upper)
         return (F.coalesce(x, F.lit(mean)) - F.lit(mean)) / F.lit(std)
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
         """Write the fitted statistics as a small Parquet table (any Hadoop path)."""
         bounds = F.struct(F.lit(self.lower).alias("lower"), F.lit(self.upper).alias("upper"))
         (self.stats_frame(spark).withColumn("bounds", bounds)
-         .coalesce(1).write.mode("overwrite").parquet(path))
+         .coalesce(1).write.mode("overwrite" if overwrite else "errorifexists").parquet(path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureStandardizer:

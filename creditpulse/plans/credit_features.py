@@ -141,10 +141,12 @@ def application_features(spark: SparkSession, tables_dir: str, nan_as_category:
     the kept applications (for callers that need other raw columns).
     """
     kept = exclude_unknown_gender(applications_union(spark, tables_dir, limit))
-    codes = first_appearance_codes(kept, FLAG_COLUMNS, union_order())
     skip = {KEY, LABEL, "source", "index"}
     categories = [c for c in string_columns(kept, skip) if c not in FLAG_COLUMNS]
-    vocab = distinct_values(kept, categories)
+    # One pass gives both the flag codes and the one-hot vocabularies.
+    levels = first_appearance_codes(kept, FLAG_COLUMNS + categories, union_order())
+    codes = {c: levels[c] for c in FLAG_COLUMNS}
+    vocab = {c: sorted(levels[c]) for c in categories}
 
     named = []
     for field in kept.schema.fields:

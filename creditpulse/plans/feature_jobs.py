@@ -100,7 +100,7 @@ def one_hot_fitted_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = read_table(spark, tables_dir, "application_train")
     test = read_table(spark, tables_dir, "application_test")
     encoder = OneHotVocabulary.fit(train, FITTED_ONE_HOT_COLUMNS)
-    encoder.save(spark, output_dir(spark, "one_hot_fitted_encode", "vocabulary"))
+    encoder.save(spark, output_dir(spark, "one_hot_fitted_encode", "vocabulary"), overwrite=True)
     named = encoder.expressions()
     internals = [f"o{i:04d}" for i in range(len(named))]
     wide = test.select(KEY, *[e.alias(i) for (_, e), i in zip(named, internals)])
@@ -231,17 +231,18 @@ def credit_card_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cf.credit_card_features(spark, tables_dir).to_long()
 
 
-def write_wide(frame: FeatureFrame, path: str) -> None:
+def write_wide(frame: FeatureFrame, path: str, overwrite: bool = False) -> None:
     """Write a feature frame wide (one column per feature, names verbatim).
 
     Names that differ only in case are distinct columns, so the write runs
-    with case-sensitive resolution; the file is replaced, never appended.
+    with case-sensitive resolution. With ``overwrite`` a rerun replaces the
+    table; it is never appended to.
     """
     spark = frame.df.sparkSession
     previous = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")
     try:
-        frame.to_wide().write.mode("overwrite").parquet(path)
+        frame.to_wide().write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
 
@@ -254,14 +255,14 @@ def credit_feature_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     share one computation of the roll-ups.
     """
     frame = model_data.feature_table(spark, tables_dir)
-    write_wide(frame, output_dir(spark, "credit_feature_build"))
+    write_wide(frame, output_dir(spark, "credit_feature_build"), overwrite=True)
     return _long_with_target(frame)
 
 
 def capped_feature_build(spark: SparkSession, tables_dir: str, row_cap: int = DEBUG_ROW_CAP) -> DataFrame:
     """The feature build over only the first ``row_cap`` rows of every source table."""
     frame = model_data.feature_table(spark, tables_dir, limit=row_cap)
-    write_wide(frame, output_dir(spark, "capped_feature_build"))
+    write_wide(frame, output_dir(spark, "capped_feature_build"), overwrite=True)
     return _long_with_target(frame)
 
 

@@ -101,12 +101,12 @@ def parse_request_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payload_fields(requests, fields)
 
 
-def validate_requests(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct request: ``valid`` and the failing fields; invalid ones are quarantined."""
     fields = [f for f, _ in served_fields(spark, tables_dir)]
     requests = distinct_requests(read_table(spark, tables_dir, "scoring_requests"))
     checked = materialize(with_validation(requests, fields).select("request_id", "sent_at", "channel", "payload",
                                                                    "valid", "errors"))
-    path = quarantine_path or output_dir(spark, "validate_requests", "quarantine")
+    path = output_dir(spark, "validate_requests", "quarantine")
     checked.where(~F.col("valid")).write.mode("overwrite").parquet(path)
     return checked.select("request_id", "valid", "errors")

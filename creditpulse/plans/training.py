@@ -47,14 +47,16 @@ class TrainedModel:
         out = models.predict_probability(self.model, vectors)
         return out.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
         if isinstance(self.model, BalancedForestModel):
-            self.model.save(spark, f"{path}/model")
+            self.model.save(spark, f"{path}/model", overwrite)
         else:
-            self.model.write().overwrite().save(f"{path}/model")
-        self.standardizer.save(spark, f"{path}/standardizer")
+            writer = self.model.write()
+            (writer.overwrite() if overwrite else writer).save(f"{path}/model")
+        self.standardizer.save(spark, f"{path}/standardizer", overwrite)
         meta = [(self.kind, json.dumps(self.fields))]
-        spark.createDataFrame(meta, "kind STRING, fields STRING").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+        spark.createDataFrame(meta, "kind STRING, fields STRING").coalesce(1).write.mode(
+            "overwrite" if overwrite else "errorifexists").json(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TrainedModel:
@@ -82,7 +84,7 @@ def register(spark: SparkSession, tables_dir: str, trained: TrainedModel) -> str
     """Save ``trained`` as the next version; the marker is written last."""
     _, path = next_numbered_dir(spark, registry_root(spark, tables_dir), prefix="v")
     trained.save(spark, path)
-    spark.createDataFrame([(trained.kind,)], "kind STRING").coalesce(1).write.mode("overwrite").json(f"{path}/_registered")
+    spark.createDataFrame([(trained.kind,)], "kind STRING").coalesce(1).write.json(f"{path}/_registered")
     return path
 
 
@@ -112,7 +114,7 @@ def _fit_and_predict(spark: SparkSession, tables_dir: str, kind: str, fit, name:
     _, standardizer, train, test = md.prepared(spark, tables_dir)
     model = fit(train)
     trained = TrainedModel(kind, model, standardizer, md.model_data(spark, tables_dir).fields)
-    trained.save(spark, output_dir(spark, name, "model"))
+    trained.save(spark, output_dir(spark, name, "model"), overwrite=True)
     return _holdout_output(trained, test)
 
 
@@ -225,7 +227,7 @@ def random_search_cv(spark: SparkSession, tables_dir: str, n_iter: int = 50, k:
     best = json.loads(table.where("best").first()["params"])
     model = models.fit_balanced_forest(train, BalancedForestParams(seed=seed, **best))
     TrainedModel("balanced_forest", model, standardizer, md.model_data(spark, tables_dir).fields).save(
-        spark, output_dir(spark, "random_search_cv", "best_model"))
+        spark, output_dir(spark, "random_search_cv", "best_model"), overwrite=True)
     return table
 
 
@@ -263,7 +265,7 @@ def model_training_run(spark: SparkSession, tables_dir: str, n_iter: int = 50, k
     result = holdout_metrics(trained.predict(test))
     result.write.mode("overwrite").parquet(f"{run_dir}/metrics")
     write_csv_report(importance_table(spark, trained).orderBy(F.desc("importance"), "feature"),
-                     f"{run_dir}/feature_importances")
+                     f"{run_dir}/feature_importances", overwrite=True)
     register(spark, tables_dir, trained)
     return result
 
@@ -284,7 +286,8 @@ def importance_table(spark: SparkSession, trained: TrainedModel) -> DataFrame:
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importance of every served feature in the registered model."""
     table = importance_table(spark, trained_model(spark, tables_dir))
-    write_csv_report(table.orderBy(F.desc("importance"), "feature"), output_dir(spark, "feature_importance", "csv"))
+    write_csv_report(table.orderBy(F.desc("importance"), "feature"), output_dir(spark, "feature_importance", "csv"),
+                     overwrite=True)
     return table
 
 

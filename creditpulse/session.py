@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.creditpulse.outputDir"
@@ -69,18 +68,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut ``df``'s lineage with a reliable checkpoint, computing it once.
+    """Cut ``df``'s lineage with an eager reliable checkpoint.
 
-    An eager checkpoint runs the plan for its count and then again to write
-    the checkpoint files; persisting first lets the write read the cached
-    partitions. The cache is released once the checkpoint is written.
+    The rows are written to the shared checkpoint folder, so later stages
+    (and recomputation after a lost executor) read them instead of re-running
+    the plan. Persisting first was measured slower for wide frames: the
+    columnar cache costs more than the checkpoint job it would save.
     """
     checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
