@@ -99,10 +99,16 @@ def model_data(spark: SparkSession, tables_dir: str, seed: int = HOLDOUT_SEED,
     return ModelData(materialize(rows), fields, columns)
 
 
+_PREPARED_CACHE: dict[tuple, tuple] = {}
+
+
 def prepared(spark: SparkSession, tables_dir: str, seed: int = HOLDOUT_SEED):
-    """Standardiser fitted on 'train' rows plus train and test vectors."""
-    data = model_data(spark, tables_dir, seed)
-    is_train = F.col("split") == "train"
-    standardizer = data.standardizer(is_train & F.col("_present"))
-    vectors = materialize(data.vectors(standardizer))
-    return data, standardizer, vectors.where(is_train), vectors.where(~is_train)
+    """Standardiser fitted on 'train' rows plus train and test vectors (once per session)."""
+    key = (spark.sparkContext.applicationId, tables_dir, seed)
+    if key not in _PREPARED_CACHE:
+        data = model_data(spark, tables_dir, seed)
+        is_train = F.col("split") == "train"
+        standardizer = data.standardizer(is_train & F.col("_present"))
+        vectors = materialize(data.vectors(standardizer))
+        _PREPARED_CACHE[key] = (data, standardizer, vectors.where(is_train), vectors.where(~is_train))
+    return _PREPARED_CACHE[key]

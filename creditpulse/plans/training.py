@@ -218,12 +218,28 @@ def random_search(train: DataFrame, candidates: list[dict], k: int = 5, scorer:
                         (F.col("trial") == best).alias("best"))
 
 
+_SEARCH_CACHE: dict[tuple, DataFrame] = {}
+
+
+def searched_trials(spark: SparkSession, tables_dir: str, train: DataFrame, n_iter: int, k: int, scorer: str,
+                    seed: int) -> DataFrame:
+    """The trial table of the seeded search over these tables, run once per session.
+
+    The search is deterministic in (tables, n_iter, k, scorer, seed), so the
+    tuning job and the training run share one result.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir, n_iter, k, scorer, seed)
+    if key not in _SEARCH_CACHE:
+        candidates = draw_candidates(BALANCED_FOREST_SPACE, n_iter, seed)
+        _SEARCH_CACHE[key] = materialize(random_search(train, candidates, k, scorer, seed))
+    return _SEARCH_CACHE[key]
+
+
 def random_search_cv(spark: SparkSession, tables_dir: str, n_iter: int = 50, k: int = 5,
                      scorer: str = "business_cost", seed: int = 42) -> DataFrame:
     """Trial table of a random search of the balanced forest; the best is refitted and saved."""
     _, standardizer, train, _ = md.prepared(spark, tables_dir)
-    candidates = draw_candidates(BALANCED_FOREST_SPACE, n_iter, seed)
-    table = materialize(random_search(train, candidates, k, scorer, seed))
+    table = searched_trials(spark, tables_dir, train, n_iter, k, scorer, seed)
     best = json.loads(table.where("best").first()["params"])
     model = models.fit_balanced_forest(train, BalancedForestParams(seed=seed, **best))
     TrainedModel("balanced_forest", model, standardizer, md.model_data(spark, tables_dir).fields).save(
@@ -256,8 +272,7 @@ def model_training_run(spark: SparkSession, tables_dir: str, n_iter: int = 50, k
     """Holdout split, random search on business cost, refit, metrics, registration."""
     data, standardizer, train, test = md.prepared(spark, tables_dir)
     run_dir = output_dir(spark, "model_training_run", _tables_key(tables_dir))
-    candidates = draw_candidates(BALANCED_FOREST_SPACE, n_iter, seed)
-    trials = materialize(random_search(train, candidates, k, "business_cost", seed))
+    trials = searched_trials(spark, tables_dir, train, n_iter, k, "business_cost", seed)
     trials.write.mode("overwrite").parquet(f"{run_dir}/trials")
     best = json.loads(trials.where("best").first()["params"])
     model = models.fit_balanced_forest(train, BalancedForestParams(seed=seed, **best))
