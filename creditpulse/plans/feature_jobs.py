@@ -18,7 +18,7 @@ from creditpulse.operators.features import FeatureFrame, to_long
 from creditpulse.operators.preprocess import fit_means, fit_modes, fit_scaler, scale_expression
 from creditpulse.plans import credit_features as cf
 from creditpulse.plans import model_data
-from creditpulse.session import output_dir
+from creditpulse.session import materialize, output_dir
 from creditpulse.sources.tables import read_table
 
 KEY = cf.KEY
@@ -76,8 +76,10 @@ def clean_infinity_clip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def downcast_numeric_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Narrowest type per numeric column of the labelled applications."""
     train = read_table(spark, tables_dir, "application_train")
-    plan = clean.downcast_plan(train)
-    plan.write.mode("overwrite").parquet(output_dir(spark, "downcast_numeric_types"))
+    plan = materialize(clean.downcast_plan(train))
+    plan.write.mode("overwrite").parquet(output_dir(spark, "downcast_numeric_types", "types"))
+    clean.apply_downcast(train, plan).write.mode("overwrite").parquet(
+        output_dir(spark, "downcast_numeric_types", "application_train"))
     return plan
 
 
