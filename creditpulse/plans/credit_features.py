@@ -12,6 +12,8 @@ All blocks return :class:`FeatureFrame` objects keyed by ``SK_ID_CURR``
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -275,14 +277,18 @@ def _aggregate(rows: DataFrame, named: list, prefix: str) -> FeatureFrame:
     return FeatureFrame(out, [KEY], [(n, i) for (n, _), i in zip(named, internals)])
 
 
+BLOCKS = [bureau_features, previous_application_features, pos_cash_features, installment_features,
+          credit_card_features]
+
+
 def history_blocks(spark: SparkSession, tables_dir: str, limit: int | None = None) -> list[FeatureFrame]:
-    return [
-        bureau_features(spark, tables_dir, limit),
-        previous_application_features(spark, tables_dir, limit),
-        pos_cash_features(spark, tables_dir, limit),
-        installment_features(spark, tables_dir, limit),
-        credit_card_features(spark, tables_dir, limit),
-    ]
+    """The five history blocks, planned concurrently.
+
+    Planning a block runs its small vocabulary job; the jobs are independent,
+    so they are submitted from separate threads and overlap on the cluster.
+    """
+    with ThreadPoolExecutor(max_workers=len(BLOCKS)) as pool:
+        return list(pool.map(lambda block: block(spark, tables_dir, limit), BLOCKS))
 
 
 def credit_feature_table(spark: SparkSession, tables_dir: str, limit: int | None = None) -> FeatureFrame:
@@ -293,10 +299,13 @@ def credit_feature_table(spark: SparkSession, tables_dir: str, limit: int | None
     so the joins line up on that partitioning; AQE turns a join into a
     broadcast only when a block's runtime size allows it.
     """
-    apps, _ = application_features(spark, tables_dir, limit=limit)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pending = pool.submit(application_features, spark, tables_dir, False, limit)
+        blocks = history_blocks(spark, tables_dir, limit)
+        apps, _ = pending.result()
     df = apps.df
     features = list(apps.features)
-    for block in history_blocks(spark, tables_dir, limit):
+    for block in blocks:
         df = df.join(block.df, KEY, "left")
         features.extend(block.features)
     return FeatureFrame(df, [KEY], features, carry=[LABEL])
