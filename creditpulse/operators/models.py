@@ -18,6 +18,7 @@ column) and can be saved to and loaded from any Hadoop path.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
@@ -175,6 +176,8 @@ def draw_balanced_bags(df: DataFrame, num_bags: int, seed: int, key: str = "SK_I
 
 # Rows per partition of a bag sample handed to the forest learner.
 ROWS_PER_PARTITION = 500_000
+# Bags grown at the same time.
+MAX_PARALLEL_BAGS = 8
 
 
 def fit_bags(bags: DataFrame, params: BalancedForestParams, where: F.Column | None = None,
@@ -187,21 +190,25 @@ def fit_bags(bags: DataFrame, params: BalancedForestParams, where: F.Column | No
     """
     per_bag = [params.num_trees // params.num_bags + (1 if i < params.num_trees % params.num_bags else 0)
                for i in range(params.num_bags)]
-    fitted = []
-    for i, trees in enumerate(per_bag):
-        if trees == 0:
-            continue
+    def fit_one(i: int) -> RandomForestClassificationModel:
         sample = bags.where(F.col("_bag") == i)
         if where is not None:
             sample = sample.where(where)
         if bag_rows is not None:
             sample = sample.coalesce(max(1, -(-bag_rows // ROWS_PER_PARTITION)))
-        rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=trees,
+        rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=per_bag[i],
                                     maxDepth=params.max_depth, impurity=params.impurity,
                                     featureSubsetStrategy=params.feature_subset,
                                     minInstancesPerNode=params.min_leaf, bootstrap=True,
                                     seed=params.seed + i)
-        fitted.append(rf.fit(sample))
+        return rf.fit(sample)
+
+    grown = [i for i, trees in enumerate(per_bag) if trees > 0]
+    if len(grown) == 1:
+        return BalancedForestModel([fit_one(grown[0])], params)
+    # Bags are independent jobs; growing them side by side keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=min(len(grown), MAX_PARALLEL_BAGS)) as pool:
+        fitted = list(pool.map(fit_one, grown))
     return BalancedForestModel(fitted, params)
 
 
