@@ -316,8 +316,8 @@ def _grid(points: int) -> list[float]:
     return [(k + 0.5) / points for k in range(points)]
 
 
-def approx_drift_report(long: DataFrame, th: DriftThresholds = DEFAULT_THRESHOLDS, points: int = 20_000,
-                        accuracy: int = 40_000, low_cardinality: int = 20) -> DataFrame:
+def approx_drift_report(long: DataFrame, th: DriftThresholds = DEFAULT_THRESHOLDS, points: int = 10_000,
+                        accuracy: int = 20_000, low_cardinality: int = 20) -> DataFrame:
     """Drift report from mergeable summaries instead of sorted value counts.
 
     One aggregation per feature builds HyperLogLog distinct counts, the
