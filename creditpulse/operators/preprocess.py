@@ -86,11 +86,11 @@ class FeatureStandardizer:
     def fit(cls, long: DataFrame, feature: str = "feature", value: str = "value",
             lower: float = LOWER_BOUND, upper: float = UPPER_BOUND) -> FeatureStandardizer:
         cleaned = long.select(col(feature).alias("f"), clean_infinity(col(value), lower, upper).alias("x"))
-        agg = cleaned.groupBy("f").agg(F.avg("x").alias("m"), F.count("x").alias("k"),
-                                       F.count(F.lit(1)).alias("n"))
-        dev = (cleaned.join(F.broadcast(agg.select("f", "m")), "f")
-               .groupBy("f").agg(F.sum((F.col("x") - F.col("m")) ** 2).alias("ss")))
-        stats = agg.join(dev, "f").select("f", "m", F.sqrt(F.col("ss") / F.col("n")).alias("s"))
+        # Filling with the mean adds no squared deviation, so the deviation of
+        # the imputed column follows from one stable pass over the values.
+        stats = cleaned.groupBy("f").agg(
+            F.avg("x").alias("m"),
+            (F.stddev_pop("x") * F.sqrt(F.count("x") / F.count(F.lit(1)))).alias("s"))
         return cls({r["f"]: (r["m"], r["s"]) for r in stats.collect()}, lower, upper)
 
     def stats_frame(self, spark: SparkSession) -> DataFrame:
