@@ -30,6 +30,10 @@ CASES = [
     (feature_jobs.impute_mode, "application_mode_imputation"),
     (application_drift.drift_histograms, "application_histograms"),
     (application_drift.wasserstein_drift, "application_wasserstein"),
+    (application_drift.jensen_shannon_drift, "application_jensen_shannon"),
+    (feature_jobs.bureau_balance_rollup, "bureau_balance_rollup"),
+    (feature_jobs.pos_cash_features, "pos_cash_rollup"),
+    (feature_jobs.one_hot_dummies, "bureau_one_hot"),
 ]
 
 
