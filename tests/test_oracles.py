@@ -34,6 +34,10 @@ CASES = [
     (feature_jobs.bureau_balance_rollup, "bureau_balance_rollup"),
     (feature_jobs.pos_cash_features, "pos_cash_rollup"),
     (feature_jobs.one_hot_dummies, "bureau_one_hot"),
+    (feature_jobs.credit_card_features, "credit_card_rollup"),
+    (feature_jobs.column_profile, "application_column_profile"),
+    (feature_jobs.downcast_numeric_types, "application_narrowest_types"),
+    (feature_jobs.clean_infinity_clip, "application_ratios_cleaned"),
 ]
 
 
