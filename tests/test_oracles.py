@@ -38,6 +38,8 @@ CASES = [
     (feature_jobs.column_profile, "application_column_profile"),
     (feature_jobs.downcast_numeric_types, "application_narrowest_types"),
     (feature_jobs.clean_infinity_clip, "application_ratios_cleaned"),
+    (feature_jobs.previous_application_features, "previous_application_rollup"),
+    (feature_jobs.bureau_features, "bureau_rollup"),
 ]
 
 
