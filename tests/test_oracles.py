@@ -40,6 +40,8 @@ CASES = [
     (feature_jobs.clean_infinity_clip, "application_ratios_cleaned"),
     (feature_jobs.previous_application_features, "previous_application_rollup"),
     (feature_jobs.bureau_features, "bureau_rollup"),
+    (feature_jobs.impute_knn, "application_knn_imputation"),
+    (application_drift.ks_drift, "application_ks"),
 ]
 
 
