@@ -8,16 +8,22 @@ A document therefore hands out the hashes of its H + 1 most selective segments
 documents share one of them. The few documents with too few filled segments hand
 out all of them with their one-deletion neighbourhoods, or every n-gram. Candidates
 are then checked exactly. Equal documents are joined once, as one set.
+
+Passages that many documents quote can fill a segment, whose signature then joins
+unrelated documents. Documents hand out some segments to spare, so they can do
+without such signatures; only those that can't are compared through them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpulse.session import fresh_output_dir, materialize
@@ -26,6 +32,8 @@ WORDS = 5
 #: Similar means 5 * |intersection| >= 4 * |union|, that is a Jaccard similarity of at least 0.8.
 #: Sets that share a segment are compared all with all up to this number, and beyond it with one of them first.
 CROWD = 8
+#: A signature of more sets than this is one that a document does without if it can.
+COMMON = 64
 #: Documents whose sets are fetched with a broadcast list of ids; beyond it the list is joined by a shuffle.
 BROADCAST_IDS = 4_000_000
 KEPT_WORDS = 1_000_000
@@ -60,8 +68,8 @@ def shingles(text: str, n: int = WORDS) -> np.ndarray:
     return np.unique(total)
 
 
-def _band_signatures(found: np.ndarray, band: int) -> np.ndarray:
-    """Signatures of a set in the size band that holds sizes from 2 ** band to below twice that."""
+def _band_signatures(found: np.ndarray, band: int) -> tuple[np.ndarray, int]:
+    """Signatures of a set in the size band that holds sizes from 2 ** band to below twice that, and how many to spare."""
     segments, most = np.uint64(2**band), len(found) // 4
     mixed = _mixed(found, 1)
     place = _mixed(found, 2) % segments
@@ -72,22 +80,26 @@ def _band_signatures(found: np.ndarray, band: int) -> np.ndarray:
     content, names = np.add.reduceat(mixed, starts), place[starts] * _ODD[7] + np.uint64(band)
     full = _mixed(content ^ names, 3)
     if len(full) > most:
-        return full[np.lexsort((full, -counts))[:most + 1]]
+        chosen = full[np.lexsort((full, -counts))[:most + 3 + most // 8]]
+        return chosen, len(chosen) - most - 1
     several = np.repeat(counts > 1, counts)
     without_one = (np.repeat(content, counts) - mixed)[several] ^ np.repeat(names, counts)[several]
     out = [full, _mixed(content ^ names, 4), _mixed(without_one, 4)]
     if 2 * np.count_nonzero(counts > 1) <= most:
         out.append(_mixed(found ^ np.uint64(band), 0))
-    return np.unique(np.concatenate(out))
+    return np.unique(np.concatenate(out)), -1
 
 
-def signatures(found: np.ndarray) -> np.ndarray:
-    """Signatures of a set in its own size band and, near the upper end, in the next one."""
+def signatures(found: np.ndarray) -> tuple[np.ndarray, int]:
+    """Signatures of a set in its own size band and, near the upper end, in the next one; and how many to spare."""
     if not len(found):
-        return found
+        return found, 0
     band = len(found).bit_length() - 1
-    own = _band_signatures(found, band)
-    return np.concatenate([own, _band_signatures(found, band + 1)]) if 5 * len(found) >= 4 * 2**(band + 1) else own
+    own, spare = _band_signatures(found, band)
+    if 5 * len(found) < 4 * 2**(band + 1):
+        return own, spare
+    more, other = _band_signatures(found, band + 1)
+    return np.concatenate([own, more]), min(spare, other)
 
 
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,9 +110,11 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
             found = shingles(text)
             key = xxhash.xxh64_intdigest(found.tobytes()) - 2**63
-            rows.append((doc_id, key, len(found), None if key in seen else signatures(found).view(np.int64)))
+            handed, spare = (None, None) if key in seen else signatures(found)
+            rows.append((doc_id, key, len(found), spare, None if handed is None else handed.view(np.int64)))
             seen.add(key)
-        yield pd.DataFrame(rows, columns=["doc_id", "key", "size", "signatures"]).astype({"doc_id": "Int64"})
+        yield pd.DataFrame(rows, columns=["doc_id", "key", "size", "spare", "signatures"]).astype(
+            {"doc_id": "Int64", "spare": "Int64"})
 
 
 def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,9 +156,28 @@ def _pairs(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([pairs.assign(crowd=pd.NA), crowded]).astype({"a": "int64", "b": "int64", "crowd": "Int64"})
 
 
+def parity(found: np.ndarray) -> np.ndarray:
+    """512 bits, each the parity of the n-grams that hash to it. Two sets differ in at least as many n-grams as bits."""
+    counts = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=512)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_link() -> Column:
+    """Whether two sets, the other's columns ending in 2, can be similar by their sizes and parity bits."""
+    apart = reduce(add, [F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits2")[i])) for i in range(8)])
+    sizes = F.col("size"), F.col("size2")
+    return (5 * F.least(*sizes) >= 4 * F.greatest(*sizes)) & (9 * apart <= sizes[0] + sizes[1])
+
+
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b: document ids) whose sets are similar enough, checked exactly. ``sets``: id, shingles."""
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+    """The pairs (a, b: document ids) whose sets are similar enough, checked exactly. ``sets``: id, size, bits, shingles.
+
+    Sizes and parity bits rule most others out before whole sets are fetched.
+    """
+    possible = (pairs.join(sets.select(F.col("id").alias("a"), "size", "bits"), "a")
+                .join(sets.select(F.col("id").alias("b"), F.col("size").alias("size2"), F.col("bits").alias("bits2")), "b")
+                .filter(_may_link()).select("a", "b"))
+    both = (materialize(possible).join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"))
     common = F.size(F.array_intersect("left", "right"))
     return both.filter(5 * common >= 4 * (F.size("left") + F.size("right") - common)).select("a", "b")
@@ -170,6 +203,41 @@ def components(links: DataFrame) -> DataFrame:
         labels = labels.drop("moved")
 
 
+def _with_hubs(found: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each member of a crowd and the crowd's hub.
+
+    The hub is the member that shares signatures with the most others. In a group of
+    edited copies that is the text they come from, which is most like all of them.
+    """
+    members = found.filter("crowd is not null").select("crowd", F.col("b").alias("id"))
+    crowds = members.groupBy("crowd").agg(F.count("*").alias("n"))
+    weights = members.join(crowds, "crowd").groupBy("id").agg(F.sum("n").alias("weight"))
+    hubs = members.join(weights, "id").groupBy("crowd").agg(F.max_by("id", F.struct("weight", "id")).alias("hub"))
+    return members.join(hubs, "crowd").filter("id != hub").select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+
+def _apart(found: DataFrame, labels: DataFrame, heads: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a crowd's signature and are still in different components.
+
+    Through a common signature only documents are compared that can't do without it.
+    """
+    members = found.filter("crowd is not null").select("crowd", F.col("b").alias("id"))
+    crowds = members.groupBy("crowd").agg(F.count("*").alias("n"))
+    members = materialize(
+        members.join(crowds, "crowd").join(labels, "id", "left").join(sets.select("id", "size", "bits"), "id")
+        .select("crowd", "n", "id", "size", "bits", F.coalesce("component", "id").alias("component")))
+    split = members.groupBy("crowd").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
+        "low != high").select("crowd")
+    needy = (members.filter(F.col("n") > COMMON).groupBy("id").agg(F.count("*").alias("common"))
+             .join(heads.select(F.col("head").alias("id"), "spare"), "id").filter("common > spare").select("id"))
+    members = materialize(members.join(split, "crowd").join(needy.withColumn("needy", F.lit(True)), "id", "left"))
+    other = members.select("crowd", *[F.col(c).alias(f"{c}2") for c in ("id", "size", "bits", "component")])
+    pairs = members.filter((F.col("n") <= COMMON) | F.col("needy")).join(other, "crowd").filter(
+        (F.col("component") != F.col("component2")) & _may_link())
+    return pairs.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -181,9 +249,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     path = fresh_output_dir(spark, "shingle_signatures")
-    texts.mapInPandas(_signed, "doc_id long, key long, size long, signatures array<long>").write.parquet(path)
+    texts.mapInPandas(_signed, "doc_id long, key long, size long, spare long, signatures array<long>").write.parquet(path)
     signed = spark.read.parquet(path)
-    heads = materialize(signed.filter("size > 0").groupBy("key").agg(F.min("doc_id").alias("head")))
+    heads = materialize(signed.filter("size > 0").groupBy("key").agg(
+        F.min("doc_id").alias("head"), F.max("spare").alias("spare")))
 
     rows = (signed.filter(F.col("signatures").isNotNull())
             .select(F.explode("signatures").alias("signature"), "key", F.col("size").cast("int"))
@@ -195,27 +264,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     wanted = _few(materialize(found.select(F.col("a").alias("doc_id")).union(found.select("b")).distinct()))
 
-    @F.pandas_udf("array<long>")
-    def shingle_sets(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda text: shingles(text).view(np.int64))
+    @F.pandas_udf("shingles array<long>, bits array<long>")
+    def shingle_sets(batch: pd.Series) -> pd.DataFrame:
+        found = [shingles(text) for text in batch]
+        return pd.DataFrame({"shingles": [s.view(np.int64) for s in found], "bits": [parity(s) for s in found]})
 
     sets = materialize(texts.join(wanted, "doc_id").groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
-                       .select("id", shingle_sets("text").alias("shingles")))
-    links = materialize(linked(found.filter("a != b").select("a", "b").distinct(), sets))
+                       .select("id", shingle_sets("text").alias("s"))
+                       .select("id", "s.*", F.size("s.shingles").alias("size")))
+    first = _with_hubs(found)
+    links = materialize(linked(found.filter("crowd is null and a != b").select("a", "b").union(first).distinct(), sets))
     labels = components(links)
-
-    # In a crowd each set was compared with one other. What that left in different components is compared now.
-    label = F.coalesce("component", F.col("b")).alias("component")
-    crowds = materialize(found.filter(F.col("crowd").isNotNull()).join(labels, F.col("b") == F.col("id"), "left")
-                         .join(sets.select("id", F.size("shingles").alias("size")).withColumnRenamed("id", "s"),
-                               F.col("b") == F.col("s")).select("crowd", "b", "size", label))
-    split = crowds.groupBy("crowd").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
-        "low != high").select("crowd")
-    open_crowds = crowds.join(split, "crowd")
-    other = open_crowds.select("crowd", *[F.col(c).alias(f"{c}2") for c in ("b", "size", "component")])
-    late = open_crowds.join(other, "crowd").filter(
-        "b < b2 and component != component2 and 5 * least(size, size2) >= 4 * greatest(size, size2)")
-    more = materialize(linked(late.select(F.col("b").alias("a"), F.col("b2").alias("b")).distinct(), sets))
+    more = materialize(linked(_apart(found, labels, heads, sets), sets))
     if not more.isEmpty():
         labels = components(links.union(more))
     named = heads.join(labels, F.col("head") == F.col("id"), "left").select(
