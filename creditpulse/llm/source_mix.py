@@ -175,9 +175,9 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
     """The mixed corpus: rows of ``docs``, repeated or left out, each shard together and in random order."""
-    taken = plan_mix(docs, weights, seed=seed).filter(F.col("copies") > 0).select(F.col("row").alias("_row"), "shards")
+    taken = plan_mix(docs, weights, seed=seed).filter(F.col("copies") > 0).select(F.col("row").alias("_row"), F.col("shards").alias("_shards"))
     return (docs.withColumn("_row", F.xxhash64("doc_id", "source", "text")).join(taken, "_row")
-            .select("*", F.posexplode("shards").alias("_copy", "_shard"))
+            .select("*", F.posexplode("_shards").alias("_copy", "_shard"))
             .repartition(F.col("_shard"))
             .sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "_row", "_copy"))
             .select(*docs.columns))

@@ -77,7 +77,7 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300)).alias("place"))
     cuts = rows.approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
     rows = Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(rows)
     # One row per range: few enough for the driver, whatever the number of documents.
     firsts = sorted(rows.groupBy("range").agg(F.min("place")).collect())
