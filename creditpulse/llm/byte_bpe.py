@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 #: How texts are split before merging (the rank files are made for this pattern).
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_STATES = 200_000
+KEPT_STATES = 150_000
 NO_MERGE = 1 << 40
 #: Bytes that are read before the tokens that are certain by then leave the transducer.
 LOOKAHEAD = 1024
-KEPT_WORDS = 500_000
+KEPT_WORDS = 350_000
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:

@@ -36,7 +36,7 @@ CROWD = 8
 COMMON = 64
 #: Documents whose sets are fetched with a broadcast list of ids; beyond it the list is joined by a shuffle.
 BROADCAST_IDS = 4_000_000
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 150_000
 _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _SPACES = str.maketrans("\t\n\v\f\r", "     ")
 _ODD = [np.uint64(int(n) * 2 + 1) for n in np.random.default_rng(5).integers(2**40, 2**62, 8)]
