@@ -169,7 +169,7 @@ def jensen_shannon(counts: DataFrame, totals: DataFrame) -> DataFrame:
 def chi_square(counts: DataFrame, totals: DataFrame) -> DataFrame:
     """Goodness of fit of current counts to rescaled reference counts."""
     t = totals.select("feature", F.col("n_ref").alias("tot_ref"), F.col("n_cur").alias("tot_cur"), "distinct")
-    expected = F.try_divide(F.col("n_ref") * F.col("tot_cur"), F.col("tot_ref"))
+    expected = F.try_divide(F.col("n_ref").cast("double") * F.col("tot_cur"), F.col("tot_ref"))
     observed = F.col("n_cur").cast("double")
     term = (F.when(expected > 0, (observed - expected) ** 2 / expected)
             .when(observed > 0, F.lit(float("inf"))).otherwise(0.0))

@@ -87,3 +87,11 @@ def test_histograms_cover_every_value(spark):
     assert rows[-1].n_cur == 2 and rows[5].n_cur == 1
     flat = drift.histograms(_long(spark, [4, 4], [4]), 10).collect()
     assert len(flat) == 1 and (flat[0].lower, flat[0].upper, flat[0].n_ref, flat[0].n_cur) == (4.0, 4.0, 2, 1)
+
+
+def test_chi_square_of_billions_of_rows(spark):
+    counts = spark.createDataFrame([("x", "a", 3 * 10**9, 3 * 10**9), ("x", "b", 2 * 10**9, 2 * 10**9)],
+                                   "feature string, txt string, n_ref long, n_cur long")
+    totals = spark.createDataFrame([("x", 5 * 10**9, 5 * 10**9, 2)],
+                                   "feature string, n_ref long, n_cur long, distinct long")
+    assert drift.chi_square(counts, totals).first()["score"] == 1.0
