@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _APPLICATION_COLUMNS = """
 SK_ID_CURR BIGINT, {target}NAME_CONTRACT_TYPE STRING, CODE_GENDER STRING, FLAG_OWN_CAR STRING,
@@ -99,17 +100,21 @@ def read_table(
     name: str,
     with_position: bool = False,
 ) -> DataFrame:
-    """Read one source table with its declared schema.
+    """Read one source table with its declared types.
+
+    Columns of the files beyond the declared ones follow with their own types.
 
     With ``with_position`` the frame gains ``_pos``: the row's 0-based
     position in the table, in file order. It comes from the Parquet row
     index of each file plus the row counts of the files before it (files in
     path order), so no global sort or single-task window is needed.
     """
-    reader = spark.read
+    path = table_path(tables_dir, name)
+    df = spark.read.parquet(path)
     if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(tables_dir, name))
+        declared = StructType.fromDDL(SCHEMAS[name])
+        known = {f.name.lower() for f in declared}
+        df = spark.read.schema(StructType([*declared, *(f for f in df.schema if f.name.lower() not in known)])).parquet(path)
     if not with_position:
         return df
     return with_file_position(df)

@@ -38,3 +38,11 @@ def test_quotas_are_exact_and_within_one():
     quotas = stratified_quotas(counts, Fraction("0.2"))
     assert sum(quotas.values()) == 113
     assert all(abs(q - Fraction("0.2") * counts[g]) < 1 for g, q in quotas.items())
+
+
+def test_undeclared_application_columns_are_kept(spark, sf0001, tmp_path):
+    for name in ("application_train", "application_test"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").selectExpr("*", "SK_ID_CURR % 3 AS FLAG_DOCUMENT_21").write.parquet(
+            str(tmp_path / f"{name}.parquet"))
+    table = cf.applications_union(spark, str(tmp_path))
+    assert table.filter("FLAG_DOCUMENT_21 = SK_ID_CURR % 3").count() == table.count()
