@@ -90,8 +90,9 @@ def register(spark: SparkSession, tables_dir: str, trained: TrainedModel) -> str
 
 def latest_version(spark: SparkSession, tables_dir: str) -> str | None:
     root = registry_root(spark, tables_dir)
-    versions = [v for v in list_dir(spark, root) if v.startswith("v") and path_exists(spark, f"{root}/{v}/_registered")]
-    return f"{root}/{versions[-1]}" if versions else None
+    versions = [v for v in list_dir(spark, root)
+                if v[:1] == "v" and v[1:].isdigit() and path_exists(spark, f"{root}/{v}/_registered")]
+    return f"{root}/{max(versions, key=lambda v: int(v[1:]))}" if versions else None
 
 
 def trained_model(spark: SparkSession, tables_dir: str) -> TrainedModel:
