@@ -105,6 +105,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def remove_fresh_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the same run made under :func:`fresh_output_dir`, once nothing reads it any more."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on any Hadoop-compatible storage."""
     fs, jpath = _fs(spark, path)
