@@ -126,19 +126,3 @@ def kolmogorov_p_udf(z: pd.Series) -> pd.Series:
 @pandas_udf(DoubleType())
 def chi_square_p_udf(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     return _vectorise(chi_square_p, statistic, dof)
-
-
-def quantile_ks(q_ref, q_cur) -> float:
-    """Largest gap between two CDFs known through sorted quantile grids."""
-    a, b = np.sort(np.asarray(q_ref, dtype=float)), np.sort(np.asarray(q_cur, dtype=float))
-    xs = np.concatenate([a, b])
-    fa = np.searchsorted(a, xs, side="right") / len(a)
-    fb = np.searchsorted(b, xs, side="right") / len(b)
-    return float(np.max(np.abs(fa - fb)))
-
-
-@pandas_udf(DoubleType())
-def quantile_ks_udf(q_ref: pd.Series, q_cur: pd.Series) -> pd.Series:
-    out = [quantile_ks(a, b) if a is not None and b is not None and len(a) and len(b) else float("nan")
-           for a, b in zip(q_ref, q_cur)]
-    return pd.Series(out, dtype="float64")

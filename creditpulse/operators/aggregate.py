@@ -85,25 +85,16 @@ def _name(prefix: str | None, rest: str) -> str:
     return f"{prefix}_{rest}" if prefix else rest
 
 
-def distinct_values(df: DataFrame, columns: list[str], max_levels: int = 10_000) -> dict[str, list[str]]:
+def distinct_values(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     """Observed non-null values of several string columns in one pass.
 
-    The vocabulary decides output column names, so it has to reach the
-    driver; it is deduplicated in a distributed ``distinct`` first and the
-    size is checked so that an id-like column cannot flood the driver.
+    The values become output column names, so they have to reach the driver; they
+    are deduplicated on the cluster first.
     """
     if not columns:
         return {}
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), col(c).cast("string").alias("v")) for c in columns])
-    levels = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
-    # One bounded job: at most one row past the limit ever reaches the driver.
-    cap = max_levels * len(columns)
-    rows = levels.limit(cap + 1).collect()
     out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
+    for r in df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct().collect():
         out[r["c"]].append(r["v"])
-    too_many = {c: len(v) for c, v in out.items() if len(v) > max_levels}
-    if too_many or len(rows) > cap:
-        raise ValueError(f"too many categories to encode: {too_many or 'over ' + str(cap)} "
-                         f"(max_levels={max_levels})")
     return {c: sorted(v) for c, v in out.items()}

@@ -21,14 +21,14 @@ discrete features), small ones use statistical tests.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditpulse.functions.columns import col
-from creditpulse.functions.stats import (chi_square_p_udf, kolmogorov_p_udf, normal_two_sided_p_udf,
-                                        quantile_ks_udf)
+from creditpulse.functions.stats import chi_square_p_udf, kolmogorov_p_udf, normal_two_sided_p_udf
 from creditpulse.operators.ordered import running_totals
 from creditpulse.session import materialize
 
@@ -58,6 +58,11 @@ DEFAULT_THRESHOLDS = DriftThresholds()
 
 # --------------------------------------------------------------------------- inputs
 
+def column_kinds(df: DataFrame) -> dict[str, str]:
+    """Each column's kind: strings are categorical, all others numeric."""
+    return {f.name: CATEGORICAL if f.dataType.simpleString() == "string" else NUMERIC for f in df.schema}
+
+
 def values_long(df: DataFrame, columns: list[str], side: int,
                 kinds: dict[str, str] | None = None) -> DataFrame:
     """Unpivot wide columns into ``(feature, kind, num, txt, side)`` rows.
@@ -97,11 +102,18 @@ def value_counts(long: DataFrame) -> DataFrame:
                  F.count_if(F.col("side") == CURRENT).alias("n_cur")))
 
 
-def feature_totals(counts: DataFrame) -> DataFrame:
-    """Per feature: value counts on each side and distinct values over both."""
-    return (counts.groupBy("feature", "kind")
-            .agg(F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur"),
-                 F.count(F.lit(1)).alias("distinct")))
+def feature_totals(counts: DataFrame, kinds: dict[str, str] | None = None) -> DataFrame:
+    """Per feature: value counts on each side and distinct values over both.
+
+    With ``kinds`` (feature to kind) those features have a row even without any value.
+    """
+    totals = (counts.groupBy("feature", "kind")
+              .agg(F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur"),
+                   F.count(F.lit(1)).alias("distinct")))
+    if kinds is None:
+        return totals
+    listed = counts.sparkSession.createDataFrame(list(kinds.items()), "feature string, kind string")
+    return listed.join(totals.drop("kind"), "feature", "left").fillna(0, ["n_ref", "n_cur", "distinct"])
 
 
 # --------------------------------------------------------------------------- tests
@@ -240,10 +252,11 @@ def run_test(name: str, counts: DataFrame, totals: DataFrame, cdf: DataFrame | N
     raise ValueError(name)
 
 
-def single_test(long: DataFrame, name: str, th: DriftThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """One test over every feature of a long value table, with its verdict."""
+def single_test(long: DataFrame, name: str, th: DriftThresholds = DEFAULT_THRESHOLDS,
+                kinds: dict[str, str] | None = None) -> DataFrame:
+    """One test over every feature of a long value table, with its verdict (null without values)."""
     counts = materialize(value_counts(long))
-    totals = feature_totals(counts)
+    totals = feature_totals(counts, kinds)
     scored = run_test(name, counts, totals)
     threshold = F.lit(th.of(name))
     return (totals.join(scored, "feature", "left")
@@ -251,17 +264,24 @@ def single_test(long: DataFrame, name: str, th: DriftThresholds = DEFAULT_THRESH
                     drifted(F.lit(name), F.col("score"), threshold).alias("drifted")))
 
 
-def drift_report(long: DataFrame, th: DriftThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def drift_report(long: DataFrame, th: DriftThresholds = DEFAULT_THRESHOLDS,
+                 kinds: dict[str, str] | None = None) -> DataFrame:
     """Per feature: ``kind, test, score, threshold, drifted`` plus sizes.
 
     The counts are checkpointed once; each test reads them and only the
-    features assigned to it keep its score.
+    features assigned to it keep its score. Features named in ``kinds`` have a
+    row even without any value; their score is null.
     """
-    counts = materialize(value_counts(long))
-    totals = materialize(feature_totals(counts).withColumn("test", choose_test(th)))
+    return _report(materialize(value_counts(long)), th, kinds)
+
+
+def _report(counts: DataFrame, th: DriftThresholds, kinds: dict[str, str] | None,
+            distance: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The report from value counts; ``distance`` replaces the Wasserstein distance of single values."""
+    totals = materialize(feature_totals(counts, kinds).withColumn("test", choose_test(th)))
     chosen = {r["test"] for r in totals.select("test").distinct().collect()}
     cdf = None
-    if chosen & {"wasserstein", "ks"}:
+    if "ks" in chosen or ("wasserstein" in chosen and distance is None):
         numeric = counts.join(totals.where(F.col("test").isin("wasserstein", "ks")).select("feature"), "feature")
         cdf = cumulative_shares(numeric, totals)
     parts = []
@@ -270,8 +290,15 @@ def drift_report(long: DataFrame, th: DriftThresholds = DEFAULT_THRESHOLDS) -> D
             continue
         features = totals.where(F.col("test") == name).select("feature")
         sub_counts = counts.join(features, "feature")
-        scored = run_test(name, sub_counts, totals, cdf)
+        if name == "wasserstein" and distance is not None:
+            scored = distance(sub_counts, totals)
+        else:
+            scored = run_test(name, sub_counts, totals, cdf)
         parts.append(scored.join(features, "feature"))
+    if not parts:
+        return totals.select("feature", "kind", "test", "n_ref", "n_cur", *[
+            F.lit(None).cast(t).alias(c) for c, t in [("statistic", "double"), ("score", "double"),
+                                                      ("threshold", "double"), ("drifted", "boolean")]])
     scores = parts[0]
     for p in parts[1:]:
         scores = scores.unionByName(p)
@@ -310,57 +337,64 @@ def histograms(long: DataFrame, bins: int = 10) -> DataFrame:
                     F.coalesce("n_cur", F.lit(0)).cast("long").alias("n_cur")))
 
 
-# --------------------------------------------------------------------------- sketch-based report
-
-def _grid(points: int) -> list[float]:
-    return [(k + 0.5) / points for k in range(points)]
-
+# --------------------------------------------------------------------------- report from buckets
 
-def approx_drift_report(long: DataFrame, th: DriftThresholds = DEFAULT_THRESHOLDS, points: int = 10_000,
-                        accuracy: int = 20_000, low_cardinality: int = 20) -> DataFrame:
-    """Drift report from mergeable summaries instead of sorted value counts.
+def value_buckets(long: DataFrame, resolution: int) -> DataFrame:
+    """Value counts of buckets that are ``1 / resolution`` of their values wide; texts and 0 have their own.
 
-    One aggregation per feature builds HyperLogLog distinct counts, the
-    reference deviation and Greenwald-Khanna quantile sketches of both
-    sides. Features with few distinct values (and all categories) are
-    reported exactly from their value counts, which are small; the others
-    get Wasserstein (mean gap between the two quantile functions on a
-    ``points`` grid) or KS (largest CDF gap over the sketched quantiles), with
-    an error of about ``1 / points`` plus the sketch's rank error.
+    ``num`` and ``top`` are the least and greatest value. Sums and variances are kept
+    with the counts, so areas between distributions don't depend on the width.
     """
-    value = F.coalesce(F.col("txt"), F.col("num").cast("string"))
-    grid = _grid(points)
-    ref_num = F.when(F.col("side") == REFERENCE, F.col("num"))
-    cur_num = F.when(F.col("side") == CURRENT, F.col("num"))
-    sketches = materialize(long.groupBy("feature", "kind")
-                .agg(F.count_if(F.col("side") == REFERENCE).alias("n_ref"),
-                     F.count_if(F.col("side") == CURRENT).alias("n_cur"),
-                     F.approx_count_distinct(value, 0.01).alias("distinct_approx"),
-                     F.stddev_pop(ref_num).alias("std"),
-                     F.percentile_approx(ref_num, grid, accuracy).alias("q_ref"),
-                     F.percentile_approx(cur_num, grid, accuracy).alias("q_cur")))
-    is_low = (F.col("kind") == CATEGORICAL) | (F.col("distinct_approx") <= low_cardinality)
-    low = [r["feature"] for r in sketches.where(is_low).select("feature").collect()]
-
-    parts = []
-    if low:
-        exact = drift_report(long.where(F.col("feature").isin(low)), th)
-        parts.append(exact.select("feature", "kind", "test", "score", "threshold", "drifted"))
-
-    high = sketches.where(~is_low)
-    test = F.when(F.col("n_ref") > th.large_sample, F.lit("wasserstein")).otherwise(F.lit("ks"))
-    gaps = F.zip_with("q_ref", "q_cur", lambda a, b: F.abs(a - b))
-    w = F.aggregate(gaps, F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(points))
-    w_score = w / F.greatest(F.coalesce(F.col("std"), F.lit(0.0)), F.lit(0.001))
-    n, m = F.col("n_ref").cast("double"), F.col("n_cur").cast("double")
-    d = quantile_ks_udf(F.col("q_ref"), F.col("q_cur"))
-    ks_score = kolmogorov_p_udf(d * F.sqrt(n * m / (n + m)))
-    scored = high.withColumn("test", test).withColumn(
-        "score", F.when(F.col("test") == "wasserstein", w_score).otherwise(ks_score))
-    threshold = threshold_of(F.col("test"), th)
-    parts.append(scored.select("feature", "kind", "test", "score", threshold.alias("threshold"),
-                               drifted(F.col("test"), F.col("score"), threshold).alias("drifted")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ref, cur = F.col("side") == REFERENCE, F.col("side") == CURRENT
+    return (long.groupBy("feature", "kind", "txt", F.signum("num").alias("sign"),
+                         F.floor(F.log(F.abs("num")) * resolution).alias("bucket"))
+            .agg(F.count_if(ref).alias("n_ref"), F.count_if(cur).alias("n_cur"),
+                 F.min("num").alias("num"), F.max("num").alias("top"),
+                 F.coalesce(F.sum(F.when(ref, F.col("num"))), F.lit(0.0)).alias("sum_ref"),
+                 F.coalesce(F.sum(F.when(cur, F.col("num"))), F.lit(0.0)).alias("sum_cur"),
+                 F.coalesce(F.var_pop(F.when(ref, F.col("num"))), F.lit(0.0)).alias("var_ref"))
+            .drop("sign", "bucket"))
+
+
+def bucket_wasserstein(buckets: DataFrame, totals: DataFrame) -> DataFrame:
+    """Normed Wasserstein distance from buckets.
+
+    The signed area between both cumulative distributions is exact from each bucket to
+    the next. The distance is too small only by what cancels where they cross in a bucket.
+    """
+    t = totals.select("feature", F.col("n_ref").alias("tot_ref"), F.col("n_cur").alias("tot_cur"))
+    scanned = running_totals(buckets.select("feature", "num", "top", "n_ref", "n_cur", "sum_ref", "sum_cur"),
+                             ["feature"], ["num"], ["n_ref", "n_cur"], next_of="num")
+    end = F.coalesce("next_num", "top")
+
+    def area(side: str) -> F.Column:
+        before = (F.col(f"cum_n_{side}") - F.col(f"n_{side}")) * (end - F.col("num"))
+        return F.try_divide(before + F.col(f"n_{side}") * end - F.col(f"sum_{side}"), F.col(f"tot_{side}"))
+
+    w = scanned.join(t, "feature").groupBy("feature").agg(F.sum(F.abs(area("ref") - area("cur"))).alias("w"))
+    means = buckets.groupBy("feature").agg(F.try_divide(F.sum("sum_ref"), F.sum("n_ref")).alias("mean"))
+    off = F.when(F.col("n_ref") > 0, F.col("sum_ref") / F.col("n_ref") - F.col("mean")).otherwise(0.0)
+    std = buckets.join(means, "feature").groupBy("feature").agg(
+        F.sqrt(F.try_divide(F.sum(F.col("n_ref") * (F.col("var_ref") + off ** 2)), F.sum("n_ref"))).alias("std"))
+    return w.join(std, "feature").select(
+        "feature", (F.col("w") / F.greatest(F.coalesce("std", F.lit(0.0)), F.lit(0.001))).alias("score"),
+        F.lit(None).cast("double").alias("statistic"))
+
+
+def approx_drift_report(long: DataFrame, th: DriftThresholds = DEFAULT_THRESHOLDS, resolution: int = 4096,
+                        kinds: dict[str, str] | None = None) -> DataFrame:
+    """Drift report from one aggregation into narrow buckets instead of a count of every value.
+
+    Categories and features of few values have a bucket for each value, so their scores
+    are exact. Features whose few buckets hold several values each are so concentrated
+    that buckets can't tell how many values they have; these are counted by value.
+    """
+    buckets = materialize(value_buckets(long, resolution))
+    dense = [r["feature"] for r in buckets.groupBy("feature").agg(
+        F.count("*").alias("n"), F.bool_or(F.col("num") < F.col("top")).alias("several"))
+        .filter(F.col("several") & (F.col("n") <= th.max_discrete)).select("feature").collect()]
+    if not dense:
+        return _report(buckets, th, kinds, bucket_wasserstein)
+    others = {f: k for f, k in kinds.items() if f not in dense} if kinds else None
+    rest = _report(buckets.filter(~F.col("feature").isin(dense)), th, others or None, bucket_wasserstein)
+    return rest.unionByName(drift_report(long.filter(F.col("feature").isin(dense)), th))

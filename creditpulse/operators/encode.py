@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from creditpulse.functions.columns import col
 from creditpulse.operators.aggregate import distinct_values
+from creditpulse.operators.ordered import rank_within
+from creditpulse.session import materialize
 
 NAN_LEVEL = "nan"
 
@@ -32,24 +34,36 @@ def numeric_columns(df: DataFrame, exclude: set[str] | None = None) -> list[str]
             and f.name not in exclude]
 
 
-def first_appearance_codes(df: DataFrame, columns: list[str], order: Column,
-                           max_levels: int = 10_000) -> dict[str, dict[str, int]]:
+def _first_rows(df: DataFrame, columns: list[str], order: Column) -> DataFrame:
+    """``c, v, o``: the first position in ``order`` of every value of every column."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("c"), col(c).cast("string").alias("v"),
+                               order.alias("o")) for c in columns])
+    return (df.select(F.inline(pairs)).where(F.col("v").isNotNull())
+            .groupBy("c", "v").agg(F.min("o").alias("o")))
+
+
+def factorize(df: DataFrame, columns: list[str], order: Column, missing: int = -1) -> DataFrame:
+    """``df`` with each column's values coded 0, 1, 2... by their first row in ``order``; null gives ``missing``.
+
+    The codes stay on the cluster and are joined, so a column can have any number of values.
+    """
+    codes = materialize(rank_within(_first_rows(df, columns, order), ["c"], ["o"], "code"))
+    for column in columns:
+        levels = codes.where(F.col("c") == column).select(F.col("v").alias("_level"), F.col("code").alias("_code"))
+        df = (df.join(levels, col(column).cast("string") == F.col("_level"), "left")
+              .withColumn(column, F.coalesce(F.col("_code"), F.lit(missing)).cast("int")).drop("_level", "_code"))
+    return df
+
+
+def first_appearance_codes(df: DataFrame, columns: list[str], order: Column) -> dict[str, dict[str, int]]:
     """Code each column's values 0, 1, 2... by their first row in ``order``.
 
-    One pass: unpivot to (column, value, order) and keep ``min(order)`` per
-    value; the per-value minima are the only data that reach the driver.
+    For encodings whose values become column names; :func:`factorize` codes columns
+    without taking their values to the driver.
     """
     if not columns:
         return {}
-    pairs = F.array(*[F.struct(F.lit(c).alias("c"), col(c).cast("string").alias("v"),
-                               order.alias("o")) for c in columns])
-    firsts = (df.select(F.inline(pairs)).where(F.col("v").isNotNull())
-              .groupBy("c", "v").agg(F.min("o").alias("o")))
-    # One bounded job: at most one row past the limit ever reaches the driver.
-    cap = max_levels * len(columns)
-    rows = firsts.limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise ValueError(f"too many categories to encode (max_levels={max_levels})")
+    rows = _first_rows(df, columns, order).collect()
     codes: dict[str, dict[str, int]] = {c: {} for c in columns}
     for c in columns:
         ranked = sorted((r for r in rows if r["c"] == c), key=lambda r: r["o"])
@@ -96,8 +110,8 @@ class OneHotVocabulary:
         self.vocab = vocab
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: list[str], max_levels: int = 10_000) -> OneHotVocabulary:
-        seen = distinct_values(df, columns, max_levels)
+    def fit(cls, df: DataFrame, columns: list[str]) -> OneHotVocabulary:
+        seen = distinct_values(df, columns)
         has_null = df.select(*[F.max(col(c).isNull().cast("int")).alias(f"n{i}")
                                for i, c in enumerate(columns)]).first()
         vocab = {}

@@ -36,9 +36,14 @@ def application_values(spark: SparkSession, tables_dir: str, columns: list[str])
             .unionByName(drift.values_long(test, columns, drift.CURRENT)))
 
 
+def _kinds(spark: SparkSession, tables_dir: str, columns: list[str]) -> dict[str, str]:
+    return drift.column_kinds(read_table(spark, tables_dir, "application_train").select(*columns))
+
+
 def _single(spark: SparkSession, tables_dir: str, columns: list[str], test: str,
             with_statistic: bool) -> DataFrame:
-    out = drift.single_test(application_values(spark, tables_dir, columns), test)
+    out = drift.single_test(application_values(spark, tables_dir, columns), test,
+                            kinds=_kinds(spark, tables_dir, columns))
     cols = ["feature", "n_ref", "n_cur"] + (["statistic"] if with_statistic else []) + ["score", "drifted"]
     return out.select(*cols)
 
@@ -75,7 +80,8 @@ def drift_histograms(spark: SparkSession, tables_dir: str, bins: int = 10) -> Da
 
 def column_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test chosen per column, with score, threshold and verdict."""
-    report = drift.drift_report(application_values(spark, tables_dir, REPORT_COLUMNS))
+    report = drift.drift_report(application_values(spark, tables_dir, REPORT_COLUMNS),
+                                kinds=_kinds(spark, tables_dir, REPORT_COLUMNS))
     return report.select("feature", "kind", "test", "score", "threshold", "drifted")
 
 
@@ -85,5 +91,7 @@ def dataset_drift_summary(spark: SparkSession, tables_dir: str, share: float = 0
 
 
 def approx_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The column report from compact summaries (sketches), one aggregation pass."""
-    return drift.approx_drift_report(application_values(spark, tables_dir, REPORT_COLUMNS))
+    """The column report from compact summaries (narrow buckets), one aggregation pass."""
+    report = drift.approx_drift_report(application_values(spark, tables_dir, REPORT_COLUMNS),
+                                       kinds=_kinds(spark, tables_dir, REPORT_COLUMNS))
+    return report.select("feature", "kind", "test", "score", "threshold", "drifted")

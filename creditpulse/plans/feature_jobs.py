@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from creditpulse.functions.columns import col
 from creditpulse.operators import clean, impute, knn, profile
 from creditpulse.operators.aggregate import distinct_values
-from creditpulse.operators.encode import OneHotVocabulary, code_column, dummy_expressions, first_appearance_codes
+from creditpulse.operators.encode import OneHotVocabulary, dummy_expressions, factorize
 from creditpulse.operators.features import FeatureFrame, to_long
 from creditpulse.operators.preprocess import fit_means, fit_modes, fit_scaler, scale_expression
 from creditpulse.plans import credit_features as cf
@@ -48,8 +48,7 @@ def exclude_unknown_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
 def factorize_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gender and ownership flags coded by first appearance, null as -1."""
     kept = cf.exclude_unknown_gender(cf.applications_union(spark, tables_dir))
-    codes = first_appearance_codes(kept, cf.FLAG_COLUMNS, cf.union_order())
-    return kept.select(KEY, *[code_column(c, codes[c]).cast("int").alias(c) for c in cf.FLAG_COLUMNS])
+    return factorize(kept, cf.FLAG_COLUMNS, cf.union_order()).select(KEY, *cf.FLAG_COLUMNS)
 
 
 def days_sentinel_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from creditpulse.operators.features import FeatureFrame, to_long
 from creditpulse.operators.preprocess import FeatureStandardizer
 from creditpulse.plans import credit_features as cf
 from creditpulse.plans.requests import served_fields
-from creditpulse.session import checkpoint_dir, materialize
+from creditpulse.session import checkpoint_dir, materialize, tables_state
 from creditpulse.sources.tables import read_table
 
 KEY, TARGET = cf.KEY, cf.LABEL
@@ -33,7 +33,7 @@ _FEATURE_CACHE: dict[tuple, FeatureFrame] = {}
 def feature_table(spark: SparkSession, tables_dir: str, limit: int | None = None) -> FeatureFrame:
     """The wide credit feature table, checkpointed once per session."""
     checkpoint_dir(spark)
-    key = (spark.sparkContext.applicationId, tables_dir, limit)
+    key = (spark.sparkContext.applicationId, tables_state(spark, tables_dir), limit)
     if key not in _FEATURE_CACHE:
         frame = cf.credit_feature_table(spark, tables_dir, limit)
         frame.df = materialize(frame.df)
@@ -104,7 +104,7 @@ _PREPARED_CACHE: dict[tuple, tuple] = {}
 
 def prepared(spark: SparkSession, tables_dir: str, seed: int = HOLDOUT_SEED):
     """Standardiser fitted on 'train' rows plus train and test vectors (once per session)."""
-    key = (spark.sparkContext.applicationId, tables_dir, seed)
+    key = (spark.sparkContext.applicationId, tables_state(spark, tables_dir), seed)
     if key not in _PREPARED_CACHE:
         data = model_data(spark, tables_dir, seed)
         is_train = F.col("split") == "train"

@@ -25,7 +25,7 @@ from creditpulse.operators.models import BalancedForestModel, BalancedForestPara
 from creditpulse.operators.preprocess import FeatureStandardizer
 from creditpulse.plans import model_data as md
 from creditpulse.sources.files import write_csv_report
-from creditpulse.session import list_dir, materialize, next_numbered_dir, output_dir, path_exists
+from creditpulse.session import list_dir, materialize, next_numbered_dir, output_dir, path_exists, tables_state
 
 KEY, TARGET = md.KEY, md.TARGET
 FN_COST, FP_COST = 10.0, 1.0
@@ -112,9 +112,9 @@ def _holdout_output(trained: TrainedModel, test: DataFrame) -> DataFrame:
 
 
 def _fit_and_predict(spark: SparkSession, tables_dir: str, kind: str, fit, name: str) -> DataFrame:
-    _, standardizer, train, test = md.prepared(spark, tables_dir)
+    data, standardizer, train, test = md.prepared(spark, tables_dir)
     model = fit(train)
-    trained = TrainedModel(kind, model, standardizer, md.model_data(spark, tables_dir).fields)
+    trained = TrainedModel(kind, model, standardizer, data.fields)
     trained.save(spark, output_dir(spark, name, "model"), overwrite=True)
     return _holdout_output(trained, test)
 
@@ -229,7 +229,7 @@ def searched_trials(spark: SparkSession, tables_dir: str, train: DataFrame, n_it
     The search is deterministic in (tables, n_iter, k, scorer, seed), so the
     tuning job and the training run share one result.
     """
-    key = (spark.sparkContext.applicationId, tables_dir, n_iter, k, scorer, seed)
+    key = (spark.sparkContext.applicationId, tables_state(spark, tables_dir), n_iter, k, scorer, seed)
     if key not in _SEARCH_CACHE:
         candidates = draw_candidates(BALANCED_FOREST_SPACE, n_iter, seed)
         _SEARCH_CACHE[key] = materialize(random_search(train, candidates, k, scorer, seed))
@@ -239,11 +239,11 @@ def searched_trials(spark: SparkSession, tables_dir: str, train: DataFrame, n_it
 def random_search_cv(spark: SparkSession, tables_dir: str, n_iter: int = 50, k: int = 5,
                      scorer: str = "business_cost", seed: int = 42) -> DataFrame:
     """Trial table of a random search of the balanced forest; the best is refitted and saved."""
-    _, standardizer, train, _ = md.prepared(spark, tables_dir)
+    data, standardizer, train, _ = md.prepared(spark, tables_dir)
     table = searched_trials(spark, tables_dir, train, n_iter, k, scorer, seed)
     best = json.loads(table.where("best").first()["params"])
     model = models.fit_balanced_forest(train, BalancedForestParams(seed=seed, **best))
-    TrainedModel("balanced_forest", model, standardizer, md.model_data(spark, tables_dir).fields).save(
+    TrainedModel("balanced_forest", model, standardizer, data.fields).save(
         spark, output_dir(spark, "random_search_cv", "best_model"), overwrite=True)
     return table
 

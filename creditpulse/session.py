@@ -131,6 +131,14 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath))
 
 
+def tables_state(spark: SparkSession, tables_dir: str) -> tuple:
+    """The folder with each table's files, bytes and time of change: another value once a table has changed."""
+    fs, root = _fs(spark, tables_dir)
+    entries = [(st.getPath(), st.getModificationTime()) for st in fs.listStatus(root)]
+    sizes = [(str(path.getName()), changed, fs.getContentSummary(path)) for path, changed in entries]
+    return tables_dir, tuple(sorted((name, changed, s.getFileCount(), s.getLength()) for name, changed, s in sizes))
+
+
 def next_numbered_dir(spark: SparkSession, root: str, prefix: str = "run_") -> tuple[int, str]:
     """The next free ``<prefix>NNNN`` folder under ``root``; earlier ones are kept."""
     taken = [name[len(prefix):] for name in list_dir(spark, root) if name.startswith(prefix)]

@@ -95,3 +95,31 @@ def test_chi_square_of_billions_of_rows(spark):
     totals = spark.createDataFrame([("x", 5 * 10**9, 5 * 10**9, 2)],
                                    "feature string, n_ref long, n_cur long, distinct long")
     assert drift.chi_square(counts, totals).first()["score"] == 1.0
+
+
+@pytest.mark.parametrize("extreme", [[], [117_000_000.0]])
+def test_bucket_report_is_close_to_the_exact_one(spark, extreme):
+    rng = np.random.default_rng(8)
+    ref = np.round(rng.lognormal(12, 0.5, 60_000), 1).tolist() + extreme
+    cur = np.round(rng.lognormal(12.03, 0.5, 20_000), 1).tolist()
+    rows = [("income", v, 0) for v in ref] + [("income", v, 1) for v in cur]
+    rows += [("few", float(i % 3), i % 2) for i in range(6000)] + [("dense", 1e9 + i % 40, i % 2) for i in range(6000)]
+    table = spark.createDataFrame(rows, "feature string, value double, side int")
+    long = (drift.long_values(table.where("side = 0"), drift.REFERENCE)
+            .unionByName(drift.long_values(table.where("side = 1"), drift.CURRENT)))
+    exact = {r["feature"]: r for r in drift.drift_report(long).collect()}
+    near = {r["feature"]: r for r in drift.approx_drift_report(long).collect()}
+    assert exact.keys() == near.keys() == {"income", "few", "dense"}
+    for feature, row in exact.items():
+        assert near[feature]["test"] == row["test"] and near[feature]["drifted"] == row["drifted"]
+        assert near[feature]["score"] == pytest.approx(row["score"], abs=0.001)
+
+
+def test_columns_without_values_keep_their_row(spark):
+    kinds = {"x": drift.NUMERIC, "empty": drift.NUMERIC, "none": drift.CATEGORICAL}
+    long = _long(spark, range(20), range(20))
+    for report in (drift.drift_report, drift.approx_drift_report):
+        rows = {r["feature"]: r for r in report(long, kinds=kinds).collect()}
+        assert rows.keys() == kinds.keys() and rows["x"]["score"] == 1.0
+        assert rows["empty"]["score"] is None and rows["none"]["kind"] == drift.CATEGORICAL
+    assert drift.single_test(long, "ks", kinds=kinds).count() == 3

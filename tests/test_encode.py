@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from creditpulse.operators.aggregate import distinct_values
 from creditpulse.operators.clean import downcast_plan
 from creditpulse.operators.encode import (OneHotVocabulary, code_column, dummy_expressions,
-                                          first_appearance_codes)
+                                          factorize, first_appearance_codes)
 
 
 def test_one_hot_with_missing_indicator(spark):
@@ -46,3 +46,9 @@ def test_downcast_uses_strict_bounds(spark):
     df = spark.createDataFrame([(1, 1.0, 126, 127), (4, 4.0, -5, 0)], "a bigint, b double, c bigint, d bigint")
     plan = {r["column"]: r["type_out"] for r in downcast_plan(df).collect()}
     assert plan == {"a": "tinyint", "b": "float", "c": "tinyint", "d": "smallint"}
+
+
+def test_factorize_takes_any_number_of_values(spark):
+    df = spark.range(25_000).select("id", F.when(F.col("id") != 7, (24_999 - F.col("id")).cast("string")).alias("g"))
+    rows = factorize(df, ["g"], F.col("id")).collect()
+    assert {r["id"]: r["g"] for r in rows} == {i: -1 if i == 7 else i - (i > 7) for i in range(25_000)}
