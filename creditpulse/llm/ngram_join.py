@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditpulse.session import fresh_output_dir, materialize
+from creditpulse.session import fresh_output_dir, materialize, remove_fresh_dir
 
 WORDS = 5
 #: Similar means 5 * |intersection| >= 4 * |union|, that is a Jaccard similarity of at least 0.8.
@@ -156,12 +156,17 @@ def _pairs(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([pairs.assign(crowd=pd.NA), crowded]).astype({"a": "int64", "b": "int64", "crowd": "Int64"})
 
 
-def parity(found: np.ndarray) -> np.ndarray:
-    """512 bits, each the parity of the n-grams that hash to it. Two sets differ in at least as many n-grams as bits."""
-    counts = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=512)
+def parity(found: np.ndarray, n_bits: int = 512) -> np.ndarray:
+    """Bits, each the parity of the n-grams that hash to it. Two sets differ in at least as many n-grams as bits."""
+    counts = np.bincount((found & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
+def long_parity(found: np.ndarray) -> np.ndarray:
+    """Parity bits in a number that grows with the set, four to eight for each n-gram."""
+    return parity(found, max(512, 4 * 2**len(found).bit_length()))
+
+
 def _may_link() -> Column:
     """Whether two sets, the other's columns ending in 2, can be similar by their sizes and parity bits."""
     apart = reduce(add, [F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits2")[i])) for i in range(8)])
@@ -169,16 +174,38 @@ def _may_link() -> Column:
     return (5 * F.least(*sizes) >= 4 * F.greatest(*sizes)) & (9 * apart <= sizes[0] + sizes[1])
 
 
+def _bits_apart(left: Column, right: Column) -> Column:
+    """Number of differing bits of two long parities; the longer one is folded to the other's length."""
+    length = F.least(F.size(left), F.size(right))
+
+    def folded(bits: Column) -> Column:
+        halves = F.slice(bits, F.lit(1), length), F.slice(bits, length + 1, length)
+        return F.when(F.size(bits) > length, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(bits)
+
+    differing = F.zip_with(folded(left), folded(right), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differing, F.lit(0), add)
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Pairs with a column of both their sets, as ``left`` and ``right``. Sets without a pair are not moved."""
+    pairs = materialize(pairs)
+    paired = _few(materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()))
+    values = sets.select("id", column).join(paired, "id", "left_semi")
+    return (pairs.join(values.select(F.col("id").alias("a"), F.col(column).alias("left")), "a")
+            .join(values.select(F.col("id").alias("b"), F.col(column).alias("right")), "b"))
+
+
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b: document ids) whose sets are similar enough, checked exactly. ``sets``: id, size, bits, shingles.
+    """The pairs (a, b: document ids) whose sets are similar enough, checked exactly.
 
-    Sizes and parity bits rule most others out before whole sets are fetched.
+    ``sets`` has id, size, bits, long_bits and shingles. Sizes and parity bits rule most
+    others out before whole sets are fetched: 512 bits first, then as many as the sets need.
     """
     possible = (pairs.join(sets.select(F.col("id").alias("a"), "size", "bits"), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("size").alias("size2"), F.col("bits").alias("bits2")), "b")
-                .filter(_may_link()).select("a", "b"))
-    both = (materialize(possible).join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"))
+                .filter(_may_link()).select("a", "b", (F.col("size") + F.col("size2")).alias("total")))
+    possible = _with_both(possible, sets, "long_bits").filter(9 * _bits_apart(F.col("left"), F.col("right")) <= F.col("total"))
+    both = _with_both(possible.select("a", "b"), sets, "shingles")
     common = F.size(F.array_intersect("left", "right"))
     return both.filter(5 * common >= 4 * (F.size("left") + F.size("right") - common)).select("a", "b")
 
@@ -238,22 +265,16 @@ def _apart(found: DataFrame, labels: DataFrame, heads: DataFrame, sets: DataFram
     return pairs.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+def _signature_matches(spark: SparkSession, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Documents (doc_id, key and size of the set), sets (key, head, spare), and pairs of heads with a common signature.
 
-    Documents are linked when the sets of their lower-cased word 5-grams have a
-    Jaccard similarity of at least 0.8; a component is what links connect, named by
-    its smallest id. A text without words, or a null one, is linked with nothing.
-    Rows that repeat an id keep their own row; a null id is never linked.
+    The signatures are the largest table of the join, so they are removed as soon as they are matched.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     path = fresh_output_dir(spark, "shingle_signatures")
     texts.mapInPandas(_signed, "doc_id long, key long, size long, spare long, signatures array<long>").write.parquet(path)
     signed = spark.read.parquet(path)
     heads = materialize(signed.filter("size > 0").groupBy("key").agg(
         F.min("doc_id").alias("head"), F.max("spare").alias("spare")))
-
     rows = (signed.filter(F.col("signatures").isNotNull())
             .select(F.explode("signatures").alias("signature"), "key", F.col("size").cast("int"))
             .repartition("signature").sortWithinPartitions("signature", "key"))
@@ -261,23 +282,47 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     of = [heads.select(F.col("key").alias(c), F.col("head").alias(f"{c}_id")) for c in "ab"]
     found = materialize(found.distinct().join(of[0], "a").join(of[1], "b").select(
         F.col("a_id").alias("a"), F.col("b_id").alias("b"), "crowd").dropna(subset=["a", "b"]))
+    signed = materialize(signed.select("doc_id", "key", "size"))
+    remove_fresh_dir(spark, path)
+    return signed, heads, found
 
+
+def _write_sets(texts: DataFrame, found: DataFrame, path: str) -> None:
+    """Write the sets of all documents that a pair names: id, size, bits, long_bits, shingles."""
     wanted = _few(materialize(found.select(F.col("a").alias("doc_id")).union(found.select("b")).distinct()))
 
-    @F.pandas_udf("shingles array<long>, bits array<long>")
+    @F.pandas_udf("shingles array<long>, bits array<long>, long_bits array<long>")
     def shingle_sets(batch: pd.Series) -> pd.DataFrame:
-        found = [shingles(text) for text in batch]
-        return pd.DataFrame({"shingles": [s.view(np.int64) for s in found], "bits": [parity(s) for s in found]})
+        sets = [shingles(text) for text in batch]
+        return pd.DataFrame({"shingles": [s.view(np.int64) for s in sets], "bits": [parity(s) for s in sets],
+                             "long_bits": [long_parity(s) for s in sets]})
+
+    (texts.join(wanted, "doc_id").groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
+     .select("id", shingle_sets("text").alias("s")).select("id", "s.*", F.size("s.shingles").alias("size"))
+     .write.parquet(path))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
-    sets = materialize(texts.join(wanted, "doc_id").groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
-                       .select("id", shingle_sets("text").alias("s"))
-                       .select("id", "s.*", F.size("s.shingles").alias("size")))
+    Documents are linked when the sets of their lower-cased word 5-grams have a
+    Jaccard similarity of at least 0.8; a component is what links connect, named by
+    its smallest id. A text without words, or a null one, is linked with nothing.
+    Rows that repeat an id keep their own row; a null id is never linked.
+    """
+    spark = docs.sparkSession
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    signed, heads, found = _signature_matches(spark, texts)
+    sets_path = fresh_output_dir(spark, "shingle_sets")
+    _write_sets(texts, found, sets_path)
+    sets = spark.read.parquet(sets_path)
     first = _with_hubs(found)
     links = materialize(linked(found.filter("crowd is null and a != b").select("a", "b").union(first).distinct(), sets))
     labels = components(links)
     more = materialize(linked(_apart(found, labels, heads, sets), sets))
     if not more.isEmpty():
         labels = components(links.union(more))
+    remove_fresh_dir(spark, sets_path)
     named = heads.join(labels, F.col("head") == F.col("id"), "left").select(
         "key", F.coalesce("component", "head").alias("component"))
     return signed.select("doc_id", "key", "size").join(named, "key", "left").select(

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from creditpulse.llm import ngram_join, spot_signatures
 
 
@@ -40,6 +43,19 @@ def test_join_equals_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == _groups(texts)
 
 
+def test_long_parity_never_exceeds_the_difference(spark):
+    draw = np.random.default_rng(2)
+    rows, apart = [], []
+    for size, other in [(3, 3), (120, 130), (1000, 1040), (4000, 4900), (9000, 9000)]:
+        numbers = draw.integers(0, 2**63, size + other // 10, dtype=np.uint64)
+        a, b = numbers[:size], numbers[len(numbers) - other:] if other <= len(numbers) else numbers
+        rows.append((len(rows), ngram_join.long_parity(a).tolist(), ngram_join.long_parity(b).tolist()))
+        apart.append(len(np.setxor1d(a, b)))
+    pairs = spark.createDataFrame(rows, "i int, a array<long>, b array<long>")
+    found = [r[0] for r in pairs.orderBy("i").select(ngram_join._bits_apart(F.col("a"), F.col("b"))).collect()]
+    assert all(0.6 * n <= bits <= n for bits, n in zip(found, apart, strict=True))
+
+
 def test_join_takes_odd_rows(docs, no_docs, texts):
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.near_duplicate_groups(docs).collect()}
     assert found.pop(None) == (1, None)
