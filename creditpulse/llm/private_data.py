@@ -4,7 +4,7 @@ Addresses and numbers are found by pattern. Around them may stand a word (a name
 an account, a nickname) that points to the same person wherever it occurs. The
 corpus tells which: for a protected value c with information IC(c) = log(N / df(c)),
 a term t discloses the share PMI(c; t) / IC(c) of it. Terms that disclose more than
-a threshold are generalised together with the value.
+a threshold are generalised like the value, in every text and place where they occur.
 """
 
 from __future__ import annotations
@@ -25,7 +25,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TERM = r"(?<=[^\p{L}\p{N}])\p{L}{3,}+(?=[^\p{L}\p{N}])"
+#: A word, name or number of any length; combining marks belong to their letters.
+WORD = r"[\p{L}\p{M}\p{N}]++"
+#: A whole one within a piece of text that may begin and end inside others.
+TERM = rf"(?<=[^\p{{L}}\p{{M}}\p{{N}}]){WORD}(?=[^\p{{L}}\p{{M}}\p{{N}}])"
 #: Characters on each side of a protected value in which a term counts as standing next to it.
 REACH = 80
 #: Share of a value's information that a term may disclose, and different surroundings in which it must do so.
@@ -34,8 +37,8 @@ SUPPORT = 3
 SPAN = "struct<start:int,end:int,kind:string,match:string>"
 
 
-def find_all(text: Column, pattern: str, kind: str) -> Column:
-    """All matches with their places in code points, leftmost first, not overlapping.
+def find_all(text: Column, pattern: str, kind: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """All matches, or the wanted ones, with their places in code points, leftmost first, not overlapping.
 
     Spark returns matches without places; the pieces between them, which ``split``
     returns, have the lengths that are missing.
@@ -48,9 +51,11 @@ def find_all(text: Column, pattern: str, kind: str) -> Column:
     def step(done: Column, pair: Column) -> Column:
         begin = done["at"] + pair["gap"]
         end = begin + F.length(pair["match"])
-        return F.struct(end.alias("at"), F.array_append(done["spans"], F.struct(
-            begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["match"].alias("match"))
-        ).alias("spans"))
+        spans = F.array_append(done["spans"], F.struct(
+            begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["match"].alias("match")))
+        if wanted is not None:
+            spans = F.when(wanted(pair["match"]), spans).otherwise(done["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     return F.aggregate(pairs, start, step, lambda done: done["spans"])
 
@@ -94,51 +99,64 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
-def _moved(at: Column) -> Callable[[Column], Column]:
-    """Terms found in a part of a padded text that begins at ``at``, with their places in the text."""
-    return lambda t: F.struct(F.lower(t["match"]).alias("term"), (t["start"] + at - 1).alias("start"),
-                              (t["end"] + at - 1).alias("end"))
+def _distinct_terms(matches: Column) -> Column:
+    return F.array_distinct(F.transform(F.array_distinct(matches), F.lower))
 
 
 def _surroundings(text: Column, span: Column) -> Column:
     """The characters before and after a span, with the terms in them."""
     padded = F.concat(F.lit(" "), text, F.lit(" "))
     before = F.greatest(span["start"] + 1 - REACH, F.lit(0))
-    sides = ((before, F.substring(padded, before + 1, span["start"] + 2 - before)),
-             (span["end"], F.substring(padded, span["end"] + 1, F.lit(REACH))))
-    terms = [F.transform(find_all(side, TERM, "term"), _moved(at)) for at, side in sides]
+    sides = (F.substring(padded, before + 1, span["start"] + 2 - before),
+             F.substring(padded, span["end"] + 1, F.lit(REACH)))
+    terms = F.concat(*(F.regexp_extract_all(side, F.lit(TERM), F.lit(0)) for side in sides))
     value = F.when(span["kind"] == "email", F.lower(span["match"])).otherwise(_digits(span["match"]))
     return F.struct(F.concat(span["kind"], F.lit(":"), value).alias("value"),
-                    F.xxhash64(*(side for _, side in sides)).alias("place"), F.concat(*terms).alias("terms"))
+                    F.xxhash64(*sides).alias("place"), _distinct_terms(terms).alias("terms"))
+
+
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written, so that Spark knows their size and broadcasts them only when they are few."""
+    path = fresh_output_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _words(texts: DataFrame) -> DataFrame:
+    """``row`` and ``term``: every distinct term of every text."""
+    return texts.select("row", F.explode(_distinct_terms(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("term"))
 
 
 def disclosing_terms(found: DataFrame, texts: DataFrame, disclosure: float, support: int) -> DataFrame | None:
-    """Pairs (value, term) whose term discloses at least the given share of the value; None if there are none.
+    """Distinct terms that disclose at least the given share of a value; None if there are none.
 
     Copies of a text give the same surroundings, which count once towards ``support``,
     so a group of copies does not turn the words around an address into names.
     """
     rows = found.select("row", F.explode("near").alias("near")).select("row", "near.value", "near.place", "near.terms")
-    pairs = (rows.select("row", "value", "place", F.explode("terms.term").alias("term"))
+    pairs = (rows.select("row", "value", "place", F.explode("terms").alias("term"))
              .groupBy("value", "term", "place", "row").agg(F.lit(1).alias("one"))
              .groupBy("value", "term").agg(F.countDistinct("place").alias("places"),
                                            F.countDistinct("row").alias("together"))
              .filter(F.col("places") >= support))
-    # Written, so that Spark knows the size and broadcasts the pairs only when they are few.
-    path = fresh_output_dir(found.sparkSession, "disclosing_terms")
-    pairs.write.parquet(path)
-    pairs = found.sparkSession.read.parquet(path)
+    pairs = _written(pairs, "terms_near_values")
     if pairs.isEmpty():
         return None
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower(F.concat(F.lit(" "), "text", F.lit(" "))), F.lit(TERM), F.lit(0)))).alias("term"))
-    terms = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
+    terms = _words(texts).join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
         F.count("*").alias("term_texts"))
     values = rows.groupBy("value").agg(F.countDistinct("row").alias("value_texts"))
     information = F.log2(F.lit(float(texts.count())) / F.col("value_texts"))
     pmi = information + F.log2(F.col("together") / F.greatest("term_texts", "together"))
-    return pairs.join(terms, "term").join(values, "value").filter(
-        (information > 0) & (pmi >= disclosure * information)).select("value", "term")
+    disclosing = _written(pairs.join(terms, "term").join(values, "value").filter(
+        (information > 0) & (pmi >= disclosure * information)).select("term").distinct(), "disclosing_terms")
+    return None if disclosing.isEmpty() else disclosing
+
+
+def term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``row`` and ``terms``, the spans of all the given terms, for each text that has any, near a value or not."""
+    held = _written(_words(texts).join(terms, "term").groupBy("row").agg(F.collect_set("term").alias("held")), "held_terms")
+    spans = find_all(F.col("text"), WORD, "term", lambda match: F.array_contains("held", F.lower(match)))
+    return texts.join(held, "row").select("row", spans.alias("terms")).dropDuplicates(["row"])
 
 
 def find_private(docs: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
@@ -151,16 +169,12 @@ def find_private(docs: DataFrame, disclosure: float = DISCLOSURE, support: int =
         "row", F.xxhash64("doc_id", "text"))
     found = materialize(texts.withColumn("base", pattern_spans(F.col("text"))).select(
         "doc_id", "row", "base", F.transform("base", lambda span: _surroundings(F.col("text"), span)).alias("near")))
-    pairs = disclosing_terms(found.filter(F.size("base") > 0), texts, disclosure, support)
-    if pairs is None:
-        added = found.withColumn("terms", F.array().cast(f"array<{SPAN}>"))
+    terms = disclosing_terms(found.filter(F.size("base") > 0), texts, disclosure, support)
+    none = F.array().cast(f"array<{SPAN}>")
+    if terms is None:
+        added = found.withColumn("terms", none)
     else:
-        occurrences = found.filter(F.size("base") > 0).select("row", F.explode("near").alias("near")).select(
-            "row", "near.value", F.explode("near.terms").alias("t")).select("row", "value", "t.term", "t.start", "t.end")
-        spans = occurrences.join(pairs, ["value", "term"]).groupBy("row").agg(F.collect_set(F.struct(
-            "start", "end", F.lit("term").alias("kind"), F.col("term").alias("match"))).alias("terms"))
-        added = found.join(spans, "row", "left").withColumn(
-            "terms", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))
+        added = found.join(term_spans(texts, terms), "row", "left").withColumn("terms", F.coalesce("terms", none))
     return added.select("doc_id", "row", in_order(F.concat("base", "terms")).alias("spans"))
 
 

@@ -39,6 +39,19 @@ def test_disclosing_terms(spark):
     assert hidden[12] == "Today someone else wrote at text 2 to [EMAIL]"
 
 
+def test_disclosing_terms_are_hidden_wherever_they_occur(spark):
+    # A made-up person with a short name and an account: by the address, far from it, and in a text without it.
+    far = "and so it went on " * 10
+    rows = [(i, f"Bo Quimby77 at q@mail.example.com wrote text{i} {far}to bo (QUIMBY77)") for i in range(5)]
+    rows += [(5, "Here Bo met quimby77."), (5, "Here Bo met quimby77.")]
+    rows += [(10 + i, f"Someone else wrote at text {i} to r{i}@mail.example.com {far}") for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    hidden = sorted(map(tuple, private_data.without_private_data(table).collect()))
+    assert hidden[0] == (0, f"[TERM] [TERM] at [EMAIL] wrote text0 {far}to [TERM] ([TERM])")
+    assert hidden[5:7] == [(5, "Here [TERM] met [TERM].")] * 2
+    assert hidden[9] == (12, f"Someone else wrote at text 2 to [EMAIL] {far}")
+
+
 def test_minimum_cut_is_cheapest():
     draw = random.Random(4)
     for _ in range(60):
