@@ -37,6 +37,11 @@ notification pagination popup promo promotion recommended related reply respond
 social sponsor sponsored subscribe subscription toolbar widget
 """.split())
 CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
+#: Those that name parts whose entries can be articles themselves: comments, and pointers to other pages.
+ENTRY_WORDS = frozenset("""
+ad ads advert advertisement advertising comment comments disqus promo promotion recommended related reply respond sponsor
+sponsored
+""".split())
 
 HINT_COST = 6.0
 SMOOTHNESS = 1.0
@@ -51,6 +56,7 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parents, self.hints = [-1], [0]
+        self.said: list[tuple[str, str, set[str]]] = [("", "", set())]
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.links = 0
         self.texts: list[str] = []
@@ -59,18 +65,62 @@ class _Blocks(HTMLParser):
         self.parts: list[str] = []
         self.linked = 0
 
-    def _hint(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
-        """1 where the element says it holds the article, -1 where it says it does not, else its parent's hint."""
-        around = self.hints[self.open[-1][1]]
-        words = set()
+    @staticmethod
+    def _says(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[str, str, set[str]]:
+        """The tag; whether the element is the ``main`` part, an ``article`` or its ``body``; the words that name it."""
+        kind, words = tag if tag in CONTENT_TAGS else "", set()
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 words.update(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower()))
-        if words & BOILERPLATE_WORDS and tag not in ("html", "body"):
-            return -1
-        if tag in BOILERPLATE_TAGS and not (tag == "header" and around > 0):
-            return -1
-        return 1 if around >= 0 and (tag in CONTENT_TAGS or words & CONTENT_WORDS) else around
+                if name == "role" and value.strip().lower() in CONTENT_TAGS:
+                    kind = value.strip().lower()
+            elif name == "itemprop" and value and "articlebody" in value.lower().split():
+                kind = kind or "body"
+        return tag, kind, words - BOILERPLATE_WORDS if tag in ("html", "body") else words
+
+    def _hints(self, wrapped: set[int]) -> list[int]:
+        """1 where an element says it holds the article, -1 where it says it does not, else its parent's hint.
+
+        The ``wrapped`` elements hold it whatever stands around them.
+        """
+        hints = [0]
+        for i, (tag, kind, words) in enumerate(self.said[1:], 1):
+            around = hints[self.parents[i]]
+            if i in wrapped:
+                hints.append(1)
+            elif words & BOILERPLATE_WORDS or tag in BOILERPLATE_TAGS and not (tag == "header" and around > 0):
+                hints.append(-1)
+            else:
+                hints.append(1 if around >= 0 and (kind or words & CONTENT_WORDS) else around)
+        return hints
+
+    def _wrapped(self, named: bool) -> set[int]:
+        """Elements that hold the article though a class or id word around them, like ``has-sidebar``, says otherwise.
+
+        The main part and an article's body always do. Of the articles (those in the main part, if there is one) it is
+        those with the fewest such words around them; others are teasers in a real sidebar. Comments and related pages
+        count only where nothing else is ``named`` as content.
+        """
+        marks: list[tuple[int, int] | None] = [(0, 0)]
+        in_main, found, articles = [False], set(), []
+        for i, (tag, kind, words) in enumerate(self.said[1:], 1):
+            around = marks[self.parents[i]]
+            in_main.append(in_main[self.parents[i]] or kind == "main")
+            if around is None or tag in BOILERPLATE_TAGS:
+                marks.append(None)
+                continue
+            marks.append((0, 0) if kind == "main" else (around[0] + bool(words & ENTRY_WORDS),
+                                                        around[1] + bool(words & BOILERPLATE_WORDS)))
+            if kind == "article":
+                articles.append(i)
+            elif kind == "main" or kind and not marks[i][0]:
+                found.add(i)
+        if any(in_main):
+            articles = [i for i in articles if in_main[i]]
+        least = min((marks[i] for i in articles), default=(0, 0))
+        if least[1] and not (least[0] and (named or found)):
+            found.update(i for i in articles if marks[i] == least)
+        return found
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers aren't needed."""
@@ -101,8 +151,8 @@ class _Blocks(HTMLParser):
         if tag in ("p", "li", "body") and self.open[-1][0] in ("p", "li" if tag == "li" else "p", "head"):
             self.open.pop()
         self.parents.append(self.open[-1][1])
-        self.hints.append(self._hint(tag, attrs))
-        self.open.append((tag, len(self.hints) - 1, self.open[-1][2] or tag in UNSEEN))
+        self.said.append(self._says(tag, attrs))
+        self.open.append((tag, len(self.said) - 1, self.open[-1][2] or tag in UNSEEN))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -127,6 +177,9 @@ class _Blocks(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        self.hints = self._hints(set())
+        if any(kind and hint < 0 for (_, kind, _), hint in zip(self.said, self.hints, strict=True)):
+            self.hints = self._hints(self._wrapped(max(self.hints) > 0))
 
 
 def read_blocks(html: str) -> _Blocks:

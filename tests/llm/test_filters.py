@@ -75,6 +75,24 @@ def test_page_text(spark):
     assert found == {1: "Title & more First bold text, here. Second text.", 2: "", 3: ""}
 
 
+def test_article_inside_a_wrapper_named_for_layout():
+    article = "<article><h1>Title</h1><p>First text, here.</p><p>Second text.</p></article>"
+    teaser = "<article><p>Another page, in short.</p></article>"
+    whole = "Title First text, here. Second text."
+    pages = {
+        f"<div class='content-sidebar-wrap'><main>{article}</main><div class=sidebar>{teaser}</div></div>": whole,
+        f"<div id=hasSidebar>{article}<div class=related>{teaser}</div></div><footer>c</footer>": whole,
+        f"<main><div class='with-nav'>{article}</div><div id=comments>{teaser}</div></main>": whole,
+        f"<div class='comments-open'>{article}</div><nav>Home</nav>": whole,
+        "<div class='no-sidebar'><div itemprop=articleBody><p>First text, here.</p></div><p>Links</p></div>": "First text, here.",
+        f"<div class=post><p>First text, here.</p></div><div id=comments>{teaser}</div>": "First text, here.",
+        f"{article}<div class=sidebar>{teaser}</div><aside>{teaser}</aside>": whole,
+    }
+    weights = main_text.fit_weights(list(pages))
+    assert weights.any()
+    assert {page: main_text.extract(page, weights) for page in pages} == pages
+
+
 def test_url_verdicts(spark):
     urls = ["https://www.Example.com/en/1", "http://a.example.com/en/2?x=/fr/", "http://b.com/x", "http://c.net/es/9",
             "http://d.org/en", "no url", None, "http://e.com", "http://notcom/x#y"]
