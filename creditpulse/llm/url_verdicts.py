@@ -22,7 +22,7 @@ RULES = (
 )
 FEATURES = ("url_length", "host_length", "path_length", "host_parts", "path_depth", "digit_share", "hyphens", "entropy",
             "parameters", "has_fragment", "suffix_urls")
-#: Most labelled URLs that the trees are trained on, chosen by hash.
+#: Most distinct labelled URLs that the trees are trained on, chosen by hash.
 TRAINING_URLS = 50_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -79,11 +79,12 @@ def judged_by_trees(urls: DataFrame, training_urls: int = TRAINING_URLS) -> Data
 
     Both kinds of label weigh the same. With labels of one kind only, that is the verdict; without any, it is allow.
     """
-    featured = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(with_features(urls))
-    labelled = featured.filter(F.col("label").isNotNull())
-    sample = (labelled.select("features", F.col("label").cast("double").alias("label"),
-                              F.xxhash64("url").alias("place"))
-              .orderBy("place", "label").limit(training_urls).repartition(8, "place").cache())
+    vectors, rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features"), with_features(urls)
+    featured = vectors.transform(rows)
+    # Equal URLs have equal features, so each counts once, however many rows it has.
+    labelled = rows.filter(F.col("label").isNotNull()).select(
+        *FEATURES, F.col("label").cast("double").alias("label"), F.xxhash64("url").alias("place")).distinct()
+    sample = vectors.transform(labelled.orderBy("place", "label").limit(training_urls).repartition(8, "place")).cache()
     low, high, share = sample.agg(F.min("label"), F.max("label"), F.avg("label")).first()
     if low == high:
         learned = F.lit("block" if low == 0 else "allow")

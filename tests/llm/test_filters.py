@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from creditpulse.llm import main_text, private_data, text_quality, url_verdicts
 
@@ -104,6 +105,16 @@ def test_url_verdicts(spark):
     assert url_verdicts.filter_urls(table.limit(0)).count() == 0
 
 
+def test_repeated_url_does_not_fill_the_training_sample(spark):
+    rows = [(f"http://a{i}.com/x", f"a{i}.com", "/x", 1) for i in range(30)]
+    rows += [(f"http://b{i}.net/es/1/2/3", f"b{i}.net", "/es/1/2/3", 0) for i in range(30)]
+    table = spark.createDataFrame(rows, "url string, host string, path string, label int")
+    first = table.orderBy(F.xxhash64("url")).limit(1)
+    repeated = table.union(first.crossJoin(spark.range(50)).drop("id"))
+    judged = url_verdicts.judged_by_trees(repeated, training_urls=40)
+    assert {(r["label"], r["learned"]) for r in judged.collect()} == {(1, "allow"), (0, "block")}
+
+
 def test_quality_on_held_out_texts(spark, sf001, docs):
     held = text_quality.document_quality(spark, sf001).filter("held_out").join(
         spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").toPandas()
