@@ -3,8 +3,7 @@
 A signature is a common word (an anchor) with the content words that follow it.
 Common words are spread over the running text and are rare in menus and lists,
 so the set of signatures describes what a document says, and survives edits
-elsewhere in it. Fingerprints are compared by the Jaccard likeness of the sets,
-after their lengths have shown that the pair can be alike at all.
+elsewhere in it. Fingerprints are compared by the Jaccard likeness of the sets.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ au aux ce dans des du elle en est et il la le les ou par pas pour qui sur un une
 al con de del el ella es la las los no o para por que se su un una y
 """.split())
 CHAIN = 2
-LEAST_LIKENESS = 0.05
 _PUNCTUATION = str.maketrans(dict.fromkeys(".,;:!?\"()[]«»¿¡…", " "))
 
 
@@ -50,15 +48,11 @@ def signatures(text: str, anchors: frozenset[str] = ANCHORS, chain: int = CHAIN)
     return np.unique(np.fromiter((crc32(s.encode()) for s in found), dtype=np.uint32, count=len(found)))
 
 
-def likeness(left: np.ndarray, right: np.ndarray, least: float = LEAST_LIKENESS) -> float:
-    """Jaccard likeness of two signature sets; 0 where their lengths rule out ``least``. Two empty sets are alike."""
-    short, long = sorted((len(left), len(right)))
-    if not long:
-        return 1.0
-    if short < least * long:
-        return 0.0
+def likeness(left: np.ndarray, right: np.ndarray) -> float:
+    """Jaccard likeness of two signature sets, whatever their lengths. Two empty sets are alike."""
     common = len(np.intersect1d(left, right, assume_unique=True))
-    return common / (short + long - common)
+    together = len(left) + len(right) - common
+    return common / together if together else 1.0
 
 
 def fingerprint(found: np.ndarray) -> str:

@@ -79,3 +79,9 @@ def test_fingerprints(docs, no_docs, texts):
     assert by_id[1]["near_next"] > 0.8 > by_id[6]["near_next"]
     assert spot_signatures.fingerprint_stability(docs).count() == len(texts) + 2
     assert spot_signatures.fingerprint_stability(no_docs).count() == 0
+
+
+def test_likeness_of_sets_with_very_different_lengths():
+    long = np.arange(100, dtype=np.uint32)
+    assert spot_signatures.likeness(long[:2], long) == spot_signatures.likeness(long, long[:2]) == 0.02
+    assert spot_signatures.likeness(long[:0], long) == 0 and spot_signatures.likeness(long[:0], long[:0]) == 1
