@@ -1,37 +1,37 @@
-"""Classifiers for imbalanced default labels, on MLlib.
-
-- L2 logistic regression: the objective ``C * sum(log-loss) + |w|^2 / 2`` is
-  MLlib's ``mean(log-loss) + regParam/2 * |w|^2`` with ``regParam = 1/(C n)``
-  (no feature standardisation inside the solver, intercept unpenalised).
-- Random forest with balanced class weights (``weightCol``).
-- Balanced bagging forest: MLlib cannot draw a class-balanced sample per
-  tree, so the forest is grown as several bags; each bag is an MLlib forest
-  grown on its own balanced undersample (every minority row plus as many
-  random majority rows), and every tree inside a bag bootstraps from that
-  sample. Probabilities are averaged over all trees.
-- Gradient-boosted trees (log-loss).
-
-Every model predicts the class-1 probability in ``probability`` (a double
-column) and can be saved to and loaded from any Hadoop path.
+"""Classifiers for imbalanced default labels.
+
+- L2 logistic regression on MLlib: the objective ``C * sum(log-loss) + |w|^2 / 2`` is MLlib's
+  ``mean(log-loss) + regParam/2 * |w|^2`` with ``regParam = 1/(C n)`` (no standardisation inside the solver, intercept
+  unpenalised).
+- Forests, whose trees are all grown together (:mod:`creditpulse.operators.trees`): the balanced forest gives each tree
+  its own class-balanced undersample, the random forest a bootstrap sample with class weights computed on it.
+- Boosted trees: second-order steps on the log-loss, one tree at a time.
+
+Every model predicts the class-1 probability in ``probability`` (a double column) and can be saved to and loaded from
+any Hadoop path.
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
-                                       LogisticRegressionModel, RandomForestClassificationModel,
-                                       RandomForestClassifier)
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditpulse.operators.ordered import rank_within
+from creditpulse.operators import trees
+from creditpulse.operators.sampling import ranked
+from creditpulse.operators.trees import Draw, Growth, TreeTable
 from creditpulse.session import materialize
 
-FEATURES, LABEL, WEIGHT = "features", "label", "weight"
+FEATURES, LABEL = "features", "label"
+SLICE_NODES = 4_000_000  # tree nodes that are collected and broadcast at once
 
 
 def positive_probability(df: DataFrame, column: str = "probability") -> DataFrame:
@@ -39,8 +39,6 @@ def positive_probability(df: DataFrame, column: str = "probability") -> DataFram
     return df.withColumn(column, vector_to_array(F.col(column))[1])
 
 
-# --------------------------------------------------------------------------- estimators
-
 def fit_logistic(train: DataFrame, c: float = 0.1, max_iter: int = 1000, tol: float = 1e-10) -> LogisticRegressionModel:
     n = train.count()
     lr = LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, regParam=1.0 / (c * n), elasticNetParam=0.0,
@@ -48,184 +46,253 @@ def fit_logistic(train: DataFrame, c: float = 0.1, max_iter: int = 1000, tol: fl
     return lr.fit(train)
 
 
-def with_balanced_weights(df: DataFrame) -> DataFrame:
-    """Add ``weight = n / (2 * class count)`` from the class counts."""
-    counts = {r[LABEL]: r["n"] for r in df.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
-    n, c = sum(counts.values()), len(counts)
-    weights = {k: n / (c * v) for k, v in counts.items()}
-    mapping = F.create_map(*[x for k, w in weights.items() for x in (F.lit(k), F.lit(float(w)))])
-    return df.withColumn(WEIGHT, mapping[F.col(LABEL)])
-
-
-def fit_random_forest(train: DataFrame, num_trees: int = 20, max_depth: int = 4, impurity: str = "gini",
-                      feature_subset: str = "all", min_leaf: int = 4, bootstrap: bool = True,
-                      class_weight: bool = True, seed: int = 42) -> RandomForestClassificationModel:
-    rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=num_trees, maxDepth=max_depth,
-                                impurity=impurity, featureSubsetStrategy=feature_subset,
-                                minInstancesPerNode=min_leaf, bootstrap=bootstrap, seed=seed)
-    if class_weight:
-        train = with_balanced_weights(train)
-        rf.setWeightCol(WEIGHT)
-    return rf.fit(train)
+# --------------------------------------------------------------------------- rows to learn from
 
+@dataclass
+class LearningRows:
+    """Labelled rows as the tree learner reads them: one byte per feature, and a random rank within each label."""
 
-def fit_boosted_trees(train: DataFrame, num_trees: int = 50, max_depth: int = 3, learning_rate: float = 0.03,
-                      subsample: float = 0.5, feature_subset: str = "0.5", min_info_gain: float = 0.0,
-                      seed: int = 42) -> GBTClassificationModel:
-    gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, maxIter=num_trees, maxDepth=max_depth,
-                        stepSize=learning_rate, subsamplingRate=subsample, featureSubsetStrategy=feature_subset,
-                        minInfoGain=min_info_gain, lossType="logistic", seed=seed)
-    return gbt.fit(train)
+    rows: DataFrame  # key, label, rank, bins
+    edges: list[np.ndarray]
+    counts: tuple[int, int]
 
+    @classmethod
+    def prepare(cls, vectors: DataFrame, key: str = "SK_ID_CURR", seed: int = 42) -> LearningRows:
+        """The ranks are those that give ``kfold_assign`` its folds: a row's fold is its rank modulo k."""
+        data = ranked(vectors.select(key, F.col(LABEL).cast("int").alias(LABEL),
+                                     vector_to_array(FEATURES).alias(FEATURES)), key, seed, [LABEL])
+        data = data.withColumnRenamed("_rank", "rank")
+        edges = trees.bin_edges(data)
+        tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, vectors.rdd.getNumPartitions())
+        rows = materialize(trees.binned_rows(data.repartition(tasks, key), edges, [key, LABEL, "rank"]))
+        counts = {r[LABEL]: r["count"] for r in rows.groupBy(LABEL).count().collect()}
+        return cls(rows, edges, (counts.get(0, 0), counts.get(1, 0)))
+
+
+# --------------------------------------------------------------------------- forests
+
+@dataclass(frozen=True)
+class ForestParams:
+    """Settings of a forest. ``feature_subset``: all, sqrt, log2 or a share of the features, drawn for every split.
+
+    A ``balanced`` forest draws ``drawn_share`` of the rarer class for each tree, the share of distinct rows in a
+    bootstrap sample, and as many rows of the other class.
+    """
 
-@dataclass
-class BalancedForestParams:
+    balanced: bool = True
     num_trees: int = 150
     max_depth: int = 15
     feature_subset: str = "all"
     min_leaf: int = 4
-    num_bags: int = 5
+    min_split: int = 10
     impurity: str = "gini"
+    drawn_share: float = 0.632
     seed: int = 42
 
-    def to_json(self) -> str:
-        return json.dumps(self.__dict__, sort_keys=True)
+    def growth(self, width: int) -> Growth:
+        tried = {"all": width, "sqrt": math.sqrt(width), "log2": math.log2(max(2, width))}
+        count = tried[self.feature_subset] if self.feature_subset in tried else float(self.feature_subset) * width
+        return Growth(self.max_depth, self.min_leaf, self.min_split, max(1, int(count)), impurity=self.impurity,
+                      class_weights=not self.balanced)
+
+    def draw(self, counts: tuple[int, int], folds: int = 1) -> Draw:
+        return Draw("balanced" if self.balanced else "bootstrap", counts, self.drawn_share, self.seed, folds)
+
+
+#: A class-weighted forest of 20 shallow trees.
+RANDOM_FOREST = ForestParams(balanced=False, num_trees=20, max_depth=4, min_split=2)
 
 
 @dataclass
-class BalancedForestModel:
-    """Bags of MLlib forests, each grown on its own balanced undersample."""
+class TreeModel:
+    """A fitted forest or boosted trees: one row per node, and how the trees' values become a probability."""
 
-    bags: list[RandomForestClassificationModel]
-    params: BalancedForestParams = field(default_factory=BalancedForestParams)
+    nodes: DataFrame  # tree, node, feature, threshold, cover, value, gain
+    num_trees: int
+    width: int
+    boosted: bool = False
+    learning_rate: float = 1.0
+    base: float = 0.0
 
-    @property
-    def trees_per_bag(self) -> list[int]:
-        return [b.getNumTrees for b in self.bags]
+    def tree_slices(self) -> Iterator[pd.DataFrame]:
+        """The nodes of all trees, a bounded number at a time."""
+        yield from node_slices(self.nodes, "tree")
 
     def predict(self, df: DataFrame, column: str = "probability") -> DataFrame:
-        """Add the class-1 probability: the mean over every tree of every bag."""
-        out = df
-        total = sum(self.trees_per_bag)
-        parts = []
-        for i, bag in enumerate(self.bags):
-            bag.setProbabilityCol(f"_p{i}").setRawPredictionCol(f"_r{i}").setPredictionCol(f"_y{i}")
-            out = bag.transform(out)
-            parts.append(vector_to_array(F.col(f"_p{i}"))[1] * F.lit(bag.getNumTrees / total))
-        prob = parts[0]
-        for p in parts[1:]:
-            prob = prob + p
-        drop = [c for i in range(len(self.bags)) for c in (f"_p{i}", f"_r{i}", f"_y{i}")]
-        return out.withColumn(column, prob).drop(*drop)
+        """Add the class-1 probability: the mean of all trees, or the sigmoid of the sum of boosted ones."""
+        total = F.lit(0.0)
+        for part in self.tree_slices():
+            table = df.sparkSession.sparkContext.broadcast(TreeTable.build(part, ["tree"], "threshold")[0])
+
+            @F.pandas_udf("double")
+            def summed(rows: pd.Series) -> pd.Series:
+                if rows.empty:
+                    return pd.Series([], dtype=float)
+                x = np.stack(rows.to_numpy())
+                return pd.Series(table.value.values(x)[0].sum(1))
+
+            total = total + summed(vector_to_array(FEATURES))
+        if self.boosted:
+            return df.withColumn(column, 1 / (1 + F.exp(-(total * self.learning_rate + self.base))))
+        return df.withColumn(column, total / self.num_trees)
 
     def feature_importances(self) -> list[float]:
-        """Impurity importances averaged over trees and normalised to sum to 1."""
-        total = sum(self.trees_per_bag)
-        acc = None
-        for bag in self.bags:
-            vec = bag.featureImportances.toArray() * (bag.getNumTrees / total)
-            acc = vec if acc is None else acc + vec
-        s = float(acc.sum())
-        return [float(v / s) if s > 0 else 0.0 for v in acc]
+        """Each feature's impurity decrease per row of its tree, averaged over trees and scaled to sum to 1."""
+        roots = self.nodes.where("node = 1").select("tree", F.col("cover").alias("rows"))
+        gains = (self.nodes.where("feature >= 0").join(roots, "tree").groupBy("feature")
+                 .agg(F.sum(F.col("gain") / F.col("rows")).alias("gain")).collect())
+        found = {r["feature"]: r["gain"] for r in gains}
+        total = math.fsum(found.values())
+        return [found.get(i, 0.0) / total if total > 0 else 0.0 for i in range(self.width)]
 
     def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
-        for i, bag in enumerate(self.bags):
-            writer = bag.write()
-            (writer.overwrite() if overwrite else writer).save(f"{path}/bag_{i:03d}")
-        meta = [(len(self.bags), self.params.to_json())]
-        spark.createDataFrame(meta, "bags INT, params STRING").coalesce(1).write.mode(
-            "overwrite" if overwrite else "errorifexists").json(f"{path}/meta")
+        mode = "overwrite" if overwrite else "errorifexists"
+        self.nodes.write.mode(mode).parquet(f"{path}/nodes")
+        settings = {k: v for k, v in vars(self).items() if k != "nodes"}
+        spark.createDataFrame([(json.dumps(settings),)], "settings STRING").coalesce(1).write.mode(mode).json(
+            f"{path}/settings")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> BalancedForestModel:
-        meta = spark.read.schema("bags INT, params STRING").json(f"{path}/meta").first()
-        params = BalancedForestParams(**json.loads(meta["params"]))
-        bags = [RandomForestClassificationModel.load(f"{path}/bag_{i:03d}") for i in range(meta["bags"])]
-        return cls(bags, params)
-
-
-def draw_balanced_bags(df: DataFrame, num_bags: int, seed: int, key: str = "SK_ID_CURR",
-                       group: str | None = None) -> DataFrame:
-    """Balanced undersamples for ``num_bags`` bags in one distributed pass.
-
-    Every row is replicated once per bag (column ``_bag``); within each
-    (group, bag, label) rows are ranked by a seeded hash of (bag, key), and a
-    bag keeps all minority rows of its group plus the first as many majority
-    rows. ``group`` (for example a held-out fold) gives each group its own
-    quota.
+    def load(cls, spark: SparkSession, path: str) -> TreeModel:
+        settings = spark.read.schema("settings STRING").json(f"{path}/settings").first()["settings"]
+        return cls(spark.read.parquet(f"{path}/nodes"), **json.loads(settings))
+
+
+def node_slices(nodes: DataFrame, tree: str) -> Iterator[pd.DataFrame]:
+    """Collect whole trees in slices of at most :data:`SLICE_NODES` nodes (one tree at least)."""
+    sizes = sorted((r[tree], r["count"]) for r in nodes.groupBy(tree).count().collect())
+    first, held = 0, 0
+    for i, (_, size) in enumerate(sizes):
+        if held and held + size > SLICE_NODES:
+            yield nodes.where(F.col(tree).between(sizes[first][0], sizes[i - 1][0])).toPandas()
+            first, held = i, 0
+        held += size
+    if sizes:
+        yield nodes.where(F.col(tree) >= sizes[first][0]).toPandas()
+
+
+_TREE_COLUMNS = ["node", "feature", "threshold", "cover", "value", "gain"]
+
+
+def fit_forest(data: LearningRows, params: ForestParams) -> TreeModel:
+    """Grow all trees of a forest together."""
+    width = len(data.edges)
+    nodes = trees.grow_trees(data.rows, {t: [0] for t in range(params.num_trees)}, [params.growth(width)],
+                             params.draw(data.counts), data.edges)
+    return TreeModel(materialize(nodes.select(F.col("bag").alias("tree"), *_TREE_COLUMNS)), params.num_trees, width)
+
+
+def fit_boosted_trees(data: LearningRows, num_trees: int = 50, max_depth: int = 3, learning_rate: float = 0.03,
+                      subsample: float = 0.5, feature_share: float = 0.5, min_gain: float = 0.4,
+                      seed: int = 42) -> TreeModel:
+    """Trees fitted one after another to the gradient of the log-loss, from the log-odds of all rows onwards.
+
+    ``feature_share`` of the features are drawn for each tree. A split must raise ``G^2 / (H + 1)``, summed over the
+    children, by at least ``min_gain``.
     """
-    groups = [group] if group else []
-    counts = df.groupBy(*groups, LABEL).agg(F.count(F.lit(1)).alias("n")).collect()
-    by_group: dict = {}
-    for r in counts:
-        by_group.setdefault(r[group] if group else 0, {})[r[LABEL]] = r["n"]
-    minority, quota = {}, {}
-    for g, c in by_group.items():
-        m = min(c, key=lambda lab: (c[lab], -lab))
-        minority[g] = float(m)
-        quota[g] = min([c[m]] + [n for lab, n in c.items() if lab != m]) if len(c) > 1 else c[m]
-    gkey = F.col(group) if group else F.lit(0)
-    minority_of = F.create_map(*[x for g, v in minority.items() for x in (F.lit(g), F.lit(v))])[gkey]
-    quota_of = F.create_map(*[x for g, v in quota.items() for x in (F.lit(g), F.lit(v))])[gkey]
-    exploded = (df.withColumn("_bag", F.explode(F.sequence(F.lit(0), F.lit(num_bags - 1))))
-                .withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col("_bag"), F.col(key))))
-    ranked = rank_within(exploded, groups + ["_bag", LABEL], ["_h", key], name="_rank")
-    keep = (F.col(LABEL) == minority_of) | (F.col("_rank") < quota_of)
-    return ranked.where(keep).drop("_h", "_rank")
-
-
-# Rows per partition of a bag sample handed to the forest learner.
-ROWS_PER_PARTITION = 500_000
-# Bags grown at the same time.
-MAX_PARALLEL_BAGS = 8
-
-
-def fit_bags(bags: DataFrame, params: BalancedForestParams, where: F.Column | None = None,
-             bag_rows: int | None = None) -> BalancedForestModel:
-    """Grow one MLlib forest per bag of a :func:`draw_balanced_bags` table.
-
-    ``bag_rows`` (rows per bag, when known) sizes the partitions of each
-    sample, so small bags do not pay for many near-empty tasks per tree
-    level while large ones keep their parallelism.
+    width, (negatives, positives) = len(data.edges), data.counts
+    base = math.log(max(positives, 0.5) / max(negatives, 0.5))
+    growth = Growth(max_depth, 1, 2, max(1, int(feature_share * width)), True, "gradient", min_gain)
+    draw = Draw("subsample", data.counts, subsample, seed)
+    grown: list[pd.DataFrame] = []
+    for t in range(num_trees):
+        so_far = TreeTable.build(pd.concat(grown), ["bag"], "bin")[0] if grown else None
+
+        def gradients(label: np.ndarray, bins: np.ndarray) -> np.ndarray:
+            margin = base if so_far is None else base + learning_rate * so_far.values(bins)[0].sum(1)
+            p = 1 / (1 + np.exp(-margin)) * np.ones(len(label))
+            whole = np.rint(np.stack([p - label, p * (1 - p)], 1) * trees.GRADIENT_UNIT)
+            return np.column_stack([np.ones(len(label)), whole])
+
+        # A tree has at most 2^(depth + 1) nodes.
+        grown.append(trees.grow_trees(data.rows, {t: [0]}, [growth], draw, data.edges, gradients).toPandas())
+    spark = data.rows.sparkSession
+    nodes = pd.concat(grown)[["bag", *_TREE_COLUMNS]].rename(columns={"bag": "tree"})
+    schema = "tree INT, node BIGINT, feature INT, threshold DOUBLE, cover DOUBLE, value DOUBLE, gain DOUBLE"
+    return TreeModel(spark.createDataFrame(nodes, schema), num_trees, width, True, learning_rate, base)
+
+
+# --------------------------------------------------------------------------- cross-validated search
+
+def cross_validate_forests(data: LearningRows, candidates: list[ForestParams], k: int = 5) -> DataFrame:
+    """``trial, fold, tp, fp, fn, tn`` of every candidate on every held-out fold.
+
+    The trees of all candidates and folds are grown together. Tree t of a fold learns from the same rows in every
+    candidate, and candidates that differ only in depth or number of trees share their trees: a shallower tree is the
+    deeper one, cut off.
     """
-    per_bag = [params.num_trees // params.num_bags + (1 if i < params.num_trees % params.num_bags else 0)
-               for i in range(params.num_bags)]
-    def fit_one(i: int) -> RandomForestClassificationModel:
-        sample = bags.where(F.col("_bag") == i)
-        if where is not None:
-            sample = sample.where(where)
-        if bag_rows is not None:
-            sample = sample.coalesce(max(1, -(-bag_rows // ROWS_PER_PARTITION)))
-        rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=per_bag[i],
-                                    maxDepth=params.max_depth, impurity=params.impurity,
-                                    featureSubsetStrategy=params.feature_subset,
-                                    minInstancesPerNode=params.min_leaf, bootstrap=True,
-                                    seed=params.seed + i)
-        return rf.fit(sample)
-
-    grown = [i for i, trees in enumerate(per_bag) if trees > 0]
-    if len(grown) == 1:
-        return BalancedForestModel([fit_one(grown[0])], params)
-    # Bags are independent jobs; growing them side by side keeps the cluster busy.
-    with ThreadPoolExecutor(max_workers=min(len(grown), MAX_PARALLEL_BAGS)) as pool:
-        fitted = list(pool.map(fit_one, grown))
-    return BalancedForestModel(fitted, params)
-
-
-def fit_balanced_forest(train: DataFrame, params: BalancedForestParams | None = None,
-                        key: str = "SK_ID_CURR") -> BalancedForestModel:
-    """Grow ``num_bags`` forests, each on its own balanced undersample."""
-    params = params or BalancedForestParams()
-    bags = materialize(draw_balanced_bags(train, params.num_bags, params.seed, key))
-    return fit_bags(bags, params, bag_rows=bags.count() // max(1, params.num_bags))
+    width = len(data.edges)
+    wanted = [replace(c.growth(width), max_depth=0) for c in candidates]
+    kinds = list(dict.fromkeys(wanted))
+    of_kind = [[i for i, w in enumerate(wanted) if w == kind] for kind in kinds]
+    growths = [replace(kind, max_depth=max(candidates[i].max_depth for i in mine))
+               for kind, mine in zip(kinds, of_kind, strict=True)]
+    most = [max(candidates[i].num_trees for i in mine) for mine in of_kind]
+    bags = {t * k + fold: [g for g, n in enumerate(most) if t < n] for t in range(max(most)) for fold in range(k)}
+    nodes = materialize(trees.grow_trees(data.rows, bags, growths, candidates[0].draw(data.counts, k), data.edges)
+                        .select("bag", "growth", "node", "feature", "bin", "value"))
+    sizes = np.array([c.num_trees for c in candidates])
+    votes = data.rows.select("label", "rank", "bins", F.lit(None).cast("binary").alias("votes"))
+    for part in node_slices(nodes, "bag"):
+        votes = votes.mapInPandas(_add_votes(part, candidates, of_kind, k, votes.sparkSession), votes.schema)
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            refused = np.frombuffer(b"".join(pdf["votes"]), float).reshape(len(pdf), -1) / sizes > 0.5
+            row, trial = np.indices(refused.shape).reshape(2, -1)
+            label = pdf["label"].to_numpy()[row]
+            yield (pd.DataFrame({"trial": trial, "fold": pdf["rank"].to_numpy()[row] % k, "label": label,
+                                 "refused": refused.ravel()})
+                   .value_counts().rename("n").reset_index())
+
+    cells = votes.mapInPandas(tally, "trial INT, fold INT, label INT, refused BOOLEAN, n BIGINT")
+
+    def rows(label: int, refused: bool) -> F.Column:
+        return F.coalesce(F.sum(F.when((F.col("label") == label) & (F.col("refused") == refused), F.col("n"))), F.lit(0))
+
+    return cells.groupBy("trial", "fold").agg(rows(1, True).alias("tp"), rows(0, True).alias("fp"),
+                                              rows(1, False).alias("fn"), rows(0, False).alias("tn"))
+
+
+def _add_votes(nodes: pd.DataFrame, candidates: list[ForestParams], of_kind: list[list[int]], k: int,
+               spark: SparkSession):
+    """Add to each row's sums, one per candidate, the values of the given trees that did not learn from its fold."""
+    table, keys = TreeTable.build(nodes, ["bag", "growth"], "bin")
+    shared = spark.sparkContext.broadcast((table, keys["bag"].to_numpy(), keys["growth"].to_numpy()))
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forest, bag, growth = shared.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            bins, fold = trees.unpack(pdf["bins"]), pdf["rank"].to_numpy() % k
+            sums = np.zeros((len(pdf), len(candidates)))
+            if pdf["votes"].iloc[0] is not None:
+                sums += np.frombuffer(b"".join(pdf["votes"]), float).reshape(sums.shape)
+            for f in np.unique(fold):
+                held_out = np.flatnonzero(fold == f)
+                for g, mine in enumerate(of_kind):
+                    chosen = np.flatnonzero((bag % k == f) & (growth == g))
+                    depths = tuple(sorted({candidates[i].max_depth for i in mine}))
+                    for rows in np.array_split(held_out, 1 + len(held_out) * len(chosen) // 2_000_000):
+                        reached = dict(zip(depths, forest.values(bins[rows], chosen, depths), strict=True))
+                        for i in mine:
+                            used = bag[chosen] // k < candidates[i].num_trees
+                            sums[rows, i] += reached[candidates[i].max_depth][:, used].sum(1)
+            yield pdf.assign(votes=[row.tobytes() for row in sums])
+
+    return add
 
 
 # --------------------------------------------------------------------------- uniform prediction
 
 def predict_probability(model, df: DataFrame, column: str = "probability") -> DataFrame:
     """Class-1 probability of any model of this module as a double column."""
-    if isinstance(model, BalancedForestModel):
+    if isinstance(model, TreeModel):
         return model.predict(df, column)
     model = model.copy()
     model.setProbabilityCol(column).setRawPredictionCol("_raw").setPredictionCol("_pred")
     return positive_probability(model.transform(df), column).drop("_raw", "_pred")
+

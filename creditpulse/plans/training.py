@@ -12,16 +12,14 @@ from __future__ import annotations
 import hashlib
 import json
 import random
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import (GBTClassificationModel, LogisticRegressionModel,
-                                       RandomForestClassificationModel)
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpulse.operators import metrics, models, sampling
-from creditpulse.operators.models import BalancedForestModel, BalancedForestParams
+from creditpulse.operators.models import RANDOM_FOREST, ForestParams, LearningRows, TreeModel
 from creditpulse.operators.preprocess import FeatureStandardizer
 from creditpulse.plans import model_data as md
 from creditpulse.sources.files import write_csv_report
@@ -48,7 +46,7 @@ class TrainedModel:
         return out.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
     def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
-        if isinstance(self.model, BalancedForestModel):
+        if isinstance(self.model, TreeModel):
             self.model.save(spark, f"{path}/model", overwrite)
         else:
             writer = self.model.write()
@@ -62,12 +60,8 @@ class TrainedModel:
     def load(cls, spark: SparkSession, path: str) -> TrainedModel:
         meta = spark.read.schema("kind STRING, fields STRING").json(f"{path}/meta").first()
         kind = meta["kind"]
-        loaders = {"logistic": LogisticRegressionModel.load, "random_forest": RandomForestClassificationModel.load,
-                   "boosted_trees": GBTClassificationModel.load}
-        if kind == "balanced_forest":
-            model = BalancedForestModel.load(spark, f"{path}/model")
-        else:
-            model = loaders[kind](f"{path}/model")
+        model = (LogisticRegressionModel.load(f"{path}/model") if kind == "logistic"
+                 else TreeModel.load(spark, f"{path}/model"))
         standardizer = FeatureStandardizer.load(spark, f"{path}/standardizer")
         return cls(kind, model, standardizer, json.loads(meta["fields"]))
 
@@ -111,9 +105,19 @@ def _holdout_output(trained: TrainedModel, test: DataFrame) -> DataFrame:
                                         F.col("probability").cast("double"), F.col("prediction").cast("int"))
 
 
-def _fit_and_predict(spark: SparkSession, tables_dir: str, kind: str, fit, name: str) -> DataFrame:
-    data, standardizer, train, test = md.prepared(spark, tables_dir)
-    model = fit(train)
+_ROWS_CACHE: dict[tuple, LearningRows] = {}
+
+
+def learning_rows(spark: SparkSession, tables_dir: str, seed: int = 42) -> LearningRows:
+    """The training rows as the tree learner reads them, prepared once per session."""
+    key = (spark.sparkContext.applicationId, tables_state(spark, tables_dir), seed)
+    if key not in _ROWS_CACHE:
+        _ROWS_CACHE[key] = LearningRows.prepare(md.prepared(spark, tables_dir)[2], KEY, seed)
+    return _ROWS_CACHE[key]
+
+
+def _save_and_predict(spark: SparkSession, tables_dir: str, kind: str, model, name: str) -> DataFrame:
+    data, standardizer, _, test = md.prepared(spark, tables_dir)
     trained = TrainedModel(kind, model, standardizer, data.fields)
     trained.save(spark, output_dir(spark, name, "model"), overwrite=True)
     return _holdout_output(trained, test)
@@ -121,44 +125,39 @@ def _fit_and_predict(spark: SparkSession, tables_dir: str, kind: str, fit, name:
 
 def train_logistic(spark: SparkSession, tables_dir: str, c: float = 0.1) -> DataFrame:
     """L2 logistic regression on the served features; holdout probabilities."""
-    return _fit_and_predict(spark, tables_dir, "logistic", lambda t: models.fit_logistic(t, c), "train_logistic")
+    model = models.fit_logistic(md.prepared(spark, tables_dir)[2], c)
+    return _save_and_predict(spark, tables_dir, "logistic", model, "train_logistic")
 
 
-def train_random_forest(spark: SparkSession, tables_dir: str, num_trees: int = 20, max_depth: int = 4,
-                        seed: int = 42) -> DataFrame:
-    """Class-weighted random forest (20 trees of depth 4); holdout probabilities."""
-    return _fit_and_predict(spark, tables_dir, "random_forest",
-                            lambda t: models.fit_random_forest(t, num_trees, max_depth, seed=seed),
-                            "train_random_forest")
+def train_random_forest(spark: SparkSession, tables_dir: str, params: ForestParams = RANDOM_FOREST) -> DataFrame:
+    """Random forest with class weights per tree (20 trees of depth 4); holdout probabilities."""
+    model = models.fit_forest(learning_rows(spark, tables_dir, params.seed), params)
+    return _save_and_predict(spark, tables_dir, "forest", model, "train_random_forest")
 
 
-def train_balanced_forest(spark: SparkSession, tables_dir: str,
-                          params: BalancedForestParams | None = None) -> DataFrame:
-    """Balanced bagging forest (150 trees of depth 15); holdout probabilities."""
-    return _fit_and_predict(spark, tables_dir, "balanced_forest",
-                            lambda t: models.fit_balanced_forest(t, params), "train_balanced_forest")
+def train_balanced_forest(spark: SparkSession, tables_dir: str, params: ForestParams | None = None) -> DataFrame:
+    """Forest whose every tree learns from its own balanced undersample (150 trees of depth 15); holdout probabilities."""
+    params = params or ForestParams()
+    model = models.fit_forest(learning_rows(spark, tables_dir, params.seed), params)
+    return _save_and_predict(spark, tables_dir, "forest", model, "train_balanced_forest")
 
 
-def train_boosted_trees(spark: SparkSession, tables_dir: str, num_trees: int = 50, max_depth: int = 3,
-                        learning_rate: float = 0.03, seed: int = 42) -> DataFrame:
-    """Gradient-boosted trees on the served features; holdout probabilities."""
-    return _fit_and_predict(spark, tables_dir, "boosted_trees",
-                            lambda t: models.fit_boosted_trees(t, num_trees, max_depth, learning_rate, seed=seed),
-                            "train_boosted_trees")
+def train_boosted_trees(spark: SparkSession, tables_dir: str, seed: int = 42, **settings) -> DataFrame:
+    """Gradient-boosted trees on the served features; holdout probabilities. ``settings``: see ``fit_boosted_trees``."""
+    model = models.fit_boosted_trees(learning_rows(spark, tables_dir, seed), seed=seed, **settings)
+    return _save_and_predict(spark, tables_dir, "boosted_trees", model, "train_boosted_trees")
 
 
 def train_undersampled_logistic(spark: SparkSession, tables_dir: str, c: float = 0.1, seed: int = 42) -> DataFrame:
     """Logistic regression on a 1:1 undersample of the training rows."""
-    def fit(train: DataFrame):
-        balanced = sampling.undersample(train, KEY, "label", seed=seed)
-        return models.fit_logistic(balanced, c)
-    return _fit_and_predict(spark, tables_dir, "logistic", fit, "train_undersampled_logistic")
+    balanced = sampling.undersample(md.prepared(spark, tables_dir)[2], KEY, "label", seed=seed)
+    return _save_and_predict(spark, tables_dir, "logistic", models.fit_logistic(balanced, c), "train_undersampled_logistic")
 
 
 # --------------------------------------------------------------------------- random search
 
-# Search space of the balanced forest: parameter -> candidate values.
-BALANCED_FOREST_SPACE = {
+#: Search space of the forests: parameter -> candidate values.
+FOREST_SPACE = {
     "num_trees": [50, 100, 150, 200],
     "max_depth": [5, 8, 10, 15, 20],
     "min_leaf": [1, 2, 4, 8],
@@ -174,76 +173,54 @@ def draw_candidates(space: dict[str, list], n_iter: int, seed: int) -> list[dict
     return [{k: rng.choice(space[k]) for k in keys} for _ in range(n_iter)]
 
 
-def _fold_score(trained_predict, holdout: DataFrame, scorer: str) -> float:
-    preds = trained_predict(holdout).withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-    if scorer == "business_cost":
-        return metrics.business_cost(preds, FN_COST, FP_COST).first()["cost"]
-    return metrics.fbeta_scores(preds, (2.0,)).first()["fbeta"]
-
-
-def random_search(train: DataFrame, candidates: list[dict], k: int = 5, scorer: str = "business_cost",
-                  seed: int = 42, parallelism: int = 16, num_bags: int = 1) -> DataFrame:
-    """Score every candidate by stratified k-fold cross-validation.
-
-    The balanced bag samples of every fold are drawn once, in one
-    distributed pass, and shared by all candidates. Candidates are compared
-    with ``num_bags`` bags per fold fit (one by default: the trees of a fold
-    fit bootstrap from one balanced sample), which keeps the number of
-    learner runs at ``n_iter * k``; the fold fits then run
-    concurrently as separate Spark jobs (``parallelism`` threads), which keeps
-    the cluster busy when each fit is small.
-    """
-    spark = train.sparkSession
-    folds = materialize(sampling.kfold_assign(train, KEY, "label", k, True, seed))
-    others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold"))
-    fold_train = folds.withColumn("_out", F.explode(others))
-    bags = materialize(models.draw_balanced_bags(fold_train, num_bags, seed, KEY, group="_out"))
-    bag_rows = bags.count() // max(1, num_bags * k)
-
-    def evaluate(job):
-        trial, fold = job
-        params = BalancedForestParams(num_bags=num_bags, seed=seed + trial, **candidates[trial])
-        model = models.fit_bags(bags, params, F.col("_out") == fold, bag_rows)
-        return trial, fold, _fold_score(model.predict, folds.where(F.col("fold") == fold), scorer)
-
-    jobs = [(t, f) for t in range(len(candidates)) for f in range(k)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(evaluate, jobs))
-    rows = [(t, json.dumps(candidates[t], sort_keys=True), f, float(s)) for t, f, s in results]
-    scores = spark.createDataFrame(rows, "trial INT, params STRING, fold INT, score DOUBLE")
-    table = scores.groupBy("trial", "params").agg(F.avg("score").alias("mean_score"),
-                                                  F.stddev_pop("score").alias("std_score"))
-    best = table.orderBy(F.col("mean_score").asc() if scorer == "business_cost" else F.col("mean_score").desc(),
-                         F.col("trial").asc()).first()["trial"]
-    return table.select(F.col("trial").cast("int"), "params", "mean_score", "std_score",
-                        (F.col("trial") == best).alias("best"))
+def random_search(data: LearningRows, candidates: list[dict], estimator: ForestParams, k: int = 5,
+                  scorer: str = "business_cost") -> DataFrame:
+    """Score every candidate by stratified k-fold cross-validation: ``business_cost`` (least wins) or ``fbeta``, beta 2."""
+    counts = models.cross_validate_forests(data, [replace(estimator, **c) for c in candidates], k)
+    least_wins = scorer == "business_cost"
+    if least_wins:
+        score = FN_COST * F.col("fn") + FP_COST * F.col("fp")
+    else:
+        score = F.coalesce(F.try_divide(5 * F.col("tp"), 5 * F.col("tp") + 4 * F.col("fn") + F.col("fp")), F.lit(0.0))
+    table = counts.groupBy("trial").agg(F.avg(score).alias("mean_score"), F.stddev_pop(score).alias("std_score"))
+    # One row per candidate: a few dozen.
+    scored = {r["trial"]: r for r in table.collect()}
+    best = min(scored, key=lambda t: (scored[t]["mean_score"] * (1 if least_wins else -1), t))
+    rows = [(t, json.dumps(c, sort_keys=True), float(scored[t]["mean_score"]), float(scored[t]["std_score"]), t == best)
+            for t, c in enumerate(candidates)]
+    return data.rows.sparkSession.createDataFrame(
+        rows, "trial INT, params STRING, mean_score DOUBLE, std_score DOUBLE, best BOOLEAN")
 
 
 _SEARCH_CACHE: dict[tuple, DataFrame] = {}
 
 
-def searched_trials(spark: SparkSession, tables_dir: str, train: DataFrame, n_iter: int, k: int, scorer: str,
-                    seed: int) -> DataFrame:
-    """The trial table of the seeded search over these tables, run once per session.
-
-    The search is deterministic in (tables, n_iter, k, scorer, seed), so the
-    tuning job and the training run share one result.
-    """
-    key = (spark.sparkContext.applicationId, tables_state(spark, tables_dir), n_iter, k, scorer, seed)
+def searched_trials(spark: SparkSession, tables_dir: str, n_iter: int, k: int, scorer: str, seed: int,
+                    estimator: ForestParams | None = None, space: dict[str, list] | None = None) -> DataFrame:
+    """The trial table of the seeded search over these tables, run once per session."""
+    estimator, space = replace(estimator or ForestParams(), seed=seed), space or FOREST_SPACE
+    key = (spark.sparkContext.applicationId, tables_state(spark, tables_dir), n_iter, k, scorer, estimator,
+           json.dumps(space, sort_keys=True))
     if key not in _SEARCH_CACHE:
-        candidates = draw_candidates(BALANCED_FOREST_SPACE, n_iter, seed)
-        _SEARCH_CACHE[key] = materialize(random_search(train, candidates, k, scorer, seed))
+        data = learning_rows(spark, tables_dir, seed)
+        _SEARCH_CACHE[key] = random_search(data, draw_candidates(space, n_iter, seed), estimator, k, scorer)
     return _SEARCH_CACHE[key]
 
 
-def random_search_cv(spark: SparkSession, tables_dir: str, n_iter: int = 50, k: int = 5,
-                     scorer: str = "business_cost", seed: int = 42) -> DataFrame:
-    """Trial table of a random search of the balanced forest; the best is refitted and saved."""
-    data, standardizer, train, _ = md.prepared(spark, tables_dir)
-    table = searched_trials(spark, tables_dir, train, n_iter, k, scorer, seed)
-    best = json.loads(table.where("best").first()["params"])
-    model = models.fit_balanced_forest(train, BalancedForestParams(seed=seed, **best))
-    TrainedModel("balanced_forest", model, standardizer, data.fields).save(
+def _refit_best(spark: SparkSession, tables_dir: str, trials: DataFrame, seed: int,
+                estimator: ForestParams | None = None) -> TrainedModel:
+    data, standardizer, _, _ = md.prepared(spark, tables_dir)
+    best = replace(estimator or ForestParams(), seed=seed, **json.loads(trials.where("best").first()["params"]))
+    model = models.fit_forest(learning_rows(spark, tables_dir, seed), best)
+    return TrainedModel("forest", model, standardizer, data.fields)
+
+
+def random_search_cv(spark: SparkSession, tables_dir: str, n_iter: int = 50, k: int = 5, scorer: str = "business_cost",
+                     seed: int = 42, estimator: ForestParams | None = None,
+                     space: dict[str, list] | None = None) -> DataFrame:
+    """Trial table of a random search over forests (balanced by default); the best is refitted and saved."""
+    table = searched_trials(spark, tables_dir, n_iter, k, scorer, seed, estimator, space)
+    _refit_best(spark, tables_dir, table, seed, estimator).save(
         spark, output_dir(spark, "random_search_cv", "best_model"), overwrite=True)
     return table
 
@@ -271,13 +248,11 @@ def holdout_metrics(preds: DataFrame) -> DataFrame:
 def model_training_run(spark: SparkSession, tables_dir: str, n_iter: int = 50, k: int = 5,
                        seed: int = 42) -> DataFrame:
     """Holdout split, random search on business cost, refit, metrics, registration."""
-    data, standardizer, train, test = md.prepared(spark, tables_dir)
+    _, _, _, test = md.prepared(spark, tables_dir)
     run_dir = output_dir(spark, "model_training_run", _tables_key(tables_dir))
-    trials = searched_trials(spark, tables_dir, train, n_iter, k, "business_cost", seed)
+    trials = searched_trials(spark, tables_dir, n_iter, k, "business_cost", seed)
     trials.write.mode("overwrite").parquet(f"{run_dir}/trials")
-    best = json.loads(trials.where("best").first()["params"])
-    model = models.fit_balanced_forest(train, BalancedForestParams(seed=seed, **best))
-    trained = TrainedModel("balanced_forest", model, standardizer, data.fields)
+    trained = _refit_best(spark, tables_dir, trials, seed)
     result = holdout_metrics(trained.predict(test))
     result.write.mode("overwrite").parquet(f"{run_dir}/metrics")
     write_csv_report(importance_table(spark, trained).orderBy(F.desc("importance"), "feature"),
@@ -289,14 +264,8 @@ def model_training_run(spark: SparkSession, tables_dir: str, n_iter: int = 50, k
 # --------------------------------------------------------------------------- importances and selection
 
 def importance_table(spark: SparkSession, trained: TrainedModel) -> DataFrame:
-    model = trained.model
-    if isinstance(model, BalancedForestModel):
-        values = model.feature_importances()
-    else:
-        vec = model.featureImportances.toArray()
-        s = float(vec.sum())
-        values = [float(v / s) if s > 0 else 0.0 for v in vec]
-    return spark.createDataFrame(list(zip(trained.fields, values)), "feature STRING, importance DOUBLE")
+    return spark.createDataFrame(list(zip(trained.fields, trained.model.feature_importances(), strict=True)),
+                                 "feature STRING, importance DOUBLE")
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,7 +298,7 @@ def select_features_median(spark: SparkSession, tables_dir: str, seed: int = 42)
     data = md.ModelData(rows, fields, columns)
     standardizer = data.standardizer()
     vectors = materialize(data.vectors(standardizer))
-    model = models.fit_balanced_forest(vectors, BalancedForestParams(seed=seed))
+    model = models.fit_forest(LearningRows.prepare(vectors, KEY, seed), ForestParams(seed=seed))
     importances = model.feature_importances()
     ordered = sorted(importances)
     n = len(ordered)

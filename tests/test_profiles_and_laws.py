@@ -72,8 +72,8 @@ def test_trained_model_round_trip(spark, tmp_path):
     rows = [(i, float(i % 7) - 3, float(i % 5) - 2, float((i % 7) > 3)) for i in range(80)]
     df = spark.createDataFrame(rows, "SK_ID_CURR bigint, A double, B double, label double")
     data = VectorAssembler(inputCols=["A", "B"], outputCol="features").transform(df)
-    forest = models.fit_balanced_forest(data, models.BalancedForestParams(num_trees=6, max_depth=3, num_bags=2))
-    trained = TrainedModel("balanced_forest", forest, FeatureStandardizer({"A": (0.0, 1.0)}), ["A", "B"])
+    forest = models.fit_forest(models.LearningRows.prepare(data), models.ForestParams(num_trees=6, max_depth=3))
+    trained = TrainedModel("forest", forest, FeatureStandardizer({"A": (0.0, 1.0)}), ["A", "B"])
     path = str(tmp_path / "model")
     trained.save(spark, path)
     again = TrainedModel.load(spark.newSession(), path)
