@@ -17,7 +17,6 @@ import base64
 import codecs
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +30,9 @@ KEPT_STATES = 150_000
 NO_MERGE = 1 << 40
 #: Bytes that are read before the tokens that are certain by then leave the transducer.
 LOOKAHEAD = 1024
-KEPT_WORDS = 350_000
+#: Bytes of words and their ids that are remembered, with what Python adds to each.
+KEPT_BYTES = 64_000_000
+WORD_BYTES = 250
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -134,7 +135,8 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words: dict[str, bytes | None] = {}
+        self.words: dict[str, bytes] = {}
+        self.held = 0
 
     def _pack(self, text: str) -> bytes:
         ids = [i for piece in self.split(text) for i in self.transducer.encode(piece.encode())]
@@ -148,8 +150,9 @@ class Codec:
         remembered. Texts with other white space before a space go the direct way.
         """
         first, *rest = text.split(" ")
-        if len(self.words) > KEPT_WORDS:
+        if self.held > KEPT_BYTES:
             self.words.clear()
+            self.held = 0
         words, out = self.words, [b""]
         if rest and (not first or first[-1].isspace()):
             return self._pack(text)
@@ -159,28 +162,29 @@ class Codec:
                 if not word or word[-1].isspace():
                     break
                 ids = words[word] = self._pack(" " + word)
+                self.held += WORD_BYTES + 4 * len(word) + len(ids)
             out.append(ids)
         else:
             out[0] = self._pack(first)
             return b"".join(out)
         return self._pack(text)
 
-    def decode(self, packed: bytes, step: int = 65_536) -> Iterator[str]:
-        """Text of packed ids, piece by piece; characters that span pieces stay whole."""
-        decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
-        token = self.transducer.tokens.__getitem__
-        ids = np.frombuffer(packed, dtype="<u4")
-        for start in range(0, len(ids), step):
-            yield decoder.decode(b"".join(map(token, ids[start:start + step].tolist())))
-        yield decoder.decode(b"", final=True)
+    def decode(self, packed: bytes) -> str:
+        """Text of packed ids."""
+        return "".join(decoded(self.transducer.tokens, packed))
 
 
-@lru_cache(maxsize=1)
-def _codec(rank_file: bytes) -> Codec:
-    """The codec of a Python worker, kept from task to task with the states and words it has built."""
-    return Codec(parse_ranks(rank_file))
+def decoded(tokens: dict[int, bytes], packed: bytes, step: int = 65_536) -> Iterator[str]:
+    """Text of packed ids, piece by piece; characters that span pieces stay whole."""
+    decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
+    ids = np.frombuffer(packed, dtype="<u4")
+    for start in range(0, len(ids), step):
+        yield decoder.decode(b"".join(map(tokens.__getitem__, ids[start:start + step].tolist())))
+    yield decoder.decode(b"", final=True)
 
 
+# A codec grows with the words that it meets, so each partition has its own, and its memory is free for the next stage.
+
 def _shared_ranks(spark: SparkSession, rank_path: str):
     with open(rank_path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())
@@ -192,7 +196,7 @@ def encode_text(spark: SparkSession, rank_path: str, text: Column) -> Column:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(rank_file.value)
+        codec = Codec(parse_ranks(rank_file.value))
         for batch in batches:
             yield batch.map(codec.encode).astype(object)
 
@@ -205,9 +209,9 @@ def decode_ids(spark: SparkSession, rank_path: str, ids: Column) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(rank_file.value)
+        tokens = {rank: token for token, rank in parse_ranks(rank_file.value).items()}
         for batch in batches:
-            yield batch.map(lambda packed: "".join(codec.decode(packed))).astype(object)
+            yield batch.map(lambda packed: "".join(decoded(tokens, packed))).astype(object)
 
     return decode(F.coalesce(ids, F.lit(b"")))
 
@@ -216,11 +220,20 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
     """``docs`` with ``ids`` (packed) and ``decoded``, the text that the ids give back.
 
     Rows, repeated ones too, stay as they are; existing columns of these names
-    are replaced.
+    are replaced. One worker does both, so a task holds one codec.
     """
-    spark = docs.sparkSession
-    encoded = docs.withColumn("ids", encode_text(spark, rank_path, F.col("text")))
-    return encoded.withColumn("decoded", decode_ids(spark, rank_path, F.col("ids")))
+    rank_file = _shared_ranks(docs.sparkSession, rank_path)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = Codec(parse_ranks(rank_file.value))
+        for batch in batches:
+            ids = [codec.encode(text) for text in batch]
+            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(packed) for packed in ids]}, dtype=object)
+
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("ids", "decoded")]
+    return docs.select(*kept, both(F.coalesce("text", F.lit(""))).alias("_coded")).select(
+        *kept, "_coded.ids", "_coded.decoded")
 
 
 def default_rank_path() -> str:

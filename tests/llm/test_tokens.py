@@ -31,7 +31,7 @@ def test_transducer_equals_library(odd_texts):
     for text in odd_texts:
         packed = codec.encode(text)
         assert np.frombuffer(packed, "<u4").tolist() == library.encode_ordinary(text)
-        assert "".join(codec.decode(packed, step=3)) == text
+        assert "".join(byte_bpe.decoded(codec.transducer.tokens, packed, step=3)) == codec.decode(packed) == text
 
 
 def test_chunked_counts_equal_library(odd_texts):
