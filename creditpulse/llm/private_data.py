@@ -142,8 +142,7 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, disclosure: float, supp
     pairs = _written(pairs, "terms_near_values")
     if pairs.isEmpty():
         return None
-    terms = _words(texts).join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
-        F.count("*").alias("term_texts"))
+    terms = _words(texts).groupBy("term").agg(F.count("*").alias("term_texts"))
     values = rows.groupBy("value").agg(F.countDistinct("row").alias("value_texts"))
     information = F.log2(F.lit(float(texts.count())) / F.col("value_texts"))
     pmi = information + F.log2(F.col("together") / F.greatest("term_texts", "together"))
