@@ -37,10 +37,8 @@ COMMON = 64
 #: Documents whose sets are fetched with a broadcast list of ids; beyond it the list is joined by a shuffle.
 BROADCAST_IDS = 4_000_000
 KEPT_WORDS = 150_000
-_UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-_SPACES = str.maketrans("\t\n\v\f\r", "     ")
 _ODD = [np.uint64(int(n) * 2 + 1) for n in np.random.default_rng(5).integers(2**40, 2**62, 8)]
-_words: dict[str, int] = {}
+_words: dict[bytes, int] = {}
 
 
 def _mixed(x: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -53,11 +51,11 @@ def _mixed(x: np.ndarray, salt: int = 0) -> np.ndarray:
 
 def shingles(text: str, n: int = WORDS) -> np.ndarray:
     """Sorted distinct hashes of the word n-grams; a shorter text is one n-gram, one without words has none."""
-    words = text.translate(_UPPER).translate(_SPACES).split(" ")
+    words = text.encode().lower().split()  # of bytes: ASCII letters and white space only
     if len(_words) > KEPT_WORDS:
         _words.clear()
     known = _words.get
-    codes = [known(w) or _words.setdefault(w, xxhash.xxh64_intdigest(w.encode())) for w in words if w]
+    codes = [known(w) or _words.setdefault(w, xxhash.xxh64_intdigest(w)) for w in words]
     hashes = np.array(codes, dtype=np.uint64)
     if not len(hashes):
         return hashes
@@ -104,17 +102,23 @@ def signatures(found: np.ndarray) -> tuple[np.ndarray, int]:
 
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row per document; the signatures of a set go with the first document of the partition that has it."""
-    seen = set()
+    seen: set[int] = set()
+    sets: dict[int, tuple[int, int]] = {}  # hash of the text: key and size of its set
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            found = shingles(text)
-            key = xxhash.xxh64_intdigest(found.tobytes()) - 2**63
-            handed, spare = (None, None) if key in seen else signatures(found)
-            rows.append((doc_id, key, len(found), spare, None if handed is None else handed.view(np.int64)))
-            seen.add(key)
-        yield pd.DataFrame(rows, columns=["doc_id", "key", "size", "spare", "signatures"]).astype(
+        for doc_id, text, text_hash in zip(batch["doc_id"], batch["text"], batch["text_hash"], strict=True):
+            handed = spare = None
+            if text_hash not in sets:
+                found = shingles(text)
+                key = xxhash.xxh64_intdigest(found.tobytes()) - 2**63
+                sets[text_hash] = key, len(found)
+                if key not in seen:
+                    handed, spare = signatures(found)
+                    seen.add(key)
+            rows.append((doc_id, text_hash, *sets[text_hash], spare, None if handed is None else handed.view(np.int64)))
+        yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "key", "size", "spare", "signatures"]).astype(
             {"doc_id": "Int64", "spare": "Int64"})
+    _words.clear()
 
 
 def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,7 +200,7 @@ def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b: document ids) whose sets are similar enough, checked exactly.
+    """The pairs (a, b) whose sets are similar enough, checked exactly.
 
     ``sets`` has id, size, bits, long_bits and shingles. Sizes and parity bits rule most
     others out before whole sets are fetched: 512 bits first, then as many as the sets need.
@@ -257,7 +261,7 @@ def _apart(found: DataFrame, labels: DataFrame, heads: DataFrame, sets: DataFram
     split = members.groupBy("crowd").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
         "low != high").select("crowd")
     needy = (members.filter(F.col("n") > COMMON).groupBy("id").agg(F.count("*").alias("common"))
-             .join(heads.select(F.col("head").alias("id"), "spare"), "id").filter("common > spare").select("id"))
+             .join(heads.select(F.col("key").alias("id"), "spare"), "id").filter("common > spare").select("id"))
     members = materialize(members.join(split, "crowd").join(needy.withColumn("needy", F.lit(True)), "id", "left"))
     other = members.select("crowd", *[F.col(c).alias(f"{c}2") for c in ("id", "size", "bits", "component")])
     pairs = members.filter((F.col("n") <= COMMON) | F.col("needy")).join(other, "crowd").filter(
@@ -266,55 +270,55 @@ def _apart(found: DataFrame, labels: DataFrame, heads: DataFrame, sets: DataFram
 
 
 def _signature_matches(spark: SparkSession, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Documents (doc_id, key and size of the set), sets (key, head, spare), and pairs of heads with a common signature.
+    """Documents (doc_id, text_hash, key, size), sets (key, head, spare), and pairs of sets with a common signature.
 
-    The signatures are the largest table of the join, so they are removed as soon as they are matched.
+    A set's head is a document that has it. The signatures are the largest table of the join, so they are removed as
+    soon as they are matched.
     """
     path = fresh_output_dir(spark, "shingle_signatures")
-    texts.mapInPandas(_signed, "doc_id long, key long, size long, spare long, signatures array<long>").write.parquet(path)
+    texts.mapInPandas(_signed, "doc_id long, text_hash long, key long, size long, spare long, signatures array<long>"
+                      ).write.parquet(path)
     signed = spark.read.parquet(path)
     heads = materialize(signed.filter("size > 0").groupBy("key").agg(
-        F.min("doc_id").alias("head"), F.max("spare").alias("spare")))
+        F.min(F.struct("doc_id", "text_hash")).alias("head"), F.max("spare").alias("spare")))
     rows = (signed.filter(F.col("signatures").isNotNull())
             .select(F.explode("signatures").alias("signature"), "key", F.col("size").cast("int"))
             .repartition("signature").sortWithinPartitions("signature", "key"))
-    found = materialize(rows.mapInPandas(_candidates, "a long, b long, crowd long"))
-    of = [heads.select(F.col("key").alias(c), F.col("head").alias(f"{c}_id")) for c in "ab"]
-    found = materialize(found.distinct().join(of[0], "a").join(of[1], "b").select(
-        F.col("a_id").alias("a"), F.col("b_id").alias("b"), "crowd").dropna(subset=["a", "b"]))
-    signed = materialize(signed.select("doc_id", "key", "size"))
+    found = materialize(materialize(rows.mapInPandas(_candidates, "a long, b long, crowd long")).distinct())
+    signed = materialize(signed.select("doc_id", "text_hash", "key", "size"))
     remove_fresh_dir(spark, path)
     return signed, heads, found
 
 
-def _write_sets(texts: DataFrame, found: DataFrame, path: str) -> None:
-    """Write the sets of all documents that a pair names: id, size, bits, long_bits, shingles."""
-    wanted = _few(materialize(found.select(F.col("a").alias("doc_id")).union(found.select("b")).distinct()))
+def _write_sets(texts: DataFrame, heads: DataFrame, found: DataFrame, path: str) -> None:
+    """Write all sets that a pair names: id (the set's key), size, bits, long_bits, shingles."""
+    named = found.select(F.col("a").alias("key")).union(found.select("b")).distinct()
+    wanted = _few(materialize(heads.join(named, "key").select("key", "head.text_hash")))
 
     @F.pandas_udf("shingles array<long>, bits array<long>, long_bits array<long>")
-    def shingle_sets(batch: pd.Series) -> pd.DataFrame:
-        sets = [shingles(text) for text in batch]
-        return pd.DataFrame({"shingles": [s.view(np.int64) for s in sets], "bits": [parity(s) for s in sets],
-                             "long_bits": [long_parity(s) for s in sets]})
+    def shingle_sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingles(text) for text in batch]
+            yield pd.DataFrame({"shingles": [s.view(np.int64) for s in sets], "bits": [parity(s) for s in sets],
+                                "long_bits": [long_parity(s) for s in sets]})
+        _words.clear()
 
-    (texts.join(wanted, "doc_id").groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
+    (texts.join(wanted, "text_hash").groupBy(F.col("key").alias("id")).agg(F.min("text").alias("text"))
      .select("id", shingle_sets("text").alias("s")).select("id", "s.*", F.size("s.shingles").alias("size"))
      .write.parquet(path))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+def _with_text_hash(docs: DataFrame, name: str = "text_hash") -> DataFrame:
+    return docs.withColumn(name, F.xxhash64(F.coalesce("text", F.lit(""))))
 
-    Documents are linked when the sets of their lower-cased word 5-grams have a
-    Jaccard similarity of at least 0.8; a component is what links connect, named by
-    its smallest id. A text without words, or a null one, is linked with nothing.
-    Rows that repeat an id keep their own row; a null id is never linked.
-    """
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``size`` and ``component`` (the key of a set; null without words) of every document."""
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = _with_text_hash(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     signed, heads, found = _signature_matches(spark, texts)
     sets_path = fresh_output_dir(spark, "shingle_sets")
-    _write_sets(texts, found, sets_path)
+    _write_sets(texts, heads, found, sets_path)
     sets = spark.read.parquet(sets_path)
     first = _with_hubs(found)
     links = materialize(linked(found.filter("crowd is null and a != b").select("a", "b").union(first).distinct(), sets))
@@ -323,11 +327,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         labels = components(links.union(more))
     remove_fresh_dir(spark, sets_path)
-    named = heads.join(labels, F.col("head") == F.col("id"), "left").select(
-        "key", F.coalesce("component", "head").alias("component"))
-    return signed.select("doc_id", "key", "size").join(named, "key", "left").select(
+    return signed.join(labels, F.col("key") == F.col("id"), "left").select(
+        "doc_id", "text_hash", "size", F.when(F.col("size") > 0, F.coalesce("component", "key")).alias("component"))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+
+    Documents are linked when the sets of their lower-cased word 5-grams have a
+    Jaccard similarity of at least 0.8; a component is what links connect, named by
+    its smallest id. A text without words, or a null one, is linked with nothing.
+    Rows that repeat an id keep their own row and links; a row with a null id has no component.
+    """
+    groups = materialize(_grouped(docs))
+    names = groups.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("name"))
+    return groups.join(names, "component", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("name", "doc_id")).alias("component_id"))
 
 
 def _few(ids: DataFrame) -> DataFrame:
@@ -340,15 +356,22 @@ def one_per_group(docs: DataFrame) -> DataFrame:
 
     Texts without words and rows with a null id stay; of equal rows one stays.
     """
-    groups = materialize(near_duplicate_groups(docs))
-    others = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(_few(others), "doc_id", "left_anti")
-    repeated = materialize(groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").select(
-        "doc_id"))
-    if repeated.isEmpty():
-        return kept.select(*docs.columns)
-    once = kept.join(_few(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(_few(repeated), "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    groups = materialize(_grouped(docs).filter("component is not null and doc_id is not null").groupBy(
+        "component", "doc_id", "text_hash").agg(F.count("*").alias("rows")))
+    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    marked = materialize(groups.join(first, "component").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "rows",
+        (F.struct("doc_id", "text_hash") == F.col("first")).alias("stays")))
+
+    def of(rows: DataFrame) -> tuple[DataFrame, Column]:
+        return _few(rows.select("_id", "_hash")), (F.col("doc_id") == F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+
+    kept = _with_text_hash(docs, "_text_hash").join(*of(marked.filter("not stays")), "left_anti")
+    repeated = materialize(marked.filter("stays and rows > 1"))
+    if not repeated.isEmpty():
+        once = kept.join(*of(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(*of(repeated), "left_anti").unionByName(once)
+    return kept.select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,15 @@ def test_long_parity_never_exceeds_the_difference(spark):
     assert all(0.6 * n <= bits <= n for bits, n in zip(found, apart, strict=True))
 
 
+def test_join_keeps_links_of_repeated_ids(spark):
+    one, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(1, one), (5, one + " more"), (5, other), (7, other + " more"), (8, other)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r["doc_id"], r["component_id"]) for r in ngram_join.near_duplicate_groups(table).collect())
+    assert found == [(1, 1), (5, 1), (5, 5), (7, 5), (8, 5)]
+    assert sorted(tuple(r) for r in ngram_join.one_per_group(table).collect()) == [(1, one), (5, other)]
+
+
 def test_join_takes_odd_rows(docs, no_docs, texts):
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.near_duplicate_groups(docs).collect()}
     assert found.pop(None) == (1, None)
