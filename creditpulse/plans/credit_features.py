@@ -186,7 +186,11 @@ def bureau_features(spark: SparkSession, tables_dir: str, limit: int | None = No
     bureau = _read(spark, tables_dir, "bureau", limit)
     balance = _read(spark, tables_dir, "bureau_balance", limit)
     statuses = distinct_values(balance, ["STATUS"])["STATUS"]
-    rollup = bureau_balance_rollup(balance, statuses)
+    return credits_per_applicant(bureau, bureau_balance_rollup(balance, statuses))
+
+
+def credits_per_applicant(bureau: DataFrame, rollup: FeatureFrame) -> FeatureFrame:
+    """Bureau credits with the features of their monthly balances, reduced per applicant."""
     vocab = distinct_values(bureau, BUREAU_CATEGORIES)
     rows = bureau.join(rollup.df, "SK_ID_BUREAU", "left")
     refs = {name: internal for name, internal in rollup.features}
