@@ -49,6 +49,7 @@ class Transducer:
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
         self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.halves: dict[int, list[int]] = {}
         self._restart()
 
     def _restart(self) -> None:
@@ -57,11 +58,11 @@ class Transducer:
         self.numbers = {self.states[0]: 0}
         self.arcs: dict[int, tuple[int, int]] = {}
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Merge by lowest rank, leftmost first. Used on token pairs, when a state is built."""
+    def merge(self, piece: bytes, below: int = NO_MERGE) -> list[int]:
+        """Merge by lowest rank, leftmost first, as long as ranks are below the given one."""
         parts = [piece[i:i + 1] for i in range(len(piece))]
         ranks = [self.ranks.get(a + b, NO_MERGE) for a, b in zip(parts, parts[1:], strict=False)]
-        while ranks and (lowest := min(ranks)) < NO_MERGE:
+        while ranks and (lowest := min(ranks)) < below:
             i = ranks.index(lowest)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
             del ranks[i]
@@ -70,16 +71,39 @@ class Transducer:
                     ranks[k] = self.ranks.get(parts[k] + parts[k + 1], NO_MERGE)
         return [self.ranks[p] for p in parts]
 
+    def _halves(self, token: int) -> list[int]:
+        """The two tokens whose merge makes this one; none for a single byte, more if no merges make it."""
+        if token not in self.halves:
+            piece = self.tokens[token]
+            self.halves[token] = self.merge(piece, token) if len(piece) > 1 else []
+        return self.halves[token]
+
     def _follows(self, last: int, token: int) -> bool:
         """Whether ``token`` stays a token of its own after ``last`` (-1: at the start)."""
         key = (last, token)
         if key not in self.pairs:
             if len(self.pairs) > KEPT_STATES:
                 self.pairs.clear()
-            apart = [token] if last < 0 else [last, token]
-            self.pairs[key] = self.merge(b"".join(map(self.tokens.__getitem__, apart))) == apart
+            self.pairs[key] = len(self._halves(token)) <= 2 and (last < 0 or self._stay_apart(last, token))
         return self.pairs[key]
 
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether two neighbours are never merged across their border.
+
+        Their merges are undone from the last one back. At each step the pieces at the border would have been merged,
+        had their rank come before that of the merge just undone.
+        """
+        limit, tokens, ranks = NO_MERGE, self.tokens, self.ranks
+        while ranks.get(tokens[left] + tokens[right], NO_MERGE) >= limit:
+            of_left, of_right = self._halves(left), self._halves(right)
+            if of_left and (left > right or not of_right):
+                limit, left = left, of_left[-1]
+            elif of_right:  # of equal merges the left one comes first, so a border piece wins a tie here
+                limit, right = right + 1, of_right[0]
+            else:
+                return True
+        return False
+
     def _arc(self, state: int, byte: int) -> tuple[int, int]:
         """Build the step from a state on a byte: the next state, and the last token of the text so far."""
         open_positions, here = [], -1
