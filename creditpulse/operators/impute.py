@@ -3,77 +3,80 @@
 Iterative imputation starts from column means and then, round after round,
 regresses each incomplete column on all the others (ridge regression on
 standardised predictors) over the rows where it is observed, and replaces
-its missing entries with the predictions. Each regression needs only the
-normal-equation sums ``X'X`` and ``X'y``: one aggregation over the rows,
-whose result has ``(d + 1)^2`` numbers and is solved on the driver. Every
-round ends with a reliable checkpoint so the plan does not grow with the
-number of rounds.
+its missing entries with the predictions.
+
+Every filled value is a linear function of the values that its row does have,
+the same one for all rows that miss the same columns. So the rounds need only
+the second moments of each such pattern, collected once; they work on these
+functions and never on rows.
 """
 
 from __future__ import annotations
 
+from operator import add, mul
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditpulse.functions.columns import col
-from creditpulse.session import checkpoint_dir, materialize
-
-
-def _normal_equations(df: DataFrame, target: str, predictors: list[str], mask: str,
-                      means: dict, stds: dict) -> tuple[np.ndarray, np.ndarray, int]:
-    z = [F.lit(1.0)] + [(F.col(p) - F.lit(means[p])) / F.lit(stds[p]) for p in predictors]
-    observed = df.where(F.col(mask))
-    sums = []
-    for i in range(len(z)):
-        for j in range(i, len(z)):
-            sums.append(F.sum(z[i] * z[j]).alias(f"g{i}_{j}"))
-        sums.append(F.sum(z[i] * F.col(target)).alias(f"b{i}"))
-    row = observed.agg(F.count(F.lit(1)).alias("n"), *sums).first()
-    k = len(z)
-    gram = np.zeros((k, k))
-    rhs = np.zeros(k)
-    for i in range(k):
-        for j in range(i, k):
-            gram[i, j] = gram[j, i] = row[f"g{i}_{j}"] or 0.0
-        rhs[i] = row[f"b{i}"] or 0.0
-    return gram, rhs, row["n"]
-
-
-def iterative_impute(df: DataFrame, key: str, columns: list[str], rounds: int = 10, ridge: float = 1.0,
-                     tol: float = 1e-6) -> DataFrame:
-    """Fill nulls of ``columns`` by round-robin ridge regressions on the other columns."""
-    checkpoint_dir(df.sparkSession)
-    stats = df.agg(*[F.avg(col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)],
-                   *[F.stddev_pop(col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(columns)]).first()
-    means = {c: stats[f"m{i}"] if stats[f"m{i}"] is not None else 0.0 for i, c in enumerate(columns)}
-    stds = {c: stats[f"s{i}"] if stats[f"s{i}"] else 1.0 for i, c in enumerate(columns)}
-    masks = {c: f"_obs{i}" for i, c in enumerate(columns)}
-    work = df.select(col(key).alias(key),
-                     *[col(c).isNotNull().alias(masks[c]) for c in columns],
-                     *[F.coalesce(col(c).cast("double"), F.lit(means[c])).alias(c) for c in columns])
-    work = materialize(work)
-    counts = work.agg(*[F.count_if(~F.col(masks[c])).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    incomplete = sorted([c for i, c in enumerate(columns) if counts[f"n{i}"] > 0],
-                        key=lambda c: counts[f"n{columns.index(c)}"])
+
+
+def _fill_functions(moments: np.ndarray, seen: np.ndarray, order: list[int], rounds: int, ridge: float) -> np.ndarray:
+    """For each pattern the matrix that turns (1, values, 0 where missing) into the completed row.
+
+    ``moments`` holds the summed outer products of those vectors by pattern, ``seen`` what each pattern observes.
+    """
+    width = seen.shape[1]
+    fill = np.where(seen[:, :, None], np.eye(width), 0.0)
     for _ in range(rounds):
-        change = 0.0
-        for target in incomplete:
-            predictors = [c for c in columns if c != target]
-            gram, rhs, n = _normal_equations(work, target, predictors, masks[target], means, stds)
-            if n == 0:
+        for target in order:
+            has = seen[:, target]
+            if not has.any():
                 continue
-            penalty = ridge * np.eye(len(rhs))
-            penalty[0, 0] = 0.0
-            coef = np.linalg.solve(gram + penalty, rhs)
-            pred = F.lit(float(coef[0]))
-            for w, p in zip(coef[1:], predictors):
-                pred = pred + F.lit(float(w)) * (F.col(p) - F.lit(means[p])) / F.lit(stds[p])
-            updated = F.when(F.col(masks[target]), F.col(target)).otherwise(pred)
-            delta = work.where(~F.col(masks[target])).agg(F.max(F.abs(updated - F.col(target)))).first()[0]
-            change = max(change, (delta or 0.0) / stds[target])
-            work = work.withColumn(target, updated)
-        work = materialize(work)
-        if change < tol:
-            break
-    return work.select(key, *columns)
+            others = np.arange(width) != target
+            gram = (fill[has] @ moments[has] @ fill[has].transpose(0, 2, 1)).sum(0)
+            penalty = np.diag(np.r_[0.0, np.full(width - 2, ridge)])
+            weights = np.linalg.solve(gram[np.ix_(others, others)] + penalty, gram[others, target])
+            fill[~has, target] = weights @ fill[~has][:, others]
+    return fill
+
+
+def iterative_impute(df: DataFrame, key: str, columns: list[str], rounds: int = 10, ridge: float = 1.0) -> DataFrame:
+    """Fill nulls of ``columns`` by round-robin ridge regressions on the other columns, fewest nulls first.
+
+    A column without any value becomes 0. The driver holds a small matrix for each combination of missing columns
+    that occurs; for n incomplete columns there are at most 2 ** n.
+    """
+    values = [col(c).cast("double") for c in columns]
+    stats = df.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(values)],
+                   *[F.stddev_pop(v).alias(f"s{i}") for i, v in enumerate(values)]).first()
+    means = [stats[f"m{i}"] or 0.0 for i in range(len(columns))]
+    stds = [stats[f"s{i}"] or 1.0 for i in range(len(columns))]
+    known = [F.lit(1.0), *[F.coalesce((v - m) / s, F.lit(0.0)) for v, m, s in zip(values, means, stds, strict=True)]]
+    missing = F.concat(*[F.when(v.isNull(), "1").otherwise("0") for v in values])
+    work = df.select(col(key).alias(key), missing.alias("_missing"), F.array(*known).alias("_known"),
+                     *[v.alias(c) for v, c in zip(values, columns, strict=True)])
+
+    width = len(known)
+    upper = [(i, j) for i in range(width) for j in range(i, width)]
+    found = work.groupBy("_missing").agg(*[F.sum(F.col("_known")[i] * F.col("_known")[j]) for i, j in upper]).collect()
+    if not found:
+        return work.select(key, *[col(c) for c in columns])
+    moments = np.zeros((len(found), width, width))
+    for (i, j), sums in zip(upper, np.array([r[1:] for r in found], dtype=float).T, strict=True):
+        moments[:, i, j] = moments[:, j, i] = sums
+    seen = np.array([[True, *(c == "0" for c in r["_missing"])] for r in found])
+    gaps = (moments[:, 0, 0, None] * ~seen).sum(0)
+    order = sorted(np.flatnonzero(gaps), key=gaps.__getitem__)
+    fill = _fill_functions(moments, seen, order, rounds, ridge)
+
+    functions = df.sparkSession.createDataFrame(
+        [(r["_missing"], matrix[1:].tolist()) for r, matrix in zip(found, fill, strict=True)],
+        "_missing STRING, _fill ARRAY<ARRAY<DOUBLE>>")
+
+    def filled(i: int) -> F.Column:
+        guess = F.aggregate(F.zip_with(F.col("_fill")[i], "_known", mul), F.lit(0.0), add)
+        return F.coalesce(col(columns[i]), guess * stds[i] + means[i]).alias(columns[i])
+
+    return work.join(functions, "_missing").select(key, *[filled(i) for i in range(len(columns))])

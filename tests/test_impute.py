@@ -37,3 +37,24 @@ def test_standardizer_imputes_then_scales(spark):
     assert out[(1, "g")] == 0.0 and out[(1, "h")] == 0.0
     values = np.array([out[(k, "f")] for k in (1, 2, 3, 4)])
     assert np.isclose(values.mean(), 0.0) and np.isclose(values.std(), 1.0)
+
+
+def test_iterative_imputation_equals_regressions_on_rows(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 4)) @ rng.normal(size=(4, 4)) * [1, 10, 0.1, 3] + [0, 50, 1, -2]
+    gone = rng.random(x.shape) < [0.0, 0.1, 0.3, 0.5]
+    pdf = pd.DataFrame(np.where(gone, np.nan, x), columns=list("abcd")).assign(k=range(400), e=np.nan)
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "a double, b double, c double, d double, k int, e double")
+    got = iterative_impute(df, "k", list("abcde"), rounds=3, ridge=2.0).toPandas().sort_values("k")
+    z = np.where(gone, np.nan, x)
+    mean, std = np.nanmean(z, 0), np.nanstd(z, 0)
+    z = np.nan_to_num((z - mean) / std)
+    for _ in range(3):
+        for j in (1, 2, 3):
+            others = np.column_stack([np.ones(400), np.delete(z, j, 1)])
+            has = ~gone[:, j]
+            penalty = np.diag([0.0, 2.0, 2.0, 2.0])
+            weights = np.linalg.solve(others[has].T @ others[has] + penalty, others[has].T @ z[has, j])
+            z[~has, j] = others[~has] @ weights
+    assert np.allclose(got[list("abcd")], z * std + mean, atol=1e-9) and (got["e"] == 0).all()
+    assert iterative_impute(df.limit(0), "k", ["a", "b"]).count() == 0
