@@ -261,6 +261,12 @@ def model_training_run(spark: SparkSession, tables_dir: str, n_iter: int = 50, k
     return result
 
 
+def chosen_params(spark: SparkSession, tables_dir: str, seed: int = 42) -> ForestParams:
+    """The setting that the last :func:`model_training_run` over these tables chose."""
+    trials = spark.read.parquet(output_dir(spark, "model_training_run", _tables_key(tables_dir)) + "/trials")
+    return ForestParams(seed=seed, **json.loads(trials.where("best").first()["params"]))
+
+
 # --------------------------------------------------------------------------- importances and selection
 
 def importance_table(spark: SparkSession, trained: TrainedModel) -> DataFrame:
