@@ -10,6 +10,7 @@ offsets, and neighbouring chunks are spliced at a boundary that both agree on.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +22,7 @@ CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 512
 CACHED_WORDS = 800_000
 BATCH_CHARS = 1_000_000
+_SPACE = re.compile(r"\s")
 
 
 def _starts(tokenizer, text: str, begin: int, end: int) -> list[int]:
@@ -35,17 +37,21 @@ def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int
     A boundary is stable where a token starts right after white space: nothing
     to its left can change the tokens to its right. Two chunks are spliced at
     the last stable boundary that both encodings have inside their overlap.
-    Without one, the overlap doubles; once it spans the chunk, the chunk itself
-    grows, so a text without white space is encoded in one piece.
+    Without one, the overlap doubles, at most to all that is not counted yet. The
+    next chunk is as long as that part, so the pieces of a text without white space
+    double and their sum stays in proportion to the text.
     """
     total, counted_to, begin = 0, 0, 0
     end = min(chunk, len(text))
     left = _starts(tokenizer, text, begin, end)
     while end < len(text):
         width = overlap
+        next_end = min(len(text), end + max(chunk, end - counted_to))
         while True:
             next_begin = max(counted_to, end - width)
-            next_end = min(len(text), end + chunk)
+            if next_begin > counted_to and not _SPACE.search(text, next_begin, end - 1):
+                width *= 2
+                continue
             right = _starts(tokenizer, text, next_begin, next_end)
             common = set(left).intersection(right)
             stable = max((p for p in common if next_begin < p < end and text[p - 1].isspace()), default=None)

@@ -51,3 +51,20 @@ def test_tables(docs, no_docs, texts):
     assert all(row["decoded"] == (row["text"] or "") for row in encoded.collect())
     assert token_counts.with_token_counts(no_docs, WORD_FILE).count() == 0
     assert byte_bpe.encode_documents(no_docs, byte_bpe.default_rank_path()).count() == 0
+
+
+def test_long_text_without_white_space_is_encoded_a_few_times_at_most():
+    class Measured:
+        def __init__(self):
+            self.tokenizer, self.chars = Tokenizer.from_file(WORD_FILE), 0
+
+        def encode(self, text, add_special_tokens):
+            self.chars += len(text)
+            return self.tokenizer.encode(text, add_special_tokens=add_special_tokens)
+
+    draw = random.Random(8)
+    text = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(60_000))
+    measured = Measured()
+    assert token_counts.count_in_chunks(measured, text, 1000, 50) == len(
+        measured.tokenizer.encode(text, add_special_tokens=False).ids)
+    assert measured.chars < 4 * len(text)
