@@ -11,7 +11,8 @@ are then checked exactly. Equal documents are joined once, as one set.
 
 Passages that many documents quote can fill a segment, whose signature then joins
 unrelated documents. Documents hand out some segments to spare, so they can do
-without such signatures; only those that can't are compared through them.
+without such signatures. Those that can't are compared through all segments that
+few others have, and only where even these are too few through a common one.
 """
 
 from __future__ import annotations
@@ -66,16 +67,21 @@ def shingles(text: str, n: int = WORDS) -> np.ndarray:
     return np.unique(total)
 
 
-def _band_signatures(found: np.ndarray, band: int) -> tuple[np.ndarray, int]:
-    """Signatures of a set in the size band that holds sizes from 2 ** band to below twice that, and how many to spare."""
-    segments, most = np.uint64(2**band), len(found) // 4
+def _segments(found: np.ndarray, band: int) -> tuple[np.ndarray, ...]:
+    """Content, name and number of n-grams of each filled segment of a set, and the n-grams' hashes by segment."""
     mixed = _mixed(found, 1)
-    place = _mixed(found, 2) % segments
+    place = _mixed(found, 2) % np.uint64(2**band)
     order = np.argsort(place, kind="stable")
     place, mixed = place[order], mixed[order]
     starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
     counts = np.diff(np.r_[starts, len(place)])
-    content, names = np.add.reduceat(mixed, starts), place[starts] * _ODD[7] + np.uint64(band)
+    return np.add.reduceat(mixed, starts), place[starts] * _ODD[7] + np.uint64(band), counts, mixed
+
+
+def _band_signatures(found: np.ndarray, band: int) -> tuple[np.ndarray, int]:
+    """Signatures of a set in the size band that holds sizes from 2 ** band to below twice that, and how many to spare."""
+    most = len(found) // 4
+    content, names, counts, mixed = _segments(found, band)
     full = _mixed(content ^ names, 3)
     if len(full) > most:
         chosen = full[np.lexsort((full, -counts))[:most + 3 + most // 8]]
@@ -88,16 +94,35 @@ def _band_signatures(found: np.ndarray, band: int) -> tuple[np.ndarray, int]:
     return np.unique(np.concatenate(out)), -1
 
 
+def _bands(size: int) -> list[int]:
+    """A set's own size band and, near the upper end, the next one."""
+    band = size.bit_length() - 1
+    return [band] if 5 * size < 4 * 2**(band + 1) else [band, band + 1]
+
+
 def signatures(found: np.ndarray) -> tuple[np.ndarray, int]:
-    """Signatures of a set in its own size band and, near the upper end, in the next one; and how many to spare."""
+    """Signatures of a set in its size bands, and how many to spare."""
     if not len(found):
         return found, 0
-    band = len(found).bit_length() - 1
-    own, spare = _band_signatures(found, band)
-    if 5 * len(found) < 4 * 2**(band + 1):
-        return own, spare
-    more, other = _band_signatures(found, band + 1)
-    return np.concatenate([own, more]), min(spare, other)
+    handed, spare = zip(*[_band_signatures(found, band) for band in _bands(len(found))], strict=True)
+    return np.concatenate(handed), min(spare)
+
+
+def _every_segment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row for each filled segment of each set in each of its size bands."""
+    for batch in batches:
+        rows, held = [], 0
+        for key, values in zip(batch["id"], batch["shingles"], strict=True):
+            found = np.asarray(values, dtype=np.int64).view(np.uint64)
+            for band in _bands(len(found)):
+                content, names, _, _ = _segments(found, band)
+                rows.append(pd.DataFrame({"id": key, "band": band, "segment": _mixed(content ^ names, 3).view(np.int64)}))
+                held += len(content)
+            if held > 500_000:
+                yield pd.concat(rows)
+                rows, held = [], 0
+        if rows:
+            yield pd.concat(rows)
 
 
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -248,10 +273,26 @@ def _with_hubs(found: DataFrame) -> DataFrame:
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
+def _rare_segments(ids: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Segments (segment, id) that at most COMMON of the given sets have, and the sets (id) that need no others.
+
+    A similar set differs in at most a quarter of a set's n-grams. So a set with more rare segments than that, in each of
+    its size bands, has one of them in common with every similar set.
+    """
+    chosen = sets.select("id", "shingles", "size").join(ids, "id", "left_semi")
+    every = materialize(chosen.select("id", "shingles").mapInPandas(_every_segment, "id long, band int, segment long"))
+    rare = every.join(every.groupBy("segment").agg(F.count("*").alias("n")).filter(F.col("n") <= COMMON), "segment")
+    bands = every.groupBy("id", "band").agg(F.lit(0).alias("n")).union(rare.groupBy("id", "band").agg(F.count("*")))
+    fewest = bands.groupBy("id", "band").agg(F.sum("n").alias("n")).groupBy("id").agg(F.min("n").alias("fewest"))
+    enough = fewest.join(chosen.select("id", "size"), "id").filter("fewest > floor(size / 4)").select("id")
+    return rare.select("segment", "id"), enough
+
+
 def _apart(found: DataFrame, labels: DataFrame, heads: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) that share a crowd's signature and are still in different components.
 
-    Through a common signature only documents are compared that can't do without it.
+    Of a common signature's sets only those are needy that can't do without it. They are compared through their rare
+    segments, or with the whole crowd if they have too few.
     """
     members = found.filter("crowd is not null").select("crowd", F.col("b").alias("id"))
     crowds = members.groupBy("crowd").agg(F.count("*").alias("n"))
@@ -263,10 +304,21 @@ def _apart(found: DataFrame, labels: DataFrame, heads: DataFrame, sets: DataFram
     needy = (members.filter(F.col("n") > COMMON).groupBy("id").agg(F.count("*").alias("common"))
              .join(heads.select(F.col("key").alias("id"), "spare"), "id").filter("common > spare").select("id"))
     members = materialize(members.join(split, "crowd").join(needy.withColumn("needy", F.lit(True)), "id", "left"))
-    other = members.select("crowd", *[F.col(c).alias(f"{c}2") for c in ("id", "size", "bits", "component")])
-    pairs = members.filter((F.col("n") <= COMMON) | F.col("needy")).join(other, "crowd").filter(
-        (F.col("component") != F.col("component2")) & _may_link())
-    return pairs.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
+
+    common = members.filter(F.col("n") > COMMON)
+    with_needy = common.filter("needy").select("crowd").distinct()
+    rare, enough = _rare_segments(materialize(common.join(with_needy, "crowd", "left_semi").select("id").distinct()), sets)
+    columns = ["id", "size", "bits", "component", "needy"]
+    described = rare.join(common.select(columns).dropDuplicates(["id"]), "id").select(F.col("segment").alias("crowd"), *columns)
+    members = members.join(enough.withColumn("served", F.lit(True)), "id", "left")
+
+    def met(some: DataFrame, others: DataFrame) -> DataFrame:
+        other = others.select("crowd", *[F.col(c).alias(f"{c}2") for c in ("id", "size", "bits", "component")])
+        pairs = some.join(other, "crowd").filter((F.col("component") != F.col("component2")) & _may_link())
+        return pairs.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b"))
+
+    whole = members.filter((F.col("n") <= COMMON) | (F.col("needy") & F.col("served").isNull()))
+    return met(whole, members).union(met(described.filter("needy"), described)).distinct()
 
 
 def _signature_matches(spark: SparkSession, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
