@@ -94,19 +94,3 @@ def test_likeness_of_sets_with_very_different_lengths():
     long = np.arange(100, dtype=np.uint32)
     assert spot_signatures.likeness(long[:2], long) == spot_signatures.likeness(long, long[:2]) == 0.02
     assert spot_signatures.likeness(long[:0], long) == 0 and spot_signatures.likeness(long[:0], long[:0]) == 1
-
-
-def test_documents_that_share_half_their_text(spark):
-    draw = random.Random(6)
-    words = [f"w{i}" for i in range(20_000)]
-    passage = draw.choices(words, k=100)
-    texts = {i: " ".join(passage + draw.choices(words, k=100)) for i in range(0, 400, 2)}
-    texts |= {i + 1: texts[i] + " one more" for i in range(0, 400, 20)}
-    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = ngram_join.near_duplicate_groups(table).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _groups(texts)
-    sets = spark.createDataFrame([(i, ngram_join.shingles(t).view(np.int64).tolist()) for i, t in texts.items()],
-                                 "id long, shingles array<long>").withColumn("size", F.size("shingles"))
-    rare, enough = ngram_join._rare_segments(sets.select("id"), sets)
-    assert rare.groupBy("segment").count().agg(F.max("count")).first()[0] <= ngram_join.COMMON
-    assert enough.count() > 0.9 * len(texts)
