@@ -356,6 +356,33 @@ def value_buckets(long: DataFrame, resolution: int) -> DataFrame:
             .drop("sign", "bucket"))
 
 
+def bucket_std(buckets: DataFrame) -> DataFrame:
+    """Population standard deviation of the reference values, from buckets."""
+    means = buckets.groupBy("feature").agg(F.try_divide(F.sum("sum_ref"), F.sum("n_ref")).alias("mean"))
+    off = F.when(F.col("n_ref") > 0, F.col("sum_ref") / F.col("n_ref") - F.col("mean")).otherwise(0.0)
+    return buckets.join(means, "feature").groupBy("feature").agg(
+        F.sqrt(F.try_divide(F.sum(F.col("n_ref") * (F.col("var_ref") + off ** 2)), F.sum("n_ref"))).alias("std"))
+
+
+def coarse_features(buckets: DataFrame, th: DriftThresholds, tolerance: float) -> list[str]:
+    """Numeric features whose buckets are too coarse to choose their test or to keep its error within ``tolerance``.
+
+    Inside a bucket both cumulative shares move by at most the bucket's own share. That bounds the error of the
+    Kolmogorov-Smirnov statistic; twice that share times the bucket's width bounds what the distance can miss.
+    """
+    totals = buckets.groupBy("feature").agg(F.sum("n_ref").alias("all_ref"), F.sum("n_cur").alias("all_cur"))
+    share = F.greatest(*[F.coalesce(F.try_divide(f"n_{side}", f"all_{side}"), F.lit(0.0)) for side in ("ref", "cur")])
+    errors = buckets.where(F.col("num") < F.col("top")).join(totals, "feature").groupBy("feature").agg(
+        F.max(share).alias("ks"), F.sum(2 * share * (F.col("top") - F.col("num"))).alias("area"),
+        F.first("all_ref").alias("all_ref"))
+    sizes = buckets.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
+    distance = F.col("area") / F.greatest(F.coalesce("std", F.lit(0.0)), F.lit(0.001))
+    error = F.when(F.col("all_ref") > th.large_sample, distance).otherwise(F.col("ks"))
+    coarse = (errors.join(sizes, "feature").join(bucket_std(buckets), "feature")
+              .where((F.col("n") <= th.max_discrete) | (error > tolerance)))
+    return [r["feature"] for r in coarse.select("feature").collect()]
+
+
 def bucket_wasserstein(buckets: DataFrame, totals: DataFrame) -> DataFrame:
     """Normed Wasserstein distance from buckets.
 
@@ -372,27 +399,21 @@ def bucket_wasserstein(buckets: DataFrame, totals: DataFrame) -> DataFrame:
         return F.try_divide(before + F.col(f"n_{side}") * end - F.col(f"sum_{side}"), F.col(f"tot_{side}"))
 
     w = scanned.join(t, "feature").groupBy("feature").agg(F.sum(F.abs(area("ref") - area("cur"))).alias("w"))
-    means = buckets.groupBy("feature").agg(F.try_divide(F.sum("sum_ref"), F.sum("n_ref")).alias("mean"))
-    off = F.when(F.col("n_ref") > 0, F.col("sum_ref") / F.col("n_ref") - F.col("mean")).otherwise(0.0)
-    std = buckets.join(means, "feature").groupBy("feature").agg(
-        F.sqrt(F.try_divide(F.sum(F.col("n_ref") * (F.col("var_ref") + off ** 2)), F.sum("n_ref"))).alias("std"))
-    return w.join(std, "feature").select(
+    return w.join(bucket_std(buckets), "feature").select(
         "feature", (F.col("w") / F.greatest(F.coalesce("std", F.lit(0.0)), F.lit(0.001))).alias("score"),
         F.lit(None).cast("double").alias("statistic"))
 
 
 def approx_drift_report(long: DataFrame, th: DriftThresholds = DEFAULT_THRESHOLDS, resolution: int = 4096,
-                        kinds: dict[str, str] | None = None) -> DataFrame:
+                        kinds: dict[str, str] | None = None, tolerance: float = 0.01) -> DataFrame:
     """Drift report from one aggregation into narrow buckets instead of a count of every value.
 
     Categories and features of few values have a bucket for each value, so their scores
-    are exact. Features whose few buckets hold several values each are so concentrated
-    that buckets can't tell how many values they have; these are counted by value.
+    are exact. Features so concentrated that their buckets can't vouch for an error of at
+    most ``tolerance`` (see :func:`coarse_features`) are counted by value.
     """
     buckets = materialize(value_buckets(long, resolution))
-    dense = [r["feature"] for r in buckets.groupBy("feature").agg(
-        F.count("*").alias("n"), F.bool_or(F.col("num") < F.col("top")).alias("several"))
-        .filter(F.col("several") & (F.col("n") <= th.max_discrete)).select("feature").collect()]
+    dense = coarse_features(buckets, th, tolerance)
     if not dense:
         return _report(buckets, th, kinds, bucket_wasserstein)
     others = {f: k for f, k in kinds.items() if f not in dense} if kinds else None

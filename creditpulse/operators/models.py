@@ -182,6 +182,17 @@ def fit_forest(data: LearningRows, params: ForestParams) -> TreeModel:
     return TreeModel(materialize(nodes.select(F.col("bag").alias("tree"), *_TREE_COLUMNS)), params.num_trees, width)
 
 
+def fit_forests_without(data: LearningRows, params: ForestParams, left_out: list[tuple[int, ...]]) -> list[TreeModel]:
+    """A forest for each set of features to leave out, all grown together on the same samples."""
+    width = len(data.edges)
+    growths = [replace(params.growth(width - len(out)), left_out=out) for out in left_out]
+    grown = trees.grow_trees(data.rows, {t: list(range(len(growths))) for t in range(params.num_trees)}, growths,
+                             params.draw(data.counts), data.edges)
+    nodes = materialize(grown.select("growth", F.col("bag").alias("tree"), *_TREE_COLUMNS))
+    return [TreeModel(nodes.where(F.col("growth") == g).drop("growth"), params.num_trees, width)
+            for g in range(len(growths))]
+
+
 def fit_boosted_trees(data: LearningRows, num_trees: int = 50, max_depth: int = 3, learning_rate: float = 0.03,
                       subsample: float = 0.5, feature_share: float = 0.5, min_gain: float = 0.4,
                       seed: int = 42) -> TreeModel:

@@ -46,6 +46,7 @@ class Growth:
     impurity: str = "gini"
     min_gain: float = 0.0
     class_weights: bool = False  # weigh the classes of each bag n / (2 x class count)
+    left_out: tuple[int, ...] = ()  # features that are never split on
 
 
 @dataclass(frozen=True)
@@ -188,11 +189,13 @@ def _rows_of(stats: np.ndarray, growths: list[Growth]) -> np.ndarray:
 
 def _candidates(growth: Growth, bag: int, node: np.ndarray, width: int, seed: int) -> np.ndarray:
     """Which features each node may be split on."""
-    if growth.features is None or growth.features >= width:
-        return np.ones((len(node), width), bool)
+    allowed = ~np.isin(np.arange(width), growth.left_out)
+    if growth.features is None or growth.features >= allowed.sum():
+        return np.tile(allowed, (len(node), 1))
     node = np.ones_like(node) if growth.features_per_tree else node
     key = _hash(_hash(node, seed)[:, None] + np.arange(width, dtype=np.uint64), bag)
-    return key.argsort(1).argsort(1) < max(1, growth.features)
+    key[:, ~allowed] = np.iinfo(np.uint64).max
+    return (key.argsort(1).argsort(1) < max(1, growth.features)) & allowed
 
 
 def best_splits(hist: np.ndarray, nodes: _Open, growths: list[Growth], bag: int, seed: int) -> tuple[np.ndarray, ...]:

@@ -27,6 +27,9 @@ from creditpulse.sources.tables import POSITION, cap_rows, read_table
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 
+# A roll-up is the table's rows with their derived columns, and the named aggregates over them.
+Rollup = tuple[DataFrame, list[tuple[str, F.Column]]]
+
 # Application flags coded by first appearance instead of one-hot.
 FLAG_COLUMNS = ["CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY"]
 
@@ -202,7 +205,7 @@ def credits_per_applicant(bureau: DataFrame, rollup: FeatureFrame) -> FeatureFra
     named += numeric_aggregates(status_spec, "BURO", refs=refs)
     for prefix, column, value in BUREAU_SEGMENTS:
         named += numeric_aggregates(BUREAU_NUMERIC, prefix, col(column) == F.lit(value), refs=refs)
-    return _aggregate(rows, named, "b")
+    return aggregate_rollup(rows, named, "b")
 
 
 # --------------------------------------------------------------------------- previous applications
@@ -216,7 +219,11 @@ def previous_with_derived(previous: DataFrame) -> DataFrame:
 
 def previous_application_features(spark: SparkSession, tables_dir: str,
                                   limit: int | None = None) -> FeatureFrame:
-    previous = previous_with_derived(_read(spark, tables_dir, "previous_application", limit))
+    return aggregate_rollup(*previous_rollup(_read(spark, tables_dir, "previous_application", limit)), "p")
+
+
+def previous_rollup(previous: DataFrame) -> Rollup:
+    previous = previous_with_derived(previous)
     categories = string_columns(previous)
     vocab = distinct_values(previous, categories)
     named = numeric_aggregates(PREVIOUS_NUMERIC, "PREV")
@@ -224,18 +231,21 @@ def previous_application_features(spark: SparkSession, tables_dir: str,
         named += share_aggregates(column, vocab[column], "PREV", with_nan=True)
     for prefix, column, value in PREVIOUS_SEGMENTS:
         named += numeric_aggregates(PREVIOUS_NUMERIC, prefix, col(column) == F.lit(value))
-    return _aggregate(previous, named, "p")
+    return previous, named
 
 
 # --------------------------------------------------------------------------- POS cash
 
 def pos_cash_features(spark: SparkSession, tables_dir: str, limit: int | None = None) -> FeatureFrame:
-    pos = _read(spark, tables_dir, "pos_cash_balance", limit)
+    return aggregate_rollup(*pos_cash_rollup(_read(spark, tables_dir, "pos_cash_balance", limit)), "s")
+
+
+def pos_cash_rollup(pos: DataFrame) -> Rollup:
     vocab = distinct_values(pos, ["NAME_CONTRACT_STATUS"])
     named = numeric_aggregates(POS_NUMERIC, "POS")
     named += share_aggregates("NAME_CONTRACT_STATUS", vocab["NAME_CONTRACT_STATUS"], "POS", with_nan=True)
     named.append(("POS_COUNT", F.count(F.lit(1))))
-    return _aggregate(pos, named, "s")
+    return pos, named
 
 
 # --------------------------------------------------------------------------- instalments
@@ -253,32 +263,39 @@ def installment_payment_gaps(payments: DataFrame) -> DataFrame:
 
 
 def installment_features(spark: SparkSession, tables_dir: str, limit: int | None = None) -> FeatureFrame:
-    payments = installment_payment_gaps(_read(spark, tables_dir, "installments_payments", limit))
+    return aggregate_rollup(*installment_rollup(_read(spark, tables_dir, "installments_payments", limit)), "i")
+
+
+def installment_rollup(payments: DataFrame) -> Rollup:
     named = numeric_aggregates(INSTALMENT_NUMERIC, "INSTAL")
     named.append(("INSTAL_COUNT", F.count(F.lit(1))))
-    return _aggregate(payments, named, "i")
+    return installment_payment_gaps(payments), named
 
 
 # --------------------------------------------------------------------------- credit card
 
 def credit_card_features(spark: SparkSession, tables_dir: str, limit: int | None = None) -> FeatureFrame:
-    cards = _read(spark, tables_dir, "credit_card_balance", limit).drop("SK_ID_PREV")
+    return aggregate_rollup(*credit_card_rollup(_read(spark, tables_dir, "credit_card_balance", limit)), "c")
+
+
+def credit_card_rollup(cards: DataFrame) -> Rollup:
     vocab = distinct_values(cards, ["NAME_CONTRACT_STATUS"])
     dummies = dummy_expressions(vocab, with_nan=True)
     refs = {name: f"d{i:04d}" for i, (name, _) in enumerate(dummies)}
-    columns = numeric_columns(cards, {KEY}) + [name for name, _ in dummies]
+    columns = numeric_columns(cards, {KEY, "SK_ID_PREV"}) + [name for name, _ in dummies]
     cards = cards.select("*", *[e.alias(refs[n]) for n, e in dummies])
     named = numeric_aggregates({c: CARD_STATS for c in columns}, "CC", refs=refs)
     named.append(("CC_COUNT", F.count(F.lit(1))))
-    return _aggregate(cards, named, "c")
+    return cards, named
 
 
 # --------------------------------------------------------------------------- shared
 
-def _aggregate(rows: DataFrame, named: list, prefix: str) -> FeatureFrame:
+def aggregate_rollup(rows: DataFrame, named: list, prefix: str, key: str = KEY) -> FeatureFrame:
+    """One row per ``key``; ``prefix`` starts the internal column names."""
     internals = [f"{prefix}{i:04d}" for i in range(len(named))]
-    out = rows.groupBy(KEY).agg(*[e.alias(i) for (_, e), i in zip(named, internals)])
-    return FeatureFrame(out, [KEY], [(n, i) for (n, _), i in zip(named, internals)])
+    out = rows.groupBy(key).agg(*[e.alias(i) for (_, e), i in zip(named, internals)])
+    return FeatureFrame(out, [key], [(n, i) for (n, _), i in zip(named, internals)])
 
 
 BLOCKS = [bureau_features, previous_application_features, pos_cash_features, installment_features,

@@ -115,6 +115,16 @@ def test_bucket_report_is_close_to_the_exact_one(spark, extreme):
         assert near[feature]["score"] == pytest.approx(row["score"], abs=0.001)
 
 
+@pytest.mark.parametrize("copies", [5, 50])
+def test_bucket_report_sees_shifts_within_one_bucket(spark, copies):
+    far = [1.0, 10.0, 1e3, 1e4, 1e5, 1e7]
+    long = _long(spark, [1_000_000 + i for i in range(80)] * copies + far, [1_000_080 + i for i in range(80)] * copies + far)
+    exact, near = drift.drift_report(long).first(), drift.approx_drift_report(long).first()
+    assert near.test == exact.test == ("ks" if copies == 5 else "wasserstein")
+    assert near.score == pytest.approx(exact.score, abs=0.01) and near.drifted == exact.drifted
+    assert near.drifted == (copies == 5)  # far values widen the distance's scale
+
+
 def test_columns_without_values_keep_their_row(spark):
     kinds = {"x": drift.NUMERIC, "empty": drift.NUMERIC, "none": drift.CATEGORICAL}
     long = _long(spark, range(20), range(20))

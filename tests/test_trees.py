@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from creditpulse.operators import models, trees
@@ -153,3 +153,20 @@ def test_one_class_only_gives_a_constant(spark):
                .select("k", "label", array_to_vector("x").alias("features")))
     model = models.fit_forest(LearningRows.prepare(vectors, "k"), ForestParams(num_trees=3))
     assert [r.probability for r in model.predict(vectors).select("probability").distinct().collect()] == [0.0]
+
+
+def test_forest_without_features_equals_one_that_never_had_them(spark, data):
+    vectors, rows = data
+    params = ForestParams(num_trees=5, max_depth=6)
+    whole, without = models.fit_forests_without(rows, params, [(), (1, 3)])
+    narrow = vectors.withColumn("features", array_to_vector(F.transform(
+        F.array(F.lit(0), F.lit(2)), lambda i: F.element_at(vector_to_array("features"), i + 1))))
+
+    def predictions(model, df):
+        return {r["k"]: r["probability"] for r in model.predict(df).select("k", "probability").collect()}
+
+    assert predictions(whole, vectors) == predictions(models.fit_forest(rows, params), vectors)
+    expected = predictions(models.fit_forest(LearningRows.prepare(narrow, "k"), params), narrow)
+    assert predictions(without, vectors) == expected != predictions(whole, vectors)
+    drawn = models.fit_forests_without(rows, replace(params, feature_subset="sqrt"), [(0,)])[0]
+    assert {r["feature"] for r in drawn.nodes.collect()} == {-1, 1, 2, 3}
