@@ -320,14 +320,15 @@ def dataset_drift(report: DataFrame, share: float = 0.5) -> DataFrame:
 
 def histograms(long: DataFrame, bins: int = 10) -> DataFrame:
     """Shared equal-width bins per numeric feature with both sides' counts."""
-    counts = value_counts(long.where(F.col("num").isNotNull()))
-    bounds = counts.groupBy("feature").agg(F.min("num").alias("lo"), F.max("num").alias("hi"))
+    numeric = long.where(F.col("num").isNotNull())
+    # One row per feature: broadcast, so that only counts per bin are shuffled.
+    bounds = materialize(numeric.groupBy("feature").agg(F.min("num").alias("lo"), F.max("num").alias("hi")))
     nb = F.when(F.col("hi") > F.col("lo"), F.lit(bins)).otherwise(F.lit(1))
     width = (F.col("hi") - F.col("lo")) / nb
     raw_bin = F.floor((F.col("num") - F.col("lo")) / width).cast("int")
     bin_of = F.when(F.col("hi") <= F.col("lo"), F.lit(0)).otherwise(F.least(raw_bin, F.lit(bins - 1)))
-    filled = (counts.join(bounds, "feature").withColumn("bin", bin_of)
-              .groupBy("feature", "bin").agg(F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur")))
+    filled = (numeric.join(F.broadcast(bounds), "feature").withColumn("bin", bin_of).groupBy("feature", "bin")
+              .agg(F.count_if(F.col("side") == REFERENCE).alias("n_ref"), F.count_if(F.col("side") == CURRENT).alias("n_cur")))
     grid = bounds.select("feature", "lo", "hi", F.explode(F.sequence(F.lit(0), nb - 1)).alias("bin"))
     lower = F.col("lo") + F.col("bin") * width
     upper = F.when(F.col("bin") == nb - 1, F.col("hi")).otherwise(F.col("lo") + (F.col("bin") + 1) * width)

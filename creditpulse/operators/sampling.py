@@ -78,15 +78,25 @@ def kfold_assign(df: DataFrame, key: str, label: str | None = None, k: int = 5,
 
 
 def undersample(df: DataFrame, key: str, label: str, seed: int = 42, ratio: float = 1.0) -> DataFrame:
-    """Keep every minority row and ``ratio`` times as many random majority rows."""
+    """Keep every minority row and ``ratio`` times as many random majority rows.
+
+    ``key`` must be unique. Only keys are put in random order; the rows themselves are then filtered in place, by the
+    hash and key at which each larger class ends.
+    """
     counts = _group_counts(df, label)
     if len(counts) < 2:
         return df
     minority = min(counts, key=lambda g: (counts[g], -int(g)))
     keep = min(math.floor(counts[minority] * ratio), max(n for g, n in counts.items() if g != minority))
-    out = ranked(df, key, seed, [label])
-    keep_row = (col(label) == F.lit(minority)) | (F.col("_rank") < keep)
-    return out.where(keep_row).drop("_rank")
+    if keep == 0:
+        return df.where(col(label) == F.lit(minority))
+    keys = with_hash(df.where(col(label) != F.lit(minority)).select(key, label), key, seed)
+    lasts = rank_within(keys, [label], [_HASH, key], name="_rank").where(F.col("_rank") == keep - 1).collect()
+    rows, left_out = with_hash(df, key, seed), F.lit(False)
+    for last in lasts:
+        after = (F.col(_HASH) > last[_HASH]) | ((F.col(_HASH) == last[_HASH]) & (col(key) > last[key]))
+        left_out = left_out | ((col(label) == last[label]) & after)
+    return rows.where(~left_out).drop(_HASH)
 
 
 def class_weights(df: DataFrame, label: str) -> DataFrame:

@@ -22,7 +22,7 @@ from creditpulse.operators.aggregate import distinct_values, numeric_aggregates,
 from creditpulse.operators.encode import (code_column, dummy_expressions, first_appearance_codes,
                                           numeric_columns, string_columns)
 from creditpulse.operators.features import FeatureFrame, select_features
-from creditpulse.sources.tables import POSITION, cap_rows, read_table
+from creditpulse.sources.tables import POSITION, read_table
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
@@ -105,12 +105,6 @@ INSTALMENT_NUMERIC = {
 CARD_STATS = ["min", "max", "mean", "sum", "var"]
 
 
-def _read(spark: SparkSession, tables_dir: str, name: str, limit: int | None) -> DataFrame:
-    if limit is None:
-        return read_table(spark, tables_dir, name)
-    return cap_rows(read_table(spark, tables_dir, name, with_position=True), limit).drop(POSITION)
-
-
 # --------------------------------------------------------------------------- applications
 
 def applications_union(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
@@ -119,9 +113,8 @@ def applications_union(spark: SparkSession, tables_dir: str, limit: int | None =
     Adds ``source`` ('train' / 'test'), ``index`` (0-based position within
     its own file) and keeps ``TARGET`` null for unlabelled rows.
     """
-    train = read_table(spark, tables_dir, "application_train", with_position=True)
-    test = read_table(spark, tables_dir, "application_test", with_position=True)
-    train, test = cap_rows(train, limit), cap_rows(test, limit)
+    train = read_table(spark, tables_dir, "application_train", with_position=True, limit=limit)
+    test = read_table(spark, tables_dir, "application_test", with_position=True, limit=limit)
     train = train.withColumn("source", F.lit("train"))
     test = test.withColumn("source", F.lit("test"))
     return (train.unionByName(test, allowMissingColumns=True)
@@ -186,8 +179,8 @@ def bureau_balance_rollup(balance: DataFrame, statuses: list[str]) -> FeatureFra
 
 
 def bureau_features(spark: SparkSession, tables_dir: str, limit: int | None = None) -> FeatureFrame:
-    bureau = _read(spark, tables_dir, "bureau", limit)
-    balance = _read(spark, tables_dir, "bureau_balance", limit)
+    bureau = read_table(spark, tables_dir, "bureau", limit=limit)
+    balance = read_table(spark, tables_dir, "bureau_balance", limit=limit)
     statuses = distinct_values(balance, ["STATUS"])["STATUS"]
     return credits_per_applicant(bureau, bureau_balance_rollup(balance, statuses))
 
@@ -219,7 +212,7 @@ def previous_with_derived(previous: DataFrame) -> DataFrame:
 
 def previous_application_features(spark: SparkSession, tables_dir: str,
                                   limit: int | None = None) -> FeatureFrame:
-    return aggregate_rollup(*previous_rollup(_read(spark, tables_dir, "previous_application", limit)), "p")
+    return aggregate_rollup(*previous_rollup(read_table(spark, tables_dir, "previous_application", limit=limit)), "p")
 
 
 def previous_rollup(previous: DataFrame) -> Rollup:
@@ -237,7 +230,7 @@ def previous_rollup(previous: DataFrame) -> Rollup:
 # --------------------------------------------------------------------------- POS cash
 
 def pos_cash_features(spark: SparkSession, tables_dir: str, limit: int | None = None) -> FeatureFrame:
-    return aggregate_rollup(*pos_cash_rollup(_read(spark, tables_dir, "pos_cash_balance", limit)), "s")
+    return aggregate_rollup(*pos_cash_rollup(read_table(spark, tables_dir, "pos_cash_balance", limit=limit)), "s")
 
 
 def pos_cash_rollup(pos: DataFrame) -> Rollup:
@@ -263,7 +256,7 @@ def installment_payment_gaps(payments: DataFrame) -> DataFrame:
 
 
 def installment_features(spark: SparkSession, tables_dir: str, limit: int | None = None) -> FeatureFrame:
-    return aggregate_rollup(*installment_rollup(_read(spark, tables_dir, "installments_payments", limit)), "i")
+    return aggregate_rollup(*installment_rollup(read_table(spark, tables_dir, "installments_payments", limit=limit)), "i")
 
 
 def installment_rollup(payments: DataFrame) -> Rollup:
@@ -275,7 +268,7 @@ def installment_rollup(payments: DataFrame) -> Rollup:
 # --------------------------------------------------------------------------- credit card
 
 def credit_card_features(spark: SparkSession, tables_dir: str, limit: int | None = None) -> FeatureFrame:
-    return aggregate_rollup(*credit_card_rollup(_read(spark, tables_dir, "credit_card_balance", limit)), "c")
+    return aggregate_rollup(*credit_card_rollup(read_table(spark, tables_dir, "credit_card_balance", limit=limit)), "c")
 
 
 def credit_card_rollup(cards: DataFrame) -> Rollup:

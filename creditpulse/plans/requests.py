@@ -39,17 +39,19 @@ def parsed_payload(payload: Column) -> Column:
     return F.from_json(text, "map<string,string>", options)
 
 
-def written_number(payload: Column, field: str) -> Column:
-    """The text of a bare JSON number sent for ``field``, exactly as written.
+# A quoted key, and the bare JSON number that is its value.
+WRITTEN_NUMBER = (r"(\"(?:[^\"\\]|\\.)*\"|'(?:[^'\\]|\\.)*')\s*:\s*"
+                  r"(-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*[,}]")
 
-    ``from_json`` re-renders numbers (``1.50`` becomes ``1.5``); this reads
-    the original token from the payload text, or null when the value is not
-    a bare number.
+
+def written_numbers(payload: Column) -> Column:
+    """Two arrays of the same length: the keys whose value is a bare JSON number, and the numbers as written.
+
+    ``from_json`` re-renders numbers (``1.50`` becomes ``1.5``); these are the original tokens of the payload text.
     """
-    pattern = (r"[\"']\Q" + field + r"\E[\"']\s*:\s*"
-               r"(-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*[,}]")
-    found = F.regexp_extract(payload, pattern, 1)
-    return F.when(found != "", found)
+    keys = F.regexp_extract_all(payload, F.lit(WRITTEN_NUMBER), F.lit(1))
+    return F.struct(F.transform(keys, lambda k: k.substr(F.lit(2), F.length(k) - 2)).alias("keys"),
+                    F.regexp_extract_all(payload, F.lit(WRITTEN_NUMBER), F.lit(2)).alias("numbers"))
 
 
 def number_of(raw: Column) -> Column:
@@ -64,12 +66,14 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def payload_fields(requests: DataFrame, fields: list[str]) -> DataFrame:
     """Per parseable request and served field: ``present, raw, number``."""
-    parsed = (requests.select("request_id", "payload", parsed_payload(F.col("payload")).alias("m"))
+    parsed = (requests.select("request_id", parsed_payload(F.col("payload")).alias("m"),
+                              written_numbers(F.col("payload")).alias("written"))
               .where(F.col("m").isNotNull()))
     entries = F.array(*[F.struct(
         F.lit(f).alias("field"), F.map_contains_key("m", F.lit(f)).alias("present"),
         F.when(F.col("m")[F.lit(f)].isNotNull(),
-               F.coalesce(written_number(F.col("payload"), f), F.col("m")[F.lit(f)])).alias("raw"))
+               F.coalesce(F.get("written.numbers", F.array_position("written.keys", f).cast("int") - 1),
+                          F.col("m")[F.lit(f)])).alias("raw"))
         for f in fields])
     return (parsed.select("request_id", F.inline(entries))
             .withColumn("number", number_of(F.col("raw"))))

@@ -99,6 +99,7 @@ def read_table(
     tables_dir: str,
     name: str,
     with_position: bool = False,
+    limit: int | None = None,
 ) -> DataFrame:
     """Read one source table with its declared types.
 
@@ -108,6 +109,9 @@ def read_table(
     position in the table, in file order. It comes from the Parquet row
     index of each file plus the row counts of the files before it (files in
     path order), so no global sort or single-task window is needed.
+
+    ``limit`` keeps the first rows in that order; files that lie beyond it are
+    not read.
     """
     path = table_path(tables_dir, name)
     df = spark.read.parquet(path)
@@ -115,33 +119,34 @@ def read_table(
         declared = StructType.fromDDL(SCHEMAS[name])
         known = {f.name.lower() for f in declared}
         df = spark.read.schema(StructType([*declared, *(f for f in df.schema if f.name.lower() not in known)])).parquet(path)
-    if not with_position:
-        return df
-    return with_file_position(df)
+    if limit is not None:
+        df = with_file_position(df, limit).filter(F.col(POSITION) < limit)
+        return df if with_position else df.drop(POSITION)
+    return with_file_position(df) if with_position else df
+
 
+def with_file_position(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Add ``_pos``, the row's position in file order, to a Parquet scan.
 
-def with_file_position(df: DataFrame) -> DataFrame:
-    """Add ``_pos``, the row's position in file order, to a Parquet scan."""
+    With ``limit``, files that start at that position or later are left out.
+    """
     files = sorted(df.inputFiles())
-    meta = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.row_index").alias("_row"))
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
     if len(files) <= 1:
-        return meta.withColumn(POSITION, F.col("_row")).drop("_file", "_row")
+        return numbered(df).withColumn(POSITION, F.col("_row")).drop("_file", "_row")
     # Row counts per file: one small row per file, bounded by the listing.
-    counts = {r["_file"]: r["n"] for r in meta.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["_file"]: r["n"] for r in numbered(df).groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = [], 0
     for path in sorted(counts):
+        if limit is not None and running >= limit:
+            df = df.where(F.col("_metadata.file_path") < path)
+            break
         offsets.append((path, running))
         running += counts[path]
     spark = df.sparkSession
     offset_df = spark.createDataFrame(offsets, "_file STRING, _offset BIGINT")
-    return (meta.join(F.broadcast(offset_df), "_file")
+    return (numbered(df).join(F.broadcast(offset_df), "_file")
             .withColumn(POSITION, F.col("_offset") + F.col("_row"))
             .drop("_file", "_row", "_offset"))
-
-
-def cap_rows(df: DataFrame, limit: int | None) -> DataFrame:
-    """Keep the first ``limit`` rows in file order (``df`` must carry ``_pos``)."""
-    if limit is None:
-        return df
-    return df.filter(F.col(POSITION) < F.lit(limit))

@@ -133,3 +133,12 @@ def test_columns_without_values_keep_their_row(spark):
         assert rows.keys() == kinds.keys() and rows["x"]["score"] == 1.0
         assert rows["empty"]["score"] is None and rows["none"]["kind"] == drift.CATEGORICAL
     assert drift.single_test(long, "ks", kinds=kinds).count() == 3
+
+
+@pytest.mark.parametrize("moved, verdict", [(0, False), (1, False), (2, True), (4, True)])
+def test_dataset_drifts_from_half_its_columns(spark, moved, verdict):
+    columns = [_long(spark, range(40), [v + 100 * (i < moved) for v in range(40)]).withColumn("feature", F.lit(f"c{i}"))
+               for i in range(4)]
+    long = columns[0].unionByName(columns[1]).unionByName(columns[2]).unionByName(columns[3])
+    row = drift.dataset_drift(drift.drift_report(long)).first()
+    assert (row["n_features"], row["n_drifted"], row["share"], row["dataset_drifted"]) == (4, moved, moved / 4, verdict)

@@ -38,3 +38,13 @@ def test_validation_lists_failing_fields_in_schema_order(spark):
     got = {r.request_id: (r.valid, r.errors) for r in checked.collect()}
     assert got == {"r1": (True, []), "r2": (True, []), "r3": (False, ["A", "B C", "D:E"]),
                    "r4": (False, ["payload"]), "r5": (False, ["payload"]), "r6": (False, ["payload"])}
+
+
+def test_numbers_are_read_as_written(spark):
+    # Made-up payload: text values that look like keys and numbers, and a repeated quote.
+    payload = '{"A": "it\'s, \\"B C\\": 7, ", "B C": 1.2500, \'D:E\': 1E+2 , "F": "3.0", "G": [4.0]}'
+    fields = [*FIELDS, "F", "G", "H"]
+    rows = rq.payload_fields(spark.createDataFrame([("r", payload)], "request_id string, payload string"), fields)
+    assert [(r["raw"], r["number"], r["present"]) for r in rows.collect()] == [
+        ('it\'s, "B C": 7, ', None, True), ("1.2500", 1.25, True), ("1E+2", 100.0, True), ("3.0", 3.0, True),
+        ("[4.0]", None, True), (None, None, False)]

@@ -33,6 +33,28 @@ def test_cap_above_every_table_equals_the_full_build(spark, sf0001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_cap_keeps_the_first_rows_of_a_table_of_many_files(spark, sf0001, tmp_path):
+    whole = read_table(spark, sf0001, "bureau").orderBy("SK_ID_BUREAU")
+    whole.repartitionByRange(5, "SK_ID_BUREAU").sortWithinPartitions("SK_ID_BUREAU").write.parquet(
+        str(tmp_path / "bureau.parquet"))
+    ids = [r[0] for r in whole.select("SK_ID_BUREAU").collect()]
+    for cap in (0, 1, len(ids) // 2, len(ids), len(ids) + 1):
+        first = read_table(spark, str(tmp_path), "bureau", limit=cap)
+        assert first.columns == whole.columns
+        assert sorted(r["SK_ID_BUREAU"] for r in first.collect()) == ids[:cap]
+    # Files beyond the cap have no part in the scan.
+    read = read_table(spark, str(tmp_path), "bureau", with_position=True, limit=1)
+    assert read.rdd.getNumPartitions() <= 1 and [r["_pos"] for r in read.collect()] == [0]
+
+
+def test_rows_beyond_the_cap_influence_nothing(spark, sf0001, tmp_path):
+    pos = read_table(spark, sf0001, "pos_cash_balance", with_position=True)
+    pos.where("_pos < 300").drop("_pos").coalesce(1).write.parquet(str(tmp_path / "pos_cash_balance.parquet"))
+    capped, cut = cf.pos_cash_features(spark, sf0001, limit=300), cf.pos_cash_features(spark, str(tmp_path))
+    assert capped.names == cut.names and cut.df.count() > 0
+    assert sorted(map(str, capped.df.collect())) == sorted(map(str, cut.df.collect()))
+
+
 def test_quotas_are_exact_and_within_one():
     counts = {0: 523, 1: 42}
     quotas = stratified_quotas(counts, Fraction("0.2"))
