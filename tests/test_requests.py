@@ -48,3 +48,10 @@ def test_numbers_are_read_as_written(spark):
     assert [(r["raw"], r["number"], r["present"]) for r in rows.collect()] == [
         ('it\'s, "B C": 7, ', None, True), ("1.2500", 1.25, True), ("1E+2", 100.0, True), ("3.0", 3.0, True),
         ("[4.0]", None, True), (None, None, False)]
+
+
+def test_long_text_values(spark):
+    # Made-up payload: one very long value, full of escapes.
+    payload = '{"A": "' + 'x\\"' * 50_000 + '", "B C": 2.50}'
+    rows = rq.payload_fields(spark.createDataFrame([("r", payload)], "request_id string, payload string"), FIELDS).collect()
+    assert [r["raw"] for r in rows] == ['x"' * 50_000, "2.50", None]
