@@ -123,6 +123,15 @@ def test_search_in_slices_gives_the_same_counts(data, monkeypatch):
     assert {tuple(r) for r in models.cross_validate_forests(learning, candidates, 2).collect()} == whole
 
 
+def test_trees_of_a_search_stay_on_the_cluster(data, monkeypatch):
+    def refuse(_):
+        raise AssertionError("the nodes of a search must not be collected")
+
+    monkeypatch.setattr(type(data[1].rows), "toPandas", refuse)
+    found = models.cross_validate_forests(data[1], [ForestParams(num_trees=2), ForestParams(num_trees=3)], 2).collect()
+    assert sum(r.tp + r.fp + r.fn + r.tn for r in found) == 2 * 400
+
+
 def test_boosted_trees_follow_their_settings(data):
     vectors, learning = data
     flat = models.fit_boosted_trees(learning, 1, learning_rate=0.0).predict(vectors)
