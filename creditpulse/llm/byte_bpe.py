@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -119,6 +120,18 @@ class Transducer:
             self.states.append(key)
         return self.arcs.setdefault(state << 8 | byte, (self.numbers[key], here))
 
+    def _last(self, state: int, byte: int) -> int:
+        """The last token of a piece that ends with this byte. No state is built, as nothing follows."""
+        arc = self.arcs.get(state << 8 | byte)
+        if arc:
+            return arc[1]
+        end = bytes((byte,))
+        for read, last in self.states[state]:
+            token = self.ranks.get(read + end)
+            if token is not None and self._follows(last, token):
+                return token
+        return -1
+
     def _certain(self, ends: list[int], starts: set[int]) -> int:
         """The last position that every way to the open positions passes: tokens before it are final."""
         while len(starts) > 1:
@@ -142,14 +155,19 @@ class Transducer:
         if len(self.states) > KEPT_STATES:
             self._restart()
         out, ends, state, arcs, wait = [], [-1], 0, self.arcs, LOOKAHEAD
-        for byte in piece:
-            state, last = arcs.get(state << 8 | byte) or self._arc(state, byte)
+        known, add = arcs.get, ends.append
+        for byte in piece[:min(LOOKAHEAD, len(piece)) - 1]:  # nothing leaves before the end of a short piece
+            state, last = known(state << 8 | byte) or self._arc(state, byte)
+            add(last)
+        for byte in piece[LOOKAHEAD - 1:-1]:
+            state, last = known(state << 8 | byte) or self._arc(state, byte)
             ends.append(last)
             if len(ends) > wait:
                 final = self._certain(ends, {len(ends) - 1 - len(read) for read, _ in self.states[state]})
                 out += self._trace(ends, final)
                 ends = [-1, *ends[final + 1:]]
                 wait = LOOKAHEAD + 2 * len(ends)
+        ends.append(self._last(state, piece[-1]))
         return out + self._trace(ends, len(ends) - 1)
 
 
@@ -164,7 +182,7 @@ class Codec:
 
     def _pack(self, text: str) -> bytes:
         ids = [i for piece in self.split(text) for i in self.transducer.encode(piece.encode())]
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Packed ids of the text.

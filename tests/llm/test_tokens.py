@@ -68,3 +68,13 @@ def test_long_text_without_white_space_is_encoded_a_few_times_at_most():
     assert token_counts.count_in_chunks(measured, text, 1000, 50) == len(
         measured.tokenizer.encode(text, add_special_tokens=False).ids)
     assert measured.chars < 4 * len(text)
+
+
+def test_ends_of_words_build_no_states():
+    transducer = byte_bpe.Transducer(byte_bpe.parse_ranks(open(byte_bpe.default_rank_path(), "rb").read()))
+    stem = b" qzxqjw"
+    transducer.encode(stem + b"a")
+    built = len(transducer.states)
+    for end in b"bcdefghi":
+        assert transducer.encode(stem + bytes([end])) == transducer.merge(stem + bytes([end]))
+    assert len(transducer.states) == built
