@@ -37,6 +37,8 @@ COMMON = 64
 #: Documents whose sets are fetched with a broadcast list of ids; beyond it the list is joined by a shuffle.
 BROADCAST_IDS = 4_000_000
 KEPT_WORDS = 150_000
+#: Documents whose n-grams or signatures a task holds before it hands them on.
+PIECE = 500
 _ODD = [np.uint64(int(n) * 2 + 1) for n in np.random.default_rng(5).integers(2**40, 2**62, 8)]
 _words: dict[bytes, int] = {}
 
@@ -100,11 +102,18 @@ def signatures(found: np.ndarray) -> tuple[np.ndarray, int]:
     return np.concatenate([own, more]), min(spare, other)
 
 
+def _pieces(batches: Iterator[pd.DataFrame | pd.Series]) -> Iterator[pd.DataFrame | pd.Series]:
+    """The same rows in order, at most PIECE at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), PIECE):
+            yield batch.iloc[first:first + PIECE]
+
+
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row per document; the signatures of a set go with the first document of the partition that has it."""
     seen: set[int] = set()
     sets: dict[int, tuple[int, int]] = {}  # hash of the text: key and size of its set
-    for batch in batches:
+    for batch in _pieces(batches):
         rows = []
         for doc_id, text, text_hash in zip(batch["doc_id"], batch["text"], batch["text_hash"], strict=True):
             handed = spare = None
@@ -290,19 +299,21 @@ def _signature_matches(spark: SparkSession, texts: DataFrame) -> tuple[DataFrame
     return signed, heads, found
 
 
+def _shingle_sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """The n-grams of each text with their parity bits."""
+    for batch in _pieces(batches):
+        sets = [shingles(text) for text in batch]
+        yield pd.DataFrame({"shingles": [s.view(np.int64) for s in sets], "bits": [parity(s) for s in sets],
+                            "long_bits": [long_parity(s) for s in sets]})
+    _words.clear()
+
+
 def _write_sets(texts: DataFrame, heads: DataFrame, found: DataFrame, path: str) -> None:
     """Write all sets that a pair names: id (the set's key), size, bits, long_bits, shingles."""
     named = found.select(F.col("a").alias("key")).union(found.select("b")).distinct()
     wanted = _few(materialize(heads.join(named, "key").select("key", "head.text_hash")))
 
-    @F.pandas_udf("shingles array<long>, bits array<long>, long_bits array<long>")
-    def shingle_sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingles(text) for text in batch]
-            yield pd.DataFrame({"shingles": [s.view(np.int64) for s in sets], "bits": [parity(s) for s in sets],
-                                "long_bits": [long_parity(s) for s in sets]})
-        _words.clear()
-
+    shingle_sets = F.pandas_udf(_shingle_sets, "shingles array<long>, bits array<long>, long_bits array<long>")
     (texts.join(wanted, "text_hash").groupBy(F.col("key").alias("id")).agg(F.min("text").alias("text"))
      .select("id", shingle_sets("text").alias("s")).select("id", "s.*", F.size("s.shingles").alias("size"))
      .write.parquet(path))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from creditpulse.llm import ngram_join, spot_signatures
@@ -105,3 +106,14 @@ def test_documents_that_share_half_their_text(spark):
     table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = ngram_join.near_duplicate_groups(table).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _groups(texts)
+
+
+def test_tasks_hand_on_ngrams_in_small_pieces():
+    texts = pd.Series([f"text {i} has a few words of its own" for i in range(1201)])
+    found = list(ngram_join._shingle_sets(iter([texts])))
+    assert max(map(len, found)) <= 500
+    assert [list(s) for f in found for s in f["shingles"]] == [list(ngram_join.shingles(t).view(np.int64)) for t in texts]
+    docs = pd.DataFrame({"doc_id": range(1201), "text": texts, "text_hash": range(1201)})
+    signed = list(ngram_join._signed(iter([docs])))
+    assert max(map(len, signed)) <= 500
+    assert [i for f in signed for i in f["doc_id"]] == list(range(1201))
