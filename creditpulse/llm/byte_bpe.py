@@ -21,10 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditpulse.llm.pieces import pandas_pieces
+
 #: How texts are split before merging (the rank files are made for this pattern).
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_STATES = 150_000
@@ -236,11 +239,11 @@ def encode_text(spark: SparkSession, rank_path: str, text: Column) -> Column:
     """Ids of each whole text as binary, 4 little-endian bytes per id; null counts as empty."""
     rank_file = _shared_ranks(spark, rank_path)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(parse_ranks(rank_file.value))
-        for batch in batches:
-            yield batch.map(codec.encode).astype(object)
+        for texts in pandas_pieces(batches):
+            yield pa.array([codec.encode(text) for text in texts], pa.binary())
 
     return encode(F.coalesce(text, F.lit("")))
 

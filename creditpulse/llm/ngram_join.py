@@ -22,10 +22,12 @@ from operator import add
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditpulse.llm.pieces import PIECE, pandas_pieces
 from creditpulse.session import fresh_output_dir, materialize, remove_fresh_dir
 
 WORDS = 5
@@ -37,10 +39,12 @@ COMMON = 64
 #: Documents whose sets are fetched with a broadcast list of ids; beyond it the list is joined by a shuffle.
 BROADCAST_IDS = 4_000_000
 KEPT_WORDS = 150_000
-#: Documents whose n-grams or signatures a task holds before it hands them on.
-PIECE = 500
 _ODD = [np.uint64(int(n) * 2 + 1) for n in np.random.default_rng(5).integers(2**40, 2**62, 8)]
 _words: dict[bytes, int] = {}
+_LONGS = pa.list_(pa.int64())
+_SIGNED = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "key": pa.int64(), "size": pa.int64(),
+                     "spare": pa.int64(), "signatures": _LONGS})
+_SETS = pa.schema({"shingles": _LONGS, "bits": _LONGS, "long_bits": _LONGS})
 
 
 def _mixed(x: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -285,8 +289,13 @@ def _signature_matches(spark: SparkSession, texts: DataFrame) -> tuple[DataFrame
     soon as they are matched.
     """
     path = fresh_output_dir(spark, "shingle_signatures")
-    texts.mapInPandas(_signed, "doc_id long, text_hash long, key long, size long, spare long, signatures array<long>"
-                      ).write.parquet(path)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _signed(pandas_pieces(batches)):
+            yield pa.RecordBatch.from_pandas(found, _SIGNED, preserve_index=False)
+
+    texts.mapInArrow(sign, "doc_id long, text_hash long, key long, size long, spare long, signatures array<long>"
+                     ).write.parquet(path)
     signed = spark.read.parquet(path)
     heads = materialize(signed.filter("size > 0").groupBy("key").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("head"), F.max("spare").alias("spare")))
@@ -313,7 +322,11 @@ def _write_sets(texts: DataFrame, heads: DataFrame, found: DataFrame, path: str)
     named = found.select(F.col("a").alias("key")).union(found.select("b")).distinct()
     wanted = _few(materialize(heads.join(named, "key").select("key", "head.text_hash")))
 
-    shingle_sets = F.pandas_udf(_shingle_sets, "shingles array<long>, bits array<long>, long_bits array<long>")
+    @F.arrow_udf("shingles array<long>, bits array<long>, long_bits array<long>")
+    def shingle_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for found in _shingle_sets(pandas_pieces(batches)):
+            yield pa.RecordBatch.from_pandas(found, _SETS, preserve_index=False).to_struct_array()
+
     (texts.join(wanted, "text_hash").groupBy(F.col("key").alias("id")).agg(F.min("text").alias("text"))
      .select("id", shingle_sets("text").alias("s")).select("id", "s.*", F.size("s.shingles").alias("size"))
      .write.parquet(path))

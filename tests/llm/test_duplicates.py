@@ -6,9 +6,11 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from creditpulse.llm import ngram_join, spot_signatures
+from creditpulse.llm import byte_bpe, ngram_join, spot_signatures
+from creditpulse.llm.pieces import pandas_pieces
 
 
 def _groups(texts: dict[int, str]) -> dict[int, tuple[int, int]]:
@@ -117,3 +119,19 @@ def test_tasks_hand_on_ngrams_in_small_pieces():
     signed = list(ngram_join._signed(iter([docs])))
     assert max(map(len, signed)) <= 500
     assert [i for f in signed for i in f["doc_id"]] == list(range(1201))
+
+
+def test_texts_of_a_batch_become_strings_in_small_pieces():
+    texts = pa.array([f"text {i}" for i in range(1201)])
+    found = list(pandas_pieces(iter([texts, texts.slice(0, 0)])))
+    assert [len(f) for f in found] == [500, 500, 201]
+    assert [t for f in found for t in f] == texts.to_pylist()
+
+
+def test_texts_encoded_in_pieces_keep_their_own_ids(spark):
+    texts = [f"row {i} has its own words" for i in range(1201)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    ids = byte_bpe.encode_text(spark, byte_bpe.default_rank_path(), F.col("text"))
+    codec = byte_bpe.Codec(byte_bpe.parse_ranks(open(byte_bpe.default_rank_path(), "rb").read()))
+    assert {r["doc_id"]: bytes(r["ids"]) for r in docs.select("doc_id", ids.alias("ids")).collect()} == {
+        i: codec.encode(text) for i, text in enumerate(texts)}
