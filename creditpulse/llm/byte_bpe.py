@@ -34,9 +34,9 @@ KEPT_STATES = 150_000
 NO_MERGE = 1 << 40
 #: Bytes that are read before the tokens that are certain by then leave the transducer.
 LOOKAHEAD = 1024
-#: Bytes of words and their ids that are remembered, with what Python adds to each.
+#: Bytes of pieces and their ids that are remembered, with what Python adds to each.
 KEPT_BYTES = 64_000_000
-WORD_BYTES = 250
+PIECE_BYTES = 150
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -60,7 +60,14 @@ class Transducer:
         #: state number -> open positions: (bytes read since, last token before)
         self.states: list[tuple[tuple[bytes, int], ...]] = [((b"", -1),)]
         self.numbers = {self.states[0]: 0}
-        self.arcs: dict[int, tuple[int, int]] = {}
+        #: state number -> byte -> (arcs of the next state, last token, next state)
+        self.arcs: list[dict[int, tuple[dict, int, int]]] = [{}]
+
+    def forget(self) -> None:
+        """Drop all states. Their arcs lead to each other, so their memory would not be free at once otherwise."""
+        for arcs in self.arcs:
+            arcs.clear()
+        self._restart()
 
     def merge(self, piece: bytes, below: int = NO_MERGE) -> list[int]:
         """Merge by lowest rank, leftmost first, as long as ranks are below the given one."""
@@ -108,31 +115,39 @@ class Transducer:
                 return True
         return False
 
-    def _arc(self, state: int, byte: int) -> tuple[int, int]:
-        """Build the step from a state on a byte: the next state, and the last token of the text so far."""
-        open_positions, here = [], -1
+    def _arc(self, state: int, byte: int) -> tuple[dict, int, int]:
+        """Build the step from a state on a byte: where it leads, and the last token of the text so far."""
+        open_positions, here, end = [], -1, bytes((byte,))
+        ranks, prefixes, pairs = self.ranks, self.prefixes, self.pairs
         for read, last in self.states[state]:
-            read += bytes((byte,))
-            if here < 0 and read in self.ranks and self._follows(last, self.ranks[read]):
-                here = self.ranks[read]
-            if read in self.prefixes:
+            read += end
+            if here < 0 and read in ranks:
+                token = ranks[read]
+                follows = pairs.get((last, token))
+                if self._follows(last, token) if follows is None else follows:
+                    here = token
+            if read in prefixes:
                 open_positions.append((read, last))
-        key = (*open_positions, (b"", here))
-        if key not in self.numbers:
-            self.numbers[key] = len(self.states)
+        open_positions.append((b"", here))
+        key = tuple(open_positions)
+        target = self.numbers.setdefault(key, len(self.states))
+        if target == len(self.states):
             self.states.append(key)
-        return self.arcs.setdefault(state << 8 | byte, (self.numbers[key], here))
+            self.arcs.append({})
+        return self.arcs[state].setdefault(byte, (self.arcs[target], here, target))
 
     def _last(self, state: int, byte: int) -> int:
         """The last token of a piece that ends with this byte. No state is built, as nothing follows."""
-        arc = self.arcs.get(state << 8 | byte)
+        arc = self.arcs[state].get(byte)
         if arc:
             return arc[1]
-        end = bytes((byte,))
+        end, known, pairs = bytes((byte,)), self.ranks.get, self.pairs
         for read, last in self.states[state]:
-            token = self.ranks.get(read + end)
-            if token is not None and self._follows(last, token):
-                return token
+            token = known(read + end)
+            if token is not None:
+                follows = pairs.get((last, token))
+                if self._follows(last, token) if follows is None else follows:
+                    return token
         return -1
 
     def _certain(self, ends: list[int], starts: set[int]) -> int:
@@ -145,10 +160,11 @@ class Transducer:
 
     def _trace(self, ends: list[int], stop: int) -> list[int]:
         """The tokens up to ``stop``, from the last token of each prefix."""
-        out = []
+        out, lengths = [], self.lengths
         while stop:
-            out.append(ends[stop])
-            stop -= self.lengths[ends[stop]]
+            token = ends[stop]
+            out.append(token)
+            stop -= lengths[token]
         return out[::-1]
 
     def encode(self, piece: bytes) -> list[int]:
@@ -156,14 +172,14 @@ class Transducer:
         if piece in self.ranks:
             return [self.ranks[piece]]
         if len(self.states) > KEPT_STATES:
-            self._restart()
-        out, ends, state, arcs, wait = [], [-1], 0, self.arcs, LOOKAHEAD
-        known, add = arcs.get, ends.append
+            self.forget()
+        out, ends, state, arcs, wait = [], [-1], 0, self.arcs[0], LOOKAHEAD
+        add = ends.append
         for byte in piece[:min(LOOKAHEAD, len(piece)) - 1]:  # nothing leaves before the end of a short piece
-            state, last = known(state << 8 | byte) or self._arc(state, byte)
+            arcs, last, state = arcs.get(byte) or self._arc(state, byte)
             add(last)
         for byte in piece[LOOKAHEAD - 1:-1]:
-            state, last = known(state << 8 | byte) or self._arc(state, byte)
+            arcs, last, state = arcs.get(byte) or self._arc(state, byte)
             ends.append(last)
             if len(ends) > wait:
                 final = self._certain(ends, {len(ends) - 1 - len(read) for read, _ in self.states[state]})
@@ -180,39 +196,43 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         self.held = 0
 
+    def _piece(self, piece: str) -> bytes:
+        """Packed ids of one match of the split pattern, remembered."""
+        if self.held > KEPT_BYTES:
+            self.pieces.clear()
+            self.held = 0
+        ids = self.transducer.encode(piece.encode())
+        packed = self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        self.held += PIECE_BYTES + 4 * len(piece) + len(packed)
+        return packed
+
     def _pack(self, text: str) -> bytes:
-        ids = [i for piece in self.split(text) for i in self.transducer.encode(piece.encode())]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        known = self.pieces.get
+        return b"".join([known(piece) or self._piece(piece) for piece in self.split(text)])
 
     def encode(self, text: str) -> bytes:
         """Packed ids of the text.
 
         The split pattern always starts a new piece at a space that follows a
-        visible character, so text between such spaces is encoded once and
-        remembered. Texts with other white space before a space go the direct way.
+        visible character, so a word after such a space is looked up whole and
+        split only if it is not a known piece. Texts with other white space
+        before a space go the direct way.
         """
         first, *rest = text.split(" ")
-        if self.held > KEPT_BYTES:
-            self.words.clear()
-            self.held = 0
-        words, out = self.words, [b""]
         if rest and (not first or first[-1].isspace()):
             return self._pack(text)
+        known, out = self.pieces.get, [self._pack(first)]
         for word in rest:
-            ids = words.get(word)
+            ids = known(" " + word)
             if ids is None:
                 if not word or word[-1].isspace():
-                    break
-                ids = words[word] = self._pack(" " + word)
-                self.held += WORD_BYTES + 4 * len(word) + len(ids)
+                    return self._pack(text)
+                ids = self._pack(" " + word)
             out.append(ids)
-        else:
-            out[0] = self._pack(first)
-            return b"".join(out)
-        return self._pack(text)
+        return b"".join(out)
 
     def decode(self, packed: bytes) -> str:
         """Text of packed ids."""
@@ -244,6 +264,7 @@ def encode_text(spark: SparkSession, rank_path: str, text: Column) -> Column:
         codec = Codec(parse_ranks(rank_file.value))
         for texts in pandas_pieces(batches):
             yield pa.array([codec.encode(text) for text in texts], pa.binary())
+        codec.transducer.forget()
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -275,6 +296,7 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
         for batch in batches:
             ids = [codec.encode(text) for text in batch]
             yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(packed) for packed in ids]}, dtype=object)
+        codec.transducer.forget()
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("ids", "decoded")]
     return docs.select(*kept, both(F.coalesce("text", F.lit(""))).alias("_coded")).select(

@@ -78,3 +78,13 @@ def test_ends_of_words_build_no_states():
     for end in b"bcdefghi":
         assert transducer.encode(stem + bytes([end])) == transducer.merge(stem + bytes([end]))
     assert len(transducer.states) == built
+
+
+def test_words_that_differ_in_marks_only_are_merged_once(monkeypatch):
+    codec = byte_bpe.Codec(byte_bpe.parse_ranks(open(byte_bpe.default_rank_path(), "rb").read()))
+    merged, encode = [], codec.transducer.encode
+    monkeypatch.setattr(codec.transducer, "encode", lambda piece: merged.append(piece) or encode(piece))
+    text = "so qzxqjwa, qzxqjwa. qzxqjwa\nqzxqjwa qzxqjwa!"
+    assert codec.decode(codec.encode(text)) == text
+    assert merged.count(b" qzxqjwa") == 1
+    assert len(merged) == len(set(merged))
