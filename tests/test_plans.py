@@ -29,3 +29,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_feature_table_has_no_python_evaluation(spark, sf001):
     plan = _plan(cf.credit_feature_table(spark, sf001).df)
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas", plan)
+
+
+def test_feature_blocks_pass_the_joins_as_one_column_each(spark, sf001):
+    plan = _plan(cf.credit_feature_table(spark, sf001).df)
+    # The features are taken apart once, above all joins.
+    assert not re.search(r"Project \[SK_ID_CURR#\d+L, TARGET#\d+, a0000", plan)
+    assert len(re.findall(r"block0#\d+\.a0000 AS", plan)) == 1
